@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import daily, dimensions, facts, staging
+from .operators import daily, dimensions, facts, mobility, prices, quality, staging
 from .session import dataset_root
 from .sources import feeds, sinks
 
@@ -122,3 +122,195 @@ def daily_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         facts.fct_transport_usage(staged_transport(spark, input_dir)),
         calendar(spark, input_dir),
     )
+
+
+# Data-quality reports -----------------------------------------------------------
+
+def retail_repeated_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw retail rows that arrive more than once, with their copy count."""
+    return quality.retail_repeated_rows(raw_retail(spark, input_dir))
+
+
+def retail_key_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged retail keys shared by several rows."""
+    return quality.retail_key_collisions(staged_retail(spark, input_dir))
+
+
+def feed_date_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days missing from each feed between its first and last day."""
+    return quality.feed_date_gaps(raw_retail(spark, input_dir), raw_transport(spark, input_dir), raw_feed(spark, input_dir))
+
+
+def feed_freshness_by_store(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Latest capture per store and its lag behind the newest capture."""
+    return quality.feed_freshness_by_store(raw_retail(spark, input_dir))
+
+
+def product_attribute_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Products whose category, unit or own-brand flag disagree."""
+    return quality.product_attribute_conflicts(raw_retail(spark, input_dir))
+
+
+def unclassified_attribute_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Category and unit texts the product rules leave as Other."""
+    return quality.unclassified_attribute_values(raw_retail(spark, input_dir))
+
+
+def raw_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """NULL counts for every column of the three raw feeds."""
+    return quality.raw_null_profile(
+        {
+            feeds.RETAIL_TABLE: raw_retail(spark, input_dir),
+            feeds.TRANSPORT_TABLE: raw_transport(spark, input_dir),
+            feeds.FEED_TABLE: raw_feed(spark, input_dir),
+        }
+    )
+
+
+def store_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store names that differ only in case or surrounding spaces."""
+    return quality.store_name_variants(raw_retail(spark, input_dir))
+
+
+def price_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Captures priced far from the product's median price."""
+    return quality.price_outliers(staged_retail(spark, input_dir))
+
+
+def raw_retail_with_position(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw retail rows with their arrival position: source file and row index
+    within it (Parquet's hidden ``_metadata`` columns)."""
+    df = raw_retail(spark, input_dir)
+    return df.select(
+        *df.columns,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.row_index").alias("row_index"),
+    )
+
+
+def late_retail_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Retail rows that arrived after rows of a later capture day."""
+    return quality.late_retail_rows(raw_retail_with_position(spark, input_dir))
+
+
+def quarantine_bad_retail_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw retail rows that cannot be staged or used, with reasons; writes the
+    quarantine table and stages only the clean rows."""
+    bad, good = quality.split_retail_quarantine(raw_retail(spark, input_dir))
+    root = dataset_root(spark, input_dir, "quarantine_bad_retail_rows")
+    sinks.write_parquet(bad, f"{root}/quarantine_retail_prices")
+    sinks.write_parquet(staging.stage_retail_prices(good), f"{root}/stg_retail_prices")
+    return sinks.read_table(spark, f"{root}/quarantine_retail_prices")
+
+
+def quarantine_bad_transport_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw transport rows with a missing date or type or an unknown series."""
+    bad, _ = quality.split_transport_quarantine(raw_transport(spark, input_dir))
+    root = dataset_root(spark, input_dir, "quarantine_bad_transport_rows")
+    sinks.write_parquet(bad, f"{root}/quarantine_transport_use")
+    return sinks.read_table(spark, f"{root}/quarantine_transport_use")
+
+
+# Mobility -------------------------------------------------------------------------
+
+def mobility_by_mode_daily(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.mobility_by_mode_daily(staged_transport(spark, input_dir))
+
+
+def covid_period_mobility(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.covid_period_mobility(staged_transport(spark, input_dir))
+
+
+def weekly_mobility_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.weekly_mobility_by_type(staged_transport(spark, input_dir))
+
+
+def weekend_weekday_mobility(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.weekend_weekday_mobility(staged_transport(spark, input_dir))
+
+
+def rolling_7day_mobility(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.rolling_7day_mobility(staged_transport(spark, input_dir))
+
+
+def mobility_recovery_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.mobility_recovery_dates(mobility.rolling_7day_mobility(staged_transport(spark, input_dir)))
+
+
+def baseline_band_counts_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.baseline_band_counts_by_month(facts.fct_transport_usage(staged_transport(spark, input_dir)))
+
+
+def lockdown_mobility_drop(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.lockdown_mobility_drop(staged_transport(spark, input_dir))
+
+
+def transport_type_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.transport_type_coverage(staged_transport(spark, input_dir))
+
+
+def transport_value_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.transport_value_revisions(raw_transport(spark, input_dir))
+
+
+def price_mobility_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
+    return mobility.price_mobility_correlation(daily_summary(spark, input_dir))
+
+
+# Prices ---------------------------------------------------------------------------
+
+def store_daily_price_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.store_daily_price_stats(staged_retail(spark, input_dir))
+
+
+def category_group_daily_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.category_group_daily_prices(staged_retail(spark, input_dir))
+
+
+def daily_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One price per product, store and day (the day's latest capture)."""
+    return prices.product_daily_price(staging.stage_retail_with_capture_time(raw_retail(spark, input_dir)))
+
+
+def product_daily_price(spark: SparkSession, input_dir: str) -> DataFrame:
+    return daily_prices(spark, input_dir)
+
+
+def price_change_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.price_change_events(daily_prices(spark, input_dir))
+
+
+def cheapest_store_per_product_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.cheapest_store_per_product_day(daily_prices(spark, input_dir))
+
+
+def price_spread_across_stores(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.price_spread_across_stores(daily_prices(spark, input_dir))
+
+
+def monthly_category_inflation(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.monthly_category_inflation(staged_retail(spark, input_dir))
+
+
+def own_brand_share_by_store_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.own_brand_share_by_store_month(staged_retail(spark, input_dir))
+
+
+def covid_period_price_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.covid_period_price_summary(staged_retail(spark, input_dir))
+
+
+def top_price_risers(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.top_price_risers(staged_retail(spark, input_dir))
+
+
+def segment_monthly_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.segment_monthly_prices(staged_retail(spark, input_dir))
+
+
+def unit_price_by_unit_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.unit_price_by_unit_type(staged_retail(spark, input_dir))
+
+
+def chained_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    return prices.chained_price_index(staged_retail(spark, input_dir))

@@ -42,6 +42,7 @@ def stage_retail_prices(raw: DataFrame) -> DataFrame:
     columns unchanged, and ``retail_price_key`` = MD5 of the raw capture time
     text, store and product."""
     ts_type = raw.schema["capture_date"].dataType
+    extra = [c for c in raw.columns if c.startswith("_")]
     return raw.select(
         _to_date(raw, "capture_date").alias("capture_date"),
         F.col("supermarket_name"),
@@ -54,9 +55,17 @@ def stage_retail_prices(raw: DataFrame) -> DataFrame:
         surrogate_key(
             as_text(F.col("capture_date"), ts_type), F.col("supermarket_name"), F.col("product_name")
         ).alias("retail_price_key"),
+        *extra,
     )
 
 
+def stage_retail_with_capture_time(raw: DataFrame) -> DataFrame:
+    """The staged retail rows plus the raw capture timestamp as
+    ``capture_time``, for analyses that order captures within a day."""
+    staged = stage_retail_prices(raw.withColumn("_capture_time", F.col("capture_date")))
+    return staged.withColumnRenamed("_capture_time", "capture_time")
+
+
 def stage_transport_usage(raw: DataFrame) -> DataFrame:
     """One row per raw row: ``usage_date``, ``transport_type`` as received,
     ``usage_value`` as double and ``transport_usage_key`` = MD5 of the date
