@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import daily, dimensions, facts, mobility, prices, quality, staging
+from .plans import checks, onboarding, publishing
+from .plans.warehouse import Warehouse, counts_frame
 from .session import dataset_root
 from .sources import feeds, sinks
 
@@ -314,3 +316,101 @@ def unit_price_by_unit_type(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def chained_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
     return prices.chained_price_index(staged_retail(spark, input_dir))
+
+
+# Added daily feed -----------------------------------------------------------------
+
+def stage_generic_feed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The added feed typed and keyed, written as a table."""
+    return _written(spark, staged_feed(spark, input_dir), input_dir, "stage_generic_feed", "stage_generic_feed")
+
+
+def dim_category(spark: SparkSession, input_dir: str) -> DataFrame:
+    df = dimensions.dim_category(staged_feed(spark, input_dir))
+    return _written(spark, df, input_dir, "dim_category", "dim_category", sort=[F.asc_nulls_last("category_name")])
+
+
+def fct_daily_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    calendar_table = _written(spark, calendar(spark, input_dir), input_dir, "fct_daily_metrics", "dim_date")
+    df = facts.fct_daily_metrics(staged_feed(spark, input_dir), calendar_table)
+    return _written(spark, df, input_dir, "fct_daily_metrics", "fct_daily_metrics")
+
+
+def onboard_generic_feed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage the added feed, build its category dimension and fact table
+    against the warehouse calendar, write all three; returns row counts."""
+    wh = built_warehouse(spark, input_dir)
+    root = dataset_root(spark, input_dir, "onboard_generic_feed")
+    counts = onboarding.onboard_feed(spark, raw_feed(spark, input_dir), wh.read("dim_date"), root)
+    return counts_frame(spark, counts)
+
+
+# Whole warehouse ------------------------------------------------------------------
+
+def warehouse(spark: SparkSession, input_dir: str, job: str = "warehouse") -> Warehouse:
+    return Warehouse(spark, dataset_root(spark, input_dir, job))
+
+
+def built_warehouse(spark: SparkSession, input_dir: str) -> Warehouse:
+    """The shared warehouse of an input folder, built first if any table is
+    missing."""
+    wh = warehouse(spark, input_dir)
+    if not all(wh.exists(m) for m in ("fct_daily_summary", "dim_product", "dim_supermarket", "dim_transport_type",
+                                      "stage_retail_prices", "stage_transport_usage", "combined_daily_metrics",
+                                      "dim_date", "fct_retail_prices", "fct_transport_usage")):
+        wh.build(raw_retail(spark, input_dir), raw_transport(spark, input_dir))
+    return wh
+
+
+def warehouse_full_build(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build and write all ten warehouse tables; returns their row counts."""
+    wh = warehouse(spark, input_dir, "warehouse_full_build")
+    return counts_frame(spark, wh.build(raw_retail(spark, input_dir), raw_transport(spark, input_dir)))
+
+
+REBUILD_EXAMPLE_MODEL = "stage_transport_usage"
+
+
+def warehouse_rebuild_from_model(spark: SparkSession, input_dir: str, model: str = REBUILD_EXAMPLE_MODEL) -> DataFrame:
+    """Rebuild ``model`` and every table downstream of it in the shared
+    warehouse, reading the other tables as last written."""
+    wh = built_warehouse(spark, input_dir)
+    return counts_frame(spark, wh.rebuild_from(model, raw_retail(spark, input_dir), raw_transport(spark, input_dir)))
+
+
+def warehouse_output_checks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the warehouse checks on the built tables; fails if any fails."""
+    wh = built_warehouse(spark, input_dir)
+    return checks.assert_checks_pass(checks.warehouse_output_checks(wh.tables()))
+
+
+def daily_tables_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staging's combined metrics against the daily summary, date by date."""
+    wh = built_warehouse(spark, input_dir)
+    return checks.daily_tables_reconciliation(wh.read("combined_daily_metrics"), wh.read("fct_daily_summary"))
+
+
+def publish_catalog_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish staging tables as views and mart tables as stored tables."""
+    wh = built_warehouse(spark, input_dir)
+    return publishing.publish_catalog(spark, wh.tables())
+
+
+EXPORT_EXAMPLE_MODEL = "dim_transport_type"
+
+
+def export_table_csv(spark: SparkSession, input_dir: str, model: str = EXPORT_EXAMPLE_MODEL) -> DataFrame:
+    """Export a warehouse table as CSV with a header; returns it read back."""
+    wh = built_warehouse(spark, input_dir)
+    path = f"{dataset_root(spark, input_dir, 'export_table_csv')}/{model}"
+    return publishing.export_csv(spark, wh.read(model), path)
+
+
+PREVIEW_EXAMPLE_MODEL = "fct_transport_usage"
+
+
+def preview_table_rows(spark: SparkSession, input_dir: str, model: str = PREVIEW_EXAMPLE_MODEL, n: int = 10) -> DataFrame:
+    """A few rows of a written warehouse table, read from its location."""
+    wh = built_warehouse(spark, input_dir)
+    return wh.read(model).limit(n)
+
