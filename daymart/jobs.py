@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import daily, dimensions, facts, mobility, prices, quality, staging
+from .operators import approx, daily, dimensions, facts, mobility, modelling, prices, quality, staging
 from .plans import checks, onboarding, publishing
 from .plans.warehouse import Warehouse, counts_frame
 from .session import dataset_root
@@ -414,3 +414,43 @@ def preview_table_rows(spark: SparkSession, input_dir: str, model: str = PREVIEW
     wh = built_warehouse(spark, input_dir)
     return wh.read(model).limit(n)
 
+
+# Approximate aggregates -----------------------------------------------------------
+
+def approx_daily_distinct_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_products(staged_retail(spark, input_dir))
+
+
+def approx_daily_median_price(spark: SparkSession, input_dir: str) -> DataFrame:
+    return approx.approx_daily_median_price(staged_retail(spark, input_dir))
+
+
+def approx_store_price_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    return approx.approx_store_price_quantiles(staged_retail(spark, input_dir))
+
+
+def approx_top_captured_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    return approx.approx_top_captured_products(raw_retail(spark, input_dir))
+
+
+# Models ---------------------------------------------------------------------------
+
+def mobility_price_regression(spark: SparkSession, input_dir: str) -> DataFrame:
+    return modelling.mobility_price_regression(daily_summary(spark, input_dir))
+
+
+def mobility_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    return modelling.mobility_forecast(staged_transport(spark, input_dir))
+
+
+def product_price_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    return modelling.product_price_clusters(staged_retail(spark, input_dir))
+
+
+def product_matching_across_stores(spark: SparkSession, input_dir: str) -> DataFrame:
+    return modelling.product_matching_across_stores(raw_retail(spark, input_dir))
+
+
+def price_anomaly_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
+    return modelling.price_anomaly_scoring(staged_retail(spark, input_dir))
+

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ..functions import calendar as cal
 from ..functions import classify as C
 from ..functions import rules as R
-from ..functions.stats import EXACT_MEAN_TYPE, exact_mean
+from ..functions.stats import EXACT_MEAN_TYPE
+from .daily import FCT_DAILY_SUMMARY_BODY_SQL
 from .dimensions import STAGED_CTES_SQL
 
 
@@ -322,3 +323,16 @@ select date, transport_type, count(*) as rows, count(distinct value) as distinct
 from transport_use where date is not null and transport_type is not null
 group by 1, 2 having count(distinct value) >= 2
 """
+
+PRICE_MOBILITY_CORRELATION_SQL = f"""
+with {STAGED_CTES_SQL}, {FCT_DAILY_SUMMARY_BODY_SQL},
+d as (select * from fct_daily_summary
+      where data_completeness = 'Complete' and avg_price_gbp is not null and avg_transport_usage is not null),
+g as (
+    select covid_period as period, count(*) as n_days, corr(avg_price_gbp, avg_transport_usage) as c from d group by 1
+    union all
+    select 'All', count(*), corr(avg_price_gbp, avg_transport_usage) from d
+)
+select period, n_days, case when n_days >= 2 and not isnan(c) then c end as correlation from g
+"""
+
