@@ -16,12 +16,14 @@ result as a full rebuild.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import calendar as cal_fns
 from ..operators import daily, dimensions, facts, staging
+from ..operators.facts import bounded_broadcast
 from ..session import ensure_checkpoint_dir
 from ..sources import sinks
 from .warehouse import MODELS, Warehouse
@@ -31,11 +33,6 @@ LEDGER_SCHEMA = StructType([StructField("batch_id", StringType())])
 MAX_BROADCAST_DATES = 100_000
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def upsert_by_key(existing: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``existing`` whose ``key`` is not in ``updates`` (NULL-safe),
     plus all of ``updates``."""
@@ -65,7 +62,7 @@ class IncrementalWarehouse(Warehouse):
     def applied_batches(self) -> set[str]:
         try:
             rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_location).collect()
-        except Exception:
+        except AnalysisException:
             return set()
         return {r["batch_id"] for r in rows}
 
@@ -108,7 +105,7 @@ class IncrementalWarehouse(Warehouse):
         new_calendar = cal_dates.select(*cal_fns.calendar_columns(F.col("d")))
         replace_table(new_calendar, self.location("dim_date"), sort=[F.asc_nulls_last("date_key")])
 
-        touched = _bounded_broadcast(batch_dates.where(F.col("d").isNotNull()), MAX_BROADCAST_DATES)
+        touched = bounded_broadcast(batch_dates.where(F.col("d").isNotNull()), MAX_BROADCAST_DATES)
         batch_has_null_date = staged_batch.where(F.col("capture_date").isNull()).limit(1).count() > 0
 
         # Combined daily metrics: recompute touched days from all staged rows.
@@ -149,7 +146,7 @@ def upsert_daily_summary(spark: SparkSession, wh: Warehouse, fct_retail: DataFra
     """Replace or insert the summary rows of ``touched_dates`` (column ``d``)
     recomputed from the given facts and calendar; rows of other dates stay as
     written. Returns the merged table as written."""
-    touched = _bounded_broadcast(touched_dates.where(F.col("d").isNotNull()).distinct(), MAX_BROADCAST_DATES)
+    touched = bounded_broadcast(touched_dates.where(F.col("d").isNotNull()).distinct(), MAX_BROADCAST_DATES)
     fr_t = fct_retail.join(touched, fct_retail["date_key"] == touched["d"], "left_semi")
     ft_t = fct_transport.join(touched, fct_transport["date_key"] == touched["d"], "left_semi")
     cal_t = calendar.join(touched, calendar["date_key"] == touched["d"], "left_semi")

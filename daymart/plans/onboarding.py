@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimensions, facts, staging
+from ..operators.staging import STAGE_GENERIC_FEED_SQL
 from ..sources import sinks
 
 FEED_TABLES = ["stage_generic_feed", "dim_category", "fct_daily_metrics"]
@@ -24,3 +25,13 @@ def onboard_feed(spark: SparkSession, raw_feed: DataFrame, calendar: DataFrame,
     sinks.write_parquet(dimensions.dim_category(staged), loc["dim_category"])
     sinks.write_parquet(facts.fct_daily_metrics(staged, calendar), loc["fct_daily_metrics"])
     return [(name, sinks.row_count(spark, loc[name])) for name in FEED_TABLES]
+
+
+# Reference SQL (DuckDB dialect): row counts of the three feed tables.
+ONBOARD_GENERIC_FEED_SQL = f"""
+with stg as ({STAGE_GENERIC_FEED_SQL})
+select 'stage_generic_feed' as table_name, count(*) as row_count from stg
+union all select 'dim_category', count(*) from (select distinct category from stg)
+union all select 'fct_daily_metrics', count(*) from stg
+"""
+

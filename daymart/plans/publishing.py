@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..sources import sinks
-from .warehouse import MODELS
+from .warehouse import MODELS, WAREHOUSE_ROW_COUNTS_SQL
 
 VIEW_MODELS = ["stage_retail_prices", "stage_transport_usage", "combined_daily_metrics"]
 CATALOG_SCHEMA = StructType(
@@ -38,3 +38,23 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     column types."""
     sinks.write_csv(df, path)
     return sinks.read_csv(spark, path, df.schema)
+
+
+# Reference SQL (DuckDB dialect): the published names with their kinds and
+# row counts.
+PUBLISH_CATALOG_TABLES_SQL = f"""
+with counts as ({WAREHOUSE_ROW_COUNTS_SQL}),
+names(table_name, name, kind) as (values
+    ('stage_retail_prices', 'stg_retail_prices', 'view'),
+    ('stage_transport_usage', 'stg_transport_usage', 'view'),
+    ('combined_daily_metrics', 'stg_combined_daily_metrics', 'view'),
+    ('dim_date', 'dim_date', 'table'),
+    ('dim_product', 'dim_product', 'table'),
+    ('dim_supermarket', 'dim_supermarket', 'table'),
+    ('dim_transport_type', 'dim_transport_type', 'table'),
+    ('fct_retail_prices', 'fct_retail_prices', 'table'),
+    ('fct_transport_usage', 'fct_transport_usage', 'table'),
+    ('fct_daily_summary', 'fct_daily_summary', 'table'))
+select n.name, n.kind, c.row_count from names n join counts c using (table_name)
+"""
+

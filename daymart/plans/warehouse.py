@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import daily, dimensions, facts, staging
+from ..operators.daily import COMBINED_DAILY_METRICS_BODY_SQL, FCT_DAILY_SUMMARY_BODY_SQL
+from ..operators.dimensions import STAGED_CTES_SQL
 from ..sources import sinks
 
 # Model name -> (stored table name, sub-folder, parent models). Insertion
@@ -126,3 +128,28 @@ class Warehouse:
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     """(table_name, row_count) rows: a handful of numbers, not data."""
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect): the row count of every table of a full
+# build over the raw tables.
+WAREHOUSE_ROW_COUNTS_SQL = f"""
+with {STAGED_CTES_SQL}, {COMBINED_DAILY_METRICS_BODY_SQL}, {FCT_DAILY_SUMMARY_BODY_SQL}
+select 'stage_retail_prices' as table_name, (select count(*) from stg_retail_prices) as row_count
+union all select 'stage_transport_usage', (select count(*) from stg_transport_usage)
+union all select 'combined_daily_metrics', (select count(*) from combined_daily_metrics)
+union all select 'dim_date', (select count(*) from dim_date)
+union all select 'dim_product', (select count(*) from (select distinct product_name, category_name, unit, is_own_brand
+                                                      from stg_retail_prices where product_name is not null))
+union all select 'dim_supermarket', (select count(distinct supermarket_name) from stg_retail_prices)
+union all select 'dim_transport_type', (select count(distinct transport_type) from stg_transport_usage)
+union all select 'fct_retail_prices', (select count(*) from stg_retail_prices)
+union all select 'fct_transport_usage', (select count(*) from fct_transport_usage)
+union all select 'fct_daily_summary', (select count(*) from fct_daily_summary)
+"""
+
+REBUILD_FROM_STAGE_TRANSPORT_USAGE_SQL = f"""
+select * from ({WAREHOUSE_ROW_COUNTS_SQL})
+where table_name in ('stage_transport_usage', 'combined_daily_metrics', 'dim_date', 'dim_transport_type',
+                     'fct_retail_prices', 'fct_transport_usage', 'fct_daily_summary')
+"""
+
