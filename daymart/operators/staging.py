@@ -98,15 +98,16 @@ def stage_generic_feed(raw: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views
-# under their names; tests compare the Spark models with it.
+# under their names; tests compare the Spark models with it. Doubles are
+# rounded to decimals from their shortest text form, half away from zero.
 STAGE_RETAIL_PRICES_SQL = """
 select
     cast(capture_date as date) as capture_date,
     supermarket_name,
     product_name,
     category_name,
-    cast(price_gbp as decimal(10,4)) as price_gbp,
-    cast(price_unit_gbp as decimal(10,4)) as price_unit_gbp,
+    cast(cast(price_gbp as varchar) as decimal(10,4)) as price_gbp,
+    cast(cast(price_unit_gbp as varchar) as decimal(10,4)) as price_unit_gbp,
     unit,
     is_own_brand,
     md5(strftime(capture_date, '%Y-%m-%d %H:%M:%S') || supermarket_name || product_name) as retail_price_key
@@ -126,7 +127,7 @@ STAGE_GENERIC_FEED_SQL = """
 select
     cast(date_column as date) as observation_date,
     trim(category_column, ' ' || chr(160)) as category,
-    cast(value_column as decimal(10,2)) as metric_value,
+    cast(cast(value_column as varchar) as decimal(10,2)) as metric_value,
     md5(cast(date_column as varchar) || category_column) as record_key
 from feed_observations
 """
