@@ -22,7 +22,11 @@ from .sources import feeds, sinks
 # Inputs ---------------------------------------------------------------------
 
 def raw_retail(spark: SparkSession, input_dir: str) -> DataFrame:
-    return feeds.read_retail(spark, feeds.table_path(input_dir, feeds.RETAIL_TABLE))
+    """The raw retail feed, spread over at least the cluster's default
+    parallelism (see :func:`daymart.sources.feeds.spread`)."""
+    return feeds.read_retail(
+        spark, feeds.table_path(input_dir, feeds.RETAIL_TABLE), spark.sparkContext.defaultParallelism
+    )
 
 
 def raw_transport(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -66,8 +66,24 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def read_retail(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, RETAIL_RAW_SCHEMA)
+def spread(df: DataFrame, min_partitions: int, columns: list[str] | None = None) -> DataFrame:
+    """Spread rows over ``min_partitions`` tasks when the source has fewer
+    splits (a file written as one row group is read by one task). A large
+    input already has more splits than cores and is left as it is.
+
+    Rows are hash-partitioned on several columns together: deterministic on
+    task retry without the local sort a round-robin repartition needs, and
+    balanced even when one value of a single column is very common."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions, *(columns or df.columns))
+
+
+def read_retail(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """The raw retail feed; with ``min_partitions``, spread over at least that
+    many tasks (see :func:`spread`)."""
+    df = read_parquet(spark, path, RETAIL_RAW_SCHEMA)
+    return spread(df, min_partitions) if min_partitions else df
 
 
 def read_transport(spark: SparkSession, path: str) -> DataFrame:
