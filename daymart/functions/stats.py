@@ -22,9 +22,9 @@ def decimal_mean(col: Column) -> Column:
     return F.sum(col).cast("double") / F.count(col)
 
 
-# Decimal type used to average doubles exactly: twelve decimal places keeps
-# values with a few decimals exact while staying well inside 38 digits.
-EXACT_MEAN_TYPE = "decimal(28,12)"
+# Decimal type used to average doubles exactly: eighteen decimal places keep
+# the mean as precise as a double for values below 10^20.
+EXACT_MEAN_TYPE = "decimal(38,18)"
 
 
 def exact_mean(col: Column) -> Column:

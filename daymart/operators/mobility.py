@@ -268,7 +268,7 @@ rolling as (
 ),
 rolling_7day as (
     select transport_type, usage_date, cast(window_rows as bigint) as window_rows,
-        cast(cast(s7 / window_rows as decimal(38,12)) as double) as rolling_avg
+        cast(cast(s7 / window_rows as decimal(38,18)) as double) as rolling_avg
     from rolling
 )
 """

@@ -9,7 +9,8 @@ or routed through the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -45,9 +46,24 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# Stands in for a quoted empty field while reading, so it is not taken for
+# NULL (an unquoted empty field); mapped back to "" after parsing.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a table written by :func:`write_csv` with its own types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read back a table written by :func:`write_csv` with its own types: an
+    unquoted empty field is NULL, a quoted one an empty string."""
+    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK)
+    df = spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -66,3 +66,13 @@ def assert_same_rows(spark_df, con, sql, rel=1e-9, check_columns=True):
     for s, d in zip(spark_rows, duck_rows):
         assert len(s) == len(d)
         assert all(_close(a, b, rel) for a, b in zip(s, d)), (s, d)
+
+
+def assert_same_frames(left, right, rel=1e-9):
+    """Two DataFrames hold the same rows (floats within ``rel``)."""
+    assert left.columns == right.columns
+    a = sorted((tuple(_norm(v) for v in r) for r in left.collect()), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in right.collect()), key=_sort_key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert all(_close(p, q, rel) for p, q in zip(x, y)), (x, y)
