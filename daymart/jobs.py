@@ -122,11 +122,11 @@ def fct_daily_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The daily summary as a plan over the raw feeds (not written)."""
+    """The daily summary as a plan over the raw feeds (not written); its
+    calendar rows come from the days present in the two feeds."""
     return daily.fct_daily_summary(
         facts.fct_retail_prices(staged_retail(spark, input_dir)),
         facts.fct_transport_usage(staged_transport(spark, input_dir)),
-        calendar(spark, input_dir),
     )
 
 

@@ -59,14 +59,35 @@ def category_group_daily_prices(stg_retail: DataFrame) -> DataFrame:
     return stats.join(median, keys).select(*keys, "captures", "products", "avg_price", "median_price")
 
 
+# The day's last capture is chosen with one exact ordering key per row:
+# time of day in microseconds, then the price shifted to be non-negative.
+# A maximum over a decimal stays a hash aggregate; a maximum over a struct
+# would make Spark sort every raw row before the shuffle.
+_PRICE_SCALE = 10**4          # price_gbp is decimal(10,4)
+_PRICE_SHIFT = 10**10         # |unscaled price| < 10^10
+_PRICE_SLOT = 2 * _PRICE_SHIFT
+
+
+def _last_capture_key(capture_time, capture_day, price):
+    tod = F.timestamp_diff("MICROSECOND", capture_day.cast("timestamp_ntz"), capture_time.cast("timestamp_ntz"))
+    unscaled = (price * F.lit(_PRICE_SCALE)).cast("decimal(38,0)") + F.lit(_PRICE_SHIFT).cast("decimal(38,0)")
+    return tod.cast("decimal(38,0)") * F.lit(_PRICE_SLOT).cast("decimal(38,0)") + unscaled
+
+
+def _price_from_key(key):
+    unscaled = F.pmod(key, F.lit(_PRICE_SLOT).cast("decimal(38,0)")) - F.lit(_PRICE_SHIFT).cast("decimal(38,0)")
+    return (unscaled / F.lit(_PRICE_SCALE)).cast("decimal(10,4)")
+
+
 def product_daily_price(stg_retail_with_time: DataFrame) -> DataFrame:
     """One price per (product, store, day): the staged price of the latest
     raw capture time that day, the highest price among captures sharing that
     time; ``captures`` counts all rows of the day. Needs the staged rows with
     the raw ``capture_time``."""
     rows = priced_rows(stg_retail_with_time)
+    key = _last_capture_key(F.col("capture_time"), F.col("capture_date"), F.col("price_gbp"))
     return rows.groupBy("product_name", "supermarket_name", F.col("capture_date").alias("price_date")).agg(
-        F.max(F.struct("capture_time", "price_gbp")).getField("price_gbp").alias("price_gbp"),
+        _price_from_key(F.max(key)).alias("price_gbp"),
         F.count(F.lit(1)).alias("captures"),
     )
 
