@@ -33,6 +33,25 @@ LEDGER_SCHEMA = StructType([StructField("batch_id", StringType())])
 MAX_BROADCAST_DATES = 100_000
 
 
+# Largest number of touched dates written into the plan as literals; a
+# literal IN list prunes date partitions and Parquet row groups.
+MAX_DATE_LITERALS = 10_000
+
+
+def rows_on_dates(df: DataFrame, date_col: str, dates: DataFrame, max_literals: int = MAX_DATE_LITERALS) -> DataFrame:
+    """Rows of ``df`` whose ``date_col`` is one of ``dates`` (column ``d``,
+    NULLs ignored). A bounded set of dates is inlined as an ``IN`` list,
+    which Spark pushes down as partition and row-group pruning; a larger set
+    is applied as a semi-join whose broadcast is size-checked."""
+    distinct = dates.where(F.col("d").isNotNull()).select("d").distinct()
+    head = distinct.limit(max_literals + 1).collect()
+    if len(head) <= max_literals:
+        values = [r["d"] for r in head]
+        return df.where(F.col(date_col).isin(values)) if values else df.limit(0)
+    touched = bounded_broadcast(distinct, MAX_BROADCAST_DATES)
+    return df.join(touched, df[date_col] == touched["d"], "left_semi")
+
+
 def upsert_by_key(existing: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``existing`` whose ``key`` is not in ``updates`` (NULL-safe),
     plus all of ``updates``."""

@@ -7,10 +7,11 @@
 * :func:`start_daily_rollup_stream` keeps a per-day roll-up current. Exact
   distinct counts cannot be kept incrementally in streaming state without
   holding every distinct value, so each micro-batch (``foreachBatch``)
-  appends its staged rows to a batch-keyed folder and recomputes only the
-  days it touched from all staged rows of those days, merging them into the
-  roll-up by date. Late rows for old days are counted in full. Batch-keyed
-  overwrites make a replayed batch idempotent.
+  writes its staged rows into (batch, day) partitions and recomputes only
+  the days it touched from all staged rows of those days (partition pruning
+  reads nothing else), merging them into the roll-up by date. Late rows for
+  old days are counted in full. Overwriting only the batch's own partitions
+  makes a replayed batch idempotent.
 * :func:`start_daily_counts_with_watermark` is the bounded-state variant:
   per-day counts that close a day once the event-time watermark passes it
   and drop rows arriving later than that.
@@ -27,8 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..operators import daily, staging
-from ..operators.facts import bounded_broadcast
-from ..plans.incremental import MAX_BROADCAST_DATES, replace_table, upsert_by_key
+from ..plans.incremental import replace_table, rows_on_dates, upsert_by_key
 from ..sources import feeds
 
 
@@ -66,24 +66,45 @@ def start_retail_staging_stream(
     return _trigger(writer, available_now, processing_time).start()
 
 
+BATCH_COLUMN = "stream_batch_id"
+GRAIN_COLUMN = "stream_partition"
+PARTITION_GRAINS = ("day", "month")
+
+
 def _rollup_batch_handler(
     stage: Callable[[DataFrame], DataFrame],
     rollup: Callable[[DataFrame], DataFrame],
     date_col: str,
     staged_dir: str,
     rollup_dir: str,
+    grain: str,
 ) -> Callable[[DataFrame, int], None]:
+    def partition_of(c):
+        return c if grain == "day" else F.trunc(c, "month")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_path = f"{staged_dir}/batch-{batch_id}"
-        staging_df = stage(batch)
-        staging_df.write.mode("overwrite").parquet(batch_path)
-        staged_batch = spark.read.parquet(batch_path)
-        touched = staged_batch.where(F.col(date_col).isNotNull()).select(F.col(date_col).alias("_d")).distinct()
-        touched = bounded_broadcast(touched, MAX_BROADCAST_DATES)
-        all_staged = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(staged_dir)
-        rows = all_staged.join(touched, all_staged[date_col] == touched["_d"], "left_semi")
-        updates = rollup(rows)
+        staged = (
+            stage(batch)
+            .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            .withColumn(GRAIN_COLUMN, partition_of(F.col(date_col)))
+        )
+        # Staged rows are laid out by batch and day (or month). Dynamic
+        # overwrite replaces only this batch's partitions, so a replayed batch
+        # does not add its rows twice, and later batches read only the
+        # partitions of the days they touch.
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN, GRAIN_COLUMN)
+            .parquet(staged_dir)
+        )
+        all_staged = spark.read.schema(staged.schema).parquet(staged_dir)
+        mine = all_staged.where(F.col(BATCH_COLUMN) == F.lit(batch_id))
+        touched_days = mine.select(F.col(date_col).alias("d"))
+        touched_parts = mine.select(F.col(GRAIN_COLUMN).alias("d"))
+        rows = rows_on_dates(rows_on_dates(all_staged, GRAIN_COLUMN, touched_parts), date_col, touched_days)
+        updates = rollup(rows.drop(BATCH_COLUMN, GRAIN_COLUMN))
         try:
             merged = upsert_by_key(spark.read.parquet(rollup_dir), updates, "metric_date")
         except AnalysisException:
@@ -121,14 +142,22 @@ def start_daily_rollup_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    partition_grain: str = "day",
 ) -> StreamingQuery:
     """Keep ``{work_dir}/rollup`` (one row per day of the ``feed``,
     'retail' or 'transport') current as raw files arrive in
-    ``source_dir``. Staged rows accumulate in ``{work_dir}/staged``;
-    progress is kept in ``{work_dir}/checkpoint``."""
+    ``source_dir``. Staged rows accumulate in ``{work_dir}/staged``,
+    partitioned by micro-batch and by ``partition_grain`` ('day' or
+    'month'); progress is kept in ``{work_dir}/checkpoint``.
+
+    Daily partitions suit a live feed, whose batches touch a few recent days
+    (plus some late ones) and should read only those; monthly partitions
+    write far fewer files when each batch spans many days, as in a backfill."""
     schema, stage, rollup, date_col = ROLLUPS[feed]
     work_dir = work_dir.rstrip("/")
-    handler = _rollup_batch_handler(stage, rollup, date_col, f"{work_dir}/staged", f"{work_dir}/rollup")
+    if partition_grain not in PARTITION_GRAINS:
+        raise ValueError(f"partition_grain must be one of {PARTITION_GRAINS}")
+    handler = _rollup_batch_handler(stage, rollup, date_col, f"{work_dir}/staged", f"{work_dir}/rollup", partition_grain)
     writer = (
         _file_stream(spark, source_dir, schema, max_files_per_trigger)
         .writeStream.foreachBatch(handler)

@@ -4,6 +4,8 @@ equal to the batch roll-up, and watermark semantics against a brute force."""
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from daymart import jobs
 from daymart.operators import staging
 from daymart.sources import feeds
@@ -30,16 +32,23 @@ def test_rollup_stream_matches_batch(spark, sf_tiny):
     root = tempfile.mkdtemp(prefix="daymart-rollup-")
     raw = jobs.raw_retail(spark, sf_tiny)
     raw.repartition(5).write.parquet(f"{root}/in")
-    streams.start_daily_rollup_stream(spark, "retail", f"{root}/in", f"{root}/work", max_files_per_trigger=2).awaitTermination()
+    streams.start_daily_rollup_stream(
+        spark, "retail", f"{root}/in", f"{root}/work", max_files_per_trigger=2, partition_grain="month"
+    ).awaitTermination()
     expected = streams.retail_day_rollup(staging.stage_retail_prices(raw))
     assert_same_frames(spark.read.parquet(f"{root}/work/rollup"), expected)
 
 
 def test_transport_rollup_stream_matches_batch(spark, sf_tiny):
     root = tempfile.mkdtemp(prefix="daymart-rollup-t-")
-    raw = jobs.raw_transport(spark, sf_tiny)
+    # Sixty days of the feed, repeats and revisions included, in daily partitions.
+    raw = jobs.raw_transport(spark, sf_tiny).where(
+        F.col("date").isNull() | F.col("date").between(dt.date(2021, 3, 1), dt.date(2021, 4, 29))
+    )
     raw.repartition(3).write.parquet(f"{root}/in")
-    streams.start_daily_rollup_stream(spark, "transport", f"{root}/in", f"{root}/work", max_files_per_trigger=1).awaitTermination()
+    streams.start_daily_rollup_stream(
+        spark, "transport", f"{root}/in", f"{root}/work", max_files_per_trigger=1, partition_grain="day"
+    ).awaitTermination()
     expected = streams.transport_day_rollup(staging.stage_transport_usage(raw))
     assert_same_frames(spark.read.parquet(f"{root}/work/rollup"), expected)
 
