@@ -9,6 +9,8 @@ product-store-day), never by collecting data to the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,7 +173,7 @@ def canonical_title(title: Column) -> Column:
     """A matching key for a product title: the text before any promotional
     tail, lower-cased, '&' read as 'and', punctuation turned into spaces,
     numbers glued to their unit ('2.27 L' -> '2.27l'), tokens sorted."""
-    base = F.split(title, r"\s\|\s", 2)[0]
+    base = F.split(title, re.escape(PROMO_SEPARATOR), 2)[0]
     t = F.lower(base)
     t = F.regexp_replace(t, "&", " and ")
     t = F.regexp_replace(t, r"[^\p{L}\p{N}.]+", " ")

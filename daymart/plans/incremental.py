@@ -127,13 +127,13 @@ class IncrementalWarehouse(Warehouse):
         touched = bounded_broadcast(batch_dates.where(F.col("d").isNotNull()), MAX_BROADCAST_DATES)
         batch_has_null_date = staged_batch.where(F.col("capture_date").isNull()).limit(1).count() > 0
 
-        # Combined daily metrics: recompute touched days from all staged rows.
+        # Combined daily metrics: recompute touched days from all staged rows
+        # of those days (an IN list of dates prunes Parquet row groups).
         stg_all = self.read("stage_retail_prices")
-        retail_touched = stg_all.join(touched, stg_all["capture_date"] == touched["d"], "left_semi")
+        retail_touched = rows_on_dates(stg_all, "capture_date", batch_dates)
         if batch_has_null_date:
             retail_touched = retail_touched.unionByName(stg_all.where(F.col("capture_date").isNull()))
-        st = self.read("stage_transport_usage")
-        transport_touched = st.join(touched, st["usage_date"] == touched["d"], "left_semi")
+        transport_touched = rows_on_dates(self.read("stage_transport_usage"), "usage_date", batch_dates)
         recomputed = daily.combined_daily_metrics(retail_touched, transport_touched)
         combined = self.read("combined_daily_metrics")
         kept = combined.join(touched, combined["metric_date"] == touched["d"], "left_anti")
@@ -144,13 +144,11 @@ class IncrementalWarehouse(Warehouse):
                       sort=[F.asc_nulls_last("metric_date")])
 
         # Daily summary: recompute touched days and merge by date.
-        fr = self.read("fct_retail_prices")
-        ft = self.read("fct_transport_usage")
-        cal = self.read("dim_date")
-        fr_t = fr.join(touched, fr["date_key"] == touched["d"], "left_semi")
-        ft_t = ft.join(touched, ft["date_key"] == touched["d"], "left_semi")
-        cal_t = cal.join(touched, cal["date_key"] == touched["d"], "left_semi")
-        summary_updates = daily.fct_daily_summary(fr_t, ft_t, cal_t)
+        summary_updates = daily.fct_daily_summary(
+            rows_on_dates(self.read("fct_retail_prices"), "date_key", batch_dates),
+            rows_on_dates(self.read("fct_transport_usage"), "date_key", batch_dates),
+            rows_on_dates(self.read("dim_date"), "date_key", batch_dates),
+        )
         merged = upsert_by_key(self.read("fct_daily_summary"), summary_updates, "date_key")
         replace_table(merged, self.location("fct_daily_summary"), sort=[F.asc_nulls_last("date_key")])
 
@@ -165,11 +163,11 @@ def upsert_daily_summary(spark: SparkSession, wh: Warehouse, fct_retail: DataFra
     """Replace or insert the summary rows of ``touched_dates`` (column ``d``)
     recomputed from the given facts and calendar; rows of other dates stay as
     written. Returns the merged table as written."""
-    touched = bounded_broadcast(touched_dates.where(F.col("d").isNotNull()).distinct(), MAX_BROADCAST_DATES)
-    fr_t = fct_retail.join(touched, fct_retail["date_key"] == touched["d"], "left_semi")
-    ft_t = fct_transport.join(touched, fct_transport["date_key"] == touched["d"], "left_semi")
-    cal_t = calendar.join(touched, calendar["date_key"] == touched["d"], "left_semi")
-    updates = daily.fct_daily_summary(fr_t, ft_t, cal_t)
+    updates = daily.fct_daily_summary(
+        rows_on_dates(fct_retail, "date_key", touched_dates),
+        rows_on_dates(fct_transport, "date_key", touched_dates),
+        rows_on_dates(calendar, "date_key", touched_dates),
+    )
     merged = upsert_by_key(wh.read("fct_daily_summary"), updates, "date_key")
     replace_table(merged, wh.location("fct_daily_summary"), sort=[F.asc_nulls_last("date_key")])
     return wh.read("fct_daily_summary")

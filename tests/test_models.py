@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymart import jobs
-from daymart.operators import approx, modelling, quality
+from daymart.operators import modelling, quality
 from daymart.sources import feeds
 
 
