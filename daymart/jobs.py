@@ -458,3 +458,13 @@ def product_matching_across_stores(spark: SparkSession, input_dir: str) -> DataF
 def price_anomaly_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     return modelling.price_anomaly_scoring(staged_retail(spark, input_dir))
 
+
+def store_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Like-for-like monthly price level of each store against the median store."""
+    return prices.store_price_index(staged_retail(spark, input_dir))
+
+
+def mobility_price_lag_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly price per category group against mobility lagged 0 to 8 weeks."""
+    return modelling.mobility_price_lag_correlation(staged_retail(spark, input_dir), staged_transport(spark, input_dir))
+

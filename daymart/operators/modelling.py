@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
+from ..functions import classify as C
+from ..functions.stats import decimal_mean, grouped_median
 from ..session import ensure_checkpoint_dir
 from .daily import FCT_DAILY_SUMMARY_BODY_SQL
 from .dimensions import STAGED_CTES_SQL
-from ..functions.stats import grouped_median
-from .prices import priced_rows
+from .prices import CATEGORY_GROUP_SQL, priced_rows
 
 
 # Regression -----------------------------------------------------------------
@@ -257,6 +258,33 @@ def price_anomaly_scoring(
     )
 
 
+def mobility_price_lag_correlation(stg_retail: DataFrame, stg_transport: DataFrame, max_lag_weeks: int = 8) -> DataFrame:
+    """Per category group and lag k (0 to ``max_lag_weeks``): Pearson
+    correlation of the weekly mean shelf price with the mean transport usage
+    k weeks earlier, over the weeks where both exist (NULL below two weeks or
+    for zero variance). Both series are one row per week; the lagged copies
+    of the usage series are ``max_lag_weeks + 1`` rows per week."""
+    week = cal.week_start(F.col("capture_date"))
+    prices = (
+        priced_rows(stg_retail)
+        .groupBy(C.category_group(F.col("category_name")).alias("category_group"), week.alias("week_start"))
+        .agg(decimal_mean(F.col("price_gbp")).alias("avg_price"))
+    )
+    usage = weekly_usage(stg_transport).groupBy("week_start").agg(
+        (F.sum(F.col("avg_usage") * F.col("observations")) / F.sum("observations")).alias("avg_usage")
+    )
+    lagged = usage.select(
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag_weeks))).alias("lag_weeks"), "week_start", "avg_usage"
+    ).select("lag_weeks", F.date_add("week_start", F.col("lag_weeks") * 7).alias("week_start"), "avg_usage")
+    corr = F.corr("avg_price", "avg_usage")
+    n = F.count(F.lit(1))
+    return (
+        prices.join(lagged, "week_start")
+        .groupBy("category_group", "lag_weeks")
+        .agg(n.alias("n_weeks"), F.when((n >= 2) & ~F.isnan(corr), corr).alias("correlation"))
+    )
+
+
 # Reference SQL (DuckDB dialect) for the regression.
 MOBILITY_PRICE_REGRESSION_BODY_SQL = """
 select count(*) as n,
@@ -271,3 +299,20 @@ from fct_daily_summary where avg_price_gbp is not null and avg_transport_usage i
 """
 
 MOBILITY_PRICE_REGRESSION_SQL = f"with {STAGED_CTES_SQL}, {FCT_DAILY_SUMMARY_BODY_SQL} {MOBILITY_PRICE_REGRESSION_BODY_SQL}"
+
+MOBILITY_PRICE_LAG_CORRELATION_SQL = f"""
+with {STAGED_CTES_SQL},
+p as (select * from stg_retail_prices
+      where capture_date is not null and price_gbp is not null and supermarket_name is not null and product_name is not null),
+wp as (select {CATEGORY_GROUP_SQL} as category_group, cast(date_trunc('week', capture_date) as date) as week_start,
+           avg(price_gbp) as avg_price from p group by 1, 2),
+wu as (select cast(date_trunc('week', usage_date) as date) as week_start, avg(usage_value) as avg_usage
+       from stg_transport_usage
+       where usage_date is not null and transport_type is not null and usage_value is not null group by 1),
+lagged as (select l.lag_weeks, cast(wu.week_start + cast(7 * l.lag_weeks as integer) as date) as week_start, wu.avg_usage
+           from wu, (select unnest(range(0, 9)) as lag_weeks) l),
+g as (select category_group, cast(lag_weeks as integer) as lag_weeks, count(*) as n_weeks, corr(avg_price, avg_usage) as c
+      from wp join lagged using (week_start) group by 1, 2)
+select category_group, lag_weeks, n_weeks, case when n_weeks >= 2 and not isnan(c) then c end as correlation from g
+"""
+

@@ -292,6 +292,32 @@ def chained_price_index(stg_retail: DataFrame) -> DataFrame:
     )
 
 
+def store_price_index(stg_retail: DataFrame) -> DataFrame:
+    """Like-for-like price level of each store per month: 100 times the
+    geometric mean, over products that at least two stores priced that month,
+    of the store's mean price relative to the product's median store price.
+    100 means priced like the typical store for the same products.
+
+    Store means are one row per (product, store, month); the cross-store
+    median is exact over those rows; the join is on (product, month)."""
+    month = cal.month_start(F.col("capture_date"))
+    per_store = (
+        priced_rows(stg_retail)
+        .where(F.col("price_gbp") > 0)
+        .groupBy("product_name", "supermarket_name", month.alias("month"))
+        .agg(decimal_mean(F.col("price_gbp")).alias("store_price"))
+    )
+    keys = ["product_name", "month"]
+    market = grouped_median(per_store, keys, "store_price", alias="market_price").join(
+        per_store.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_stores")), keys
+    )
+    compared = per_store.join(market.where((F.col("n_stores") >= 2) & (F.col("market_price") > 0)), keys)
+    return compared.groupBy("supermarket_name", "month").agg(
+        F.count(F.lit(1)).alias("products"),
+        (F.lit(100.0) * F.exp(F.avg(F.log(F.col("store_price") / F.col("market_price"))))).alias("price_index"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 PRICED_ROWS_SQL = f"""
 with {STAGED_CTES_SQL},
@@ -472,3 +498,21 @@ select m.category_group, m.month, cast(coalesce(l.matched, 0) as bigint) as matc
         rows between unbounded preceding and current row)) as index
 from months m left join links l on l.category_group = m.category_group and l.month = m.month
 """
+
+STORE_PRICE_INDEX_SQL = f"""
+{PRICED_ROWS_SQL},
+psm as (
+    select product_name, supermarket_name, cast(date_trunc('month', capture_date) as date) as month,
+        avg(price_gbp) as store_price
+    from p where price_gbp > 0 group by 1, 2, 3
+),
+mk as (
+    select product_name, month, quantile_cont(store_price, 0.5) as market_price, count(*) as n_stores
+    from psm group by 1, 2
+)
+select supermarket_name, month, count(*) as products, 100 * exp(avg(ln(store_price / market_price))) as price_index
+from psm join mk using (product_name, month)
+where n_stores >= 2 and market_price > 0
+group by 1, 2
+"""
+

@@ -3,7 +3,7 @@
 import pytest
 
 from daymart import jobs
-from daymart.operators import mobility, prices, quality
+from daymart.operators import mobility, modelling, prices, quality
 
 from .oracle import assert_same_rows, duck_connection
 
@@ -42,6 +42,10 @@ CASES = [
     ("segment_monthly_prices", jobs.segment_monthly_prices, prices.SEGMENT_MONTHLY_PRICES_SQL),
     ("unit_price_by_unit_type", jobs.unit_price_by_unit_type, prices.UNIT_PRICE_BY_UNIT_TYPE_SQL),
     ("chained_price_index", jobs.chained_price_index, prices.CHAINED_PRICE_INDEX_SQL),
+    ("store_price_index", jobs.store_price_index, prices.STORE_PRICE_INDEX_SQL),
+    ("mobility_price_lag_correlation", jobs.mobility_price_lag_correlation, modelling.MOBILITY_PRICE_LAG_CORRELATION_SQL),
+    ("price_mobility_correlation", jobs.price_mobility_correlation, mobility.PRICE_MOBILITY_CORRELATION_SQL),
+    ("mobility_price_regression", jobs.mobility_price_regression, modelling.MOBILITY_PRICE_REGRESSION_SQL),
 ]
 
 
