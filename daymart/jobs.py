@@ -9,12 +9,15 @@ output, and return the table read back from where it was written.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import approx, daily, dimensions, facts, mobility, modelling, prices, quality, staging
 from .plans import checks, onboarding, publishing
-from .plans.warehouse import Warehouse, counts_frame
+from .plans.warehouse import MODELS, Warehouse, counts_frame
 from .session import dataset_root
 from .sources import feeds, sinks
 
@@ -355,14 +358,45 @@ def warehouse(spark: SparkSession, input_dir: str, job: str = "warehouse") -> Wa
     return Warehouse(spark, dataset_root(spark, input_dir, job))
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification
+    times), listed through the Hadoop file system without reading data."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{p}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
+FINGERPRINT_SCHEMA = "fingerprint string"
+
+
 def built_warehouse(spark: SparkSession, input_dir: str) -> Warehouse:
-    """The shared warehouse of an input folder, built first if any table is
-    missing."""
+    """The shared warehouse of an input folder. It is (re)built when a table
+    is missing or the raw feed files changed since it was built."""
     wh = warehouse(spark, input_dir)
-    if not all(wh.exists(m) for m in ("fct_daily_summary", "dim_product", "dim_supermarket", "dim_transport_type",
-                                      "stage_retail_prices", "stage_transport_usage", "combined_daily_metrics",
-                                      "dim_date", "fct_retail_prices", "fct_transport_usage")):
+    marker = f"{wh.root}/_input_fingerprint"
+    current = input_fingerprint(
+        spark,
+        [feeds.table_path(input_dir, feeds.RETAIL_TABLE), feeds.table_path(input_dir, feeds.TRANSPORT_TABLE)],
+    )
+    try:
+        recorded = spark.read.schema(FINGERPRINT_SCHEMA).parquet(marker).first()
+    except AnalysisException:
+        recorded = None
+    fresh = recorded is not None and recorded["fingerprint"] == current and all(wh.exists(m) for m in MODELS)
+    if not fresh:
         wh.build(raw_retail(spark, input_dir), raw_transport(spark, input_dir))
+        spark.createDataFrame([(current,)], FINGERPRINT_SCHEMA).write.mode("overwrite").parquet(marker)
     return wh
 
 

@@ -204,7 +204,7 @@ def price_outliers(stg_retail: DataFrame, factor: float = 10.0) -> DataFrame:
     )
 
 
-def late_rows(df: DataFrame, order_cols: list[str], day: Column, block_rows: int = 100_000) -> DataFrame:
+def late_rows(df: DataFrame, order_cols: list[str], day: Column, block_rows: int = 1_000_000) -> DataFrame:
     """Rows whose ``day`` is earlier than the latest day of any row that
     arrived before them, arrival order being ``order_cols`` (for example file
     path and row index within the file).

@@ -74,7 +74,12 @@ def spread(df: DataFrame, min_partitions: int, columns: list[str] | None = None)
     Rows are hash-partitioned on several columns together: deterministic on
     task retry without the local sort a round-robin repartition needs, and
     balanced even when one value of a single column is very common."""
-    if df.rdd.getNumPartitions() >= min_partitions:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the source layout.
+        return df
+    if splits >= min_partitions:
         return df
     return df.repartition(min_partitions, *(columns or df.columns))
 
