@@ -8,7 +8,8 @@ result as a full rebuild.
   files instead of adding them twice.
 * The two daily tables are merged by date: rows of untouched dates are kept,
   rows of touched dates are recomputed from all staged rows of those dates
-  (a semi-join on the batch's dates, so only those days are aggregated) and
+  (the batch's dates as a pushed-down IN list, or a size-checked semi-join
+  when there are very many, so only those days are read and aggregated) and
   the merged table is checkpointed before it replaces the old one.
 * The calendar gains the batch's new dates.
 * A ledger of applied batch ids makes a repeated batch a no-op.
@@ -31,8 +32,6 @@ from .warehouse import MODELS, Warehouse
 LEDGER_SCHEMA = StructType([StructField("batch_id", StringType())])
 # Largest set of touched dates that is broadcast for the day filter.
 MAX_BROADCAST_DATES = 100_000
-
-
 # Largest number of touched dates written into the plan as literals; a
 # literal IN list prunes date partitions and Parquet row groups.
 MAX_DATE_LITERALS = 10_000
