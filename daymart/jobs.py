@@ -360,21 +360,19 @@ def warehouse(spark: SparkSession, input_dir: str, job: str = "warehouse") -> Wa
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification
-    times), listed through the Hadoop file system without reading data."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
+    times). The ``binaryFile`` listing reads no file contents when only
+    these columns are selected, and the digest is summed on the executors."""
+    parts = []
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            entries.append(f"{p}:missing")
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+        listing = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(p)
+            .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+        )
+        row = listing.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")).first()
+        parts.append(f"{p}:{row['n']}:{row['s']}")
+    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
 
 
 FINGERPRINT_SCHEMA = "fingerprint string"
