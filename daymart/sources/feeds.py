@@ -66,14 +66,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int, columns: list[str] | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """Spread rows over ``min_partitions`` tasks when the source has fewer
     splits (a file written as one row group is read by one task). A large
     input already has more splits than cores and is left as it is.
 
-    Rows are hash-partitioned on several columns together: deterministic on
-    task retry without the local sort a round-robin repartition needs, and
-    balanced even when one value of a single column is very common."""
+    Round-robin keeps the tasks even whatever the data holds, including many
+    identical rows, which a hash on the columns would send to one task; Spark
+    sorts each input split first, so a retried task sends the same rows to
+    the same partitions."""
     try:
         splits = df.rdd.getNumPartitions()
     except Exception:
@@ -81,7 +82,7 @@ def spread(df: DataFrame, min_partitions: int, columns: list[str] | None = None)
         return df
     if splits >= min_partitions:
         return df
-    return df.repartition(min_partitions, *(columns or df.columns))
+    return df.repartition(min_partitions)
 
 
 def read_retail(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
