@@ -130,3 +130,28 @@ def test_retail_folder_reads_any_column_order(spark, sf_tiny):
     from daymart.operators import staging
     staged_empty = staging.stage_retail_prices(feeds.read_retail_folder(spark, empty))
     assert staged_empty.count() == 0 and len(staged_empty.columns) == 9
+
+
+def test_quarantine_split_is_a_partition_of_the_feed(spark, odd_dir):
+    from daymart.operators import quality
+    raw = jobs.raw_retail(spark, odd_dir)
+    bad, good = quality.split_retail_quarantine(raw)
+    assert bad.count() + good.count() == raw.count()
+    clean = good.where(
+        F.col("capture_date").isNull() | F.col("supermarket_name").isNull() | F.col("product_name").isNull()
+        | F.col("price_gbp").isNull() | (F.col("price_gbp") <= 0) | (F.col("price_gbp") >= 1_000_000)
+    )
+    assert clean.count() == 0
+    reasons = {tuple(r["reasons"]) for r in bad.select("reasons").distinct().collect()}
+    assert all(len(r) >= 1 for r in reasons)
+
+
+def test_publish_catalog_replaces_names(spark, sf_tiny):
+    from daymart.plans import publishing
+    wh = Warehouse(spark, fresh_root())
+    wh.build(jobs.raw_retail(spark, sf_tiny), jobs.raw_transport(spark, sf_tiny))
+    first = {r["name"]: (r["kind"], r["row_count"]) for r in publishing.publish_catalog(spark, wh.tables()).collect()}
+    assert first["stg_retail_prices"][0] == "view" and first["dim_date"][0] == "table"
+    assert spark.sql("select count(*) from fct_daily_summary").first()[0] == first["fct_daily_summary"][1]
+    again = {r["name"]: (r["kind"], r["row_count"]) for r in publishing.publish_catalog(spark, wh.tables()).collect()}
+    assert again == first
