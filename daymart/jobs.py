@@ -33,26 +33,32 @@ def raw_retail(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def raw_transport(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw transport feed with its declared schema."""
     return feeds.read_transport(spark, feeds.table_path(input_dir, feeds.TRANSPORT_TABLE))
 
 
 def raw_feed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw added daily feed with its declared schema."""
     return feeds.read_generic_feed(spark, feeds.table_path(input_dir, feeds.FEED_TABLE))
 
 
 def staged_retail(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged retail rows as a plan over the raw feed (not written)."""
     return staging.stage_retail_prices(raw_retail(spark, input_dir))
 
 
 def staged_transport(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged transport rows as a plan over the raw feed (not written)."""
     return staging.stage_transport_usage(raw_transport(spark, input_dir))
 
 
 def staged_feed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged rows of the added feed as a plan (not written)."""
     return staging.stage_generic_feed(raw_feed(spark, input_dir))
 
 
 def calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The calendar of every date in either staged feed, as a plan."""
     return dimensions.dim_date(
         (staged_retail(spark, input_dir), "capture_date"),
         (staged_transport(spark, input_dir), "usage_date"),
@@ -60,6 +66,8 @@ def calendar(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, df: DataFrame, input_dir: str, job: str, table: str, sort=None) -> DataFrame:
+    """Write ``df`` as ``table`` under the job's folder (replacing earlier
+    output) and return it read back, sorted when the table is sorted."""
     path = f"{dataset_root(spark, input_dir, job)}/{table}"
     sinks.write_parquet(df, path)
     out = sinks.read_table(spark, path)
@@ -92,33 +100,39 @@ def dim_date(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Product dimension: distinct attribute combinations, keyed and classified, written as a table."""
     df = dimensions.dim_product(staged_retail(spark, input_dir))
     return _written(spark, df, input_dir, "dim_product", "dim_product",
                     sort=[F.asc_nulls_last("category_name"), F.asc_nulls_last("product_name")])
 
 
 def dim_supermarket(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Supermarket dimension: distinct stored store names, keyed and classified, written as a table."""
     df = dimensions.dim_supermarket(staged_retail(spark, input_dir))
     return _written(spark, df, input_dir, "dim_supermarket", "dim_supermarket", sort=["supermarket_name"])
 
 
 def dim_transport_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Transport type dimension: distinct stored series, labelled and classified, written as a table."""
     df = dimensions.dim_transport_type(staged_transport(spark, input_dir))
     return _written(spark, df, input_dir, "dim_transport_type", "dim_transport_type",
                     sort=["transport_mode", "transport_type"])
 
 
 def fct_retail_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Retail fact: every staged price row with calendar attributes, written as a table."""
     df = facts.fct_retail_prices(staged_retail(spark, input_dir))
     return _written(spark, df, input_dir, "fct_retail_prices", "fct_retail_prices")
 
 
 def fct_transport_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Transport fact: every staged usage row with baseline band, percent change and calendar attributes, written as a table."""
     df = facts.fct_transport_usage(staged_transport(spark, input_dir))
     return _written(spark, df, input_dir, "fct_transport_usage", "fct_transport_usage")
 
 
 def fct_daily_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily summary of prices and mobility on the calendar, written as a table."""
     df = daily_summary(spark, input_dir)
     return _written(spark, df, input_dir, "fct_daily_summary", "fct_daily_summary",
                     sort=[F.asc_nulls_last("date_key")])
@@ -223,56 +237,69 @@ def quarantine_bad_transport_rows(spark: SparkSession, input_dir: str) -> DataFr
 # Mobility -------------------------------------------------------------------------
 
 def mobility_by_mode_daily(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily usage per transport mode: observations, types, mean, lowest and highest value."""
     return mobility.mobility_by_mode_daily(staged_transport(spark, input_dir))
 
 
 def covid_period_mobility(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean and lowest usage of each series within each covid period."""
     return mobility.covid_period_mobility(staged_transport(spark, input_dir))
 
 
 def weekly_mobility_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly (Monday to Sunday) usage statistics per series."""
     return mobility.weekly_mobility_by_type(staged_transport(spark, input_dir))
 
 
 def weekend_weekday_mobility(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekend against weekday usage per series and year."""
     return mobility.weekend_weekday_mobility(staged_transport(spark, input_dir))
 
 
 def rolling_7day_mobility(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trailing seven-day mean usage per series for each day it has a value."""
     return mobility.rolling_7day_mobility(staged_transport(spark, input_dir))
 
 
 def mobility_recovery_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """First day after the third lockdown on which each series' seven-day mean reached 0.9."""
     return mobility.mobility_recovery_dates(mobility.rolling_7day_mobility(staged_transport(spark, input_dir)))
 
 
 def baseline_band_counts_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly observations above, at and below baseline per transport mode."""
     return mobility.baseline_band_counts_by_month(facts.fct_transport_usage(staged_transport(spark, input_dir)))
 
 
 def lockdown_mobility_drop(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fall in each series' usage in the first lockdown against the two weeks before."""
     return mobility.lockdown_mobility_drop(staged_transport(spark, input_dir))
 
 
 def transport_type_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Coverage per series: first and last day, rows, missing values and missing days."""
     return mobility.transport_type_coverage(staged_transport(spark, input_dir))
 
 
 def transport_value_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days of a series published more than once with different values."""
     return mobility.transport_value_revisions(raw_transport(spark, input_dir))
 
 
 def price_mobility_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Correlation of daily mean price with daily mean usage, per covid period and overall."""
     return mobility.price_mobility_correlation(daily_summary(spark, input_dir))
 
 
 # Prices ---------------------------------------------------------------------------
 
 def store_daily_price_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per store and day: captures and mean, exact median, lowest and highest price."""
     return prices.store_daily_price_stats(staged_retail(spark, input_dir))
 
 
 def category_group_daily_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per day and category group: captures, products, mean and exact median price."""
     return prices.category_group_daily_prices(staged_retail(spark, input_dir))
 
 
@@ -282,46 +309,57 @@ def daily_prices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def product_daily_price(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One price per product, store and day: the latest capture of the day."""
     return daily_prices(spark, input_dir)
 
 
 def price_change_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every change of a product's daily price at a store between consecutive observed days."""
     return prices.price_change_events(daily_prices(spark, input_dir))
 
 
 def cheapest_store_per_product_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The store or stores with the lowest daily price of each product."""
     return prices.cheapest_store_per_product_day(daily_prices(spark, input_dir))
 
 
 def price_spread_across_stores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spread between the cheapest and dearest store per product and day."""
     return prices.price_spread_across_stores(daily_prices(spark, input_dir))
 
 
 def monthly_category_inflation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly mean price per category group and its change from the previous month present."""
     return prices.monthly_category_inflation(staged_retail(spark, input_dir))
 
 
 def own_brand_share_by_store_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of own-brand captures per store and month."""
     return prices.own_brand_share_by_store_month(staged_retail(spark, input_dir))
 
 
 def covid_period_price_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean shelf and unit prices per covid period and category group."""
     return prices.covid_period_price_summary(staged_retail(spark, input_dir))
 
 
 def top_price_risers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty products whose mean price rose most between their first and last month."""
     return prices.top_price_risers(staged_retail(spark, input_dir))
 
 
 def segment_monthly_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly mean prices by market segment and store format."""
     return prices.segment_monthly_prices(staged_retail(spark, input_dir))
 
 
 def unit_price_by_unit_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean and exact median unit price per unit type and category group."""
     return prices.unit_price_by_unit_type(staged_retail(spark, input_dir))
 
 
 def chained_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly chained price index per category group over products present in both months."""
     return prices.chained_price_index(staged_retail(spark, input_dir))
 
 
@@ -333,11 +371,13 @@ def stage_generic_feed(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def dim_category(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Category dimension of the added feed, written as a table."""
     df = dimensions.dim_category(staged_feed(spark, input_dir))
     return _written(spark, df, input_dir, "dim_category", "dim_category", sort=[F.asc_nulls_last("category_name")])
 
 
 def fct_daily_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fact of the added feed against the warehouse calendar, written as a table."""
     calendar_table = _written(spark, calendar(spark, input_dir), input_dir, "fct_daily_metrics", "dim_date")
     df = facts.fct_daily_metrics(staged_feed(spark, input_dir), calendar_table)
     return _written(spark, df, input_dir, "fct_daily_metrics", "fct_daily_metrics")
@@ -355,6 +395,8 @@ def onboard_generic_feed(spark: SparkSession, input_dir: str) -> DataFrame:
 # Whole warehouse ------------------------------------------------------------------
 
 def warehouse(spark: SparkSession, input_dir: str, job: str = "warehouse") -> Warehouse:
+    """The warehouse a job keeps for an input folder, under the session's
+    warehouse root."""
     return Warehouse(spark, dataset_root(spark, input_dir, job))
 
 
@@ -454,40 +496,49 @@ def preview_table_rows(spark: SparkSession, input_dir: str, model: str = PREVIEW
 # Approximate aggregates -----------------------------------------------------------
 
 def approx_daily_distinct_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sketch-based distinct products, stores and categories per day."""
     return approx.approx_daily_distinct_products(staged_retail(spark, input_dir))
 
 
 def approx_daily_median_price(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sketch-based daily median price within a 1e-4 rank error."""
     return approx.approx_daily_median_price(staged_retail(spark, input_dir))
 
 
 def approx_store_price_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sketch-based 10th, 50th and 90th percentile prices per store."""
     return approx.approx_store_price_quantiles(staged_retail(spark, input_dir))
 
 
 def approx_top_captured_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The most captured products (up to twenty) with their counts."""
     return approx.approx_top_captured_products(raw_retail(spark, input_dir))
 
 
 # Models ---------------------------------------------------------------------------
 
 def mobility_price_regression(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Least-squares line of daily mean price on daily mean usage."""
     return modelling.mobility_price_regression(daily_summary(spark, input_dir))
 
 
 def mobility_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly usage forecast per series for the four weeks after its last week."""
     return modelling.mobility_forecast(staged_transport(spark, input_dir))
 
 
 def product_price_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """K-means clusters of products by the shape of their monthly price paths."""
     return modelling.product_price_clusters(staged_retail(spark, input_dir))
 
 
 def product_matching_across_stores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Titles at different stores that name the same product, grouped by a canonical key."""
     return modelling.product_matching_across_stores(raw_retail(spark, input_dir))
 
 
 def price_anomaly_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A score per capture of how unusual its price is for the product and store lately."""
     return modelling.price_anomaly_scoring(staged_retail(spark, input_dir))
 
 

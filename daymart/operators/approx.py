@@ -18,6 +18,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_distinct_products(stg_retail: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Rows and sketched distinct products, stores and categories per capture day."""
     return (
         stg_retail.where(F.col("capture_date").isNotNull())
         .groupBy("capture_date")
@@ -31,6 +32,7 @@ def approx_daily_distinct_products(stg_retail: DataFrame, rsd: float = DISTINCT_
 
 
 def approx_daily_median_price(stg_retail: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Price count and sketched median price per capture day."""
     price = F.col("price_gbp").cast("double")
     return (
         stg_retail.where(F.col("capture_date").isNotNull() & F.col("price_gbp").isNotNull())
@@ -40,6 +42,7 @@ def approx_daily_median_price(stg_retail: DataFrame, accuracy: int = QUANTILE_AC
 
 
 def approx_store_price_quantiles(stg_retail: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Price count and sketched 10th, 50th and 90th percentile prices per store."""
     price = F.col("price_gbp").cast("double")
     q = F.percentile_approx(price, [0.1, 0.5, 0.9], accuracy)
     return (
@@ -68,4 +71,5 @@ def heavy_hitters(df: DataFrame, col: str, k: int = 20, min_share: float = 0.007
 
 
 def approx_top_captured_products(raw_retail: DataFrame, k: int = 20) -> DataFrame:
+    """The most captured product names, counted exactly on the map side (well within the stated error)."""
     return heavy_hitters(raw_retail, "product_name", k)

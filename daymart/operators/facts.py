@@ -54,6 +54,7 @@ def attach_calendar(fact: DataFrame, date_col: str, calendar: DataFrame) -> Data
 
 
 def fct_retail_prices(stg_retail: DataFrame) -> DataFrame:
+    """Every staged price row with year, month, quarter and weekend flag of its capture day (NULL for a NULL day)."""
     d = F.col("capture_date")
     return stg_retail.select(
         "retail_price_key",
@@ -70,6 +71,7 @@ def fct_retail_prices(stg_retail: DataFrame) -> DataFrame:
 
 
 def fct_transport_usage(stg_transport: DataFrame) -> DataFrame:
+    """Every staged usage row with its baseline band, percent change from baseline and calendar attributes."""
     d = F.col("usage_date")
     v = F.col("usage_value")
     return stg_transport.select(

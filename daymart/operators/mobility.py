@@ -30,6 +30,7 @@ def usable_usage(stg_transport: DataFrame) -> DataFrame:
 
 
 def mobility_by_mode_daily(stg_transport: DataFrame) -> DataFrame:
+    """Per day and transport mode: rows, distinct series, mean, lowest and highest usage."""
     v = F.col("usage_value")
     return (
         usable_usage(stg_transport)
@@ -45,6 +46,7 @@ def mobility_by_mode_daily(stg_transport: DataFrame) -> DataFrame:
 
 
 def covid_period_mobility(stg_transport: DataFrame) -> DataFrame:
+    """Days, rows, mean and lowest usage per covid period and series, with the mean's percent change from baseline."""
     v = F.col("usage_value")
     return (
         usable_usage(stg_transport)
@@ -60,6 +62,7 @@ def covid_period_mobility(stg_transport: DataFrame) -> DataFrame:
 
 
 def weekly_mobility_by_type(stg_transport: DataFrame) -> DataFrame:
+    """Per series and Monday-starting week: days with values, mean, lowest and highest usage."""
     v = F.col("usage_value")
     return (
         usable_usage(stg_transport)
@@ -74,6 +77,7 @@ def weekly_mobility_by_type(stg_transport: DataFrame) -> DataFrame:
 
 
 def weekend_weekday_mobility(stg_transport: DataFrame) -> DataFrame:
+    """Rows and mean usage per series, calendar year and weekend flag."""
     d = F.col("usage_date")
     return (
         usable_usage(stg_transport)
@@ -120,6 +124,7 @@ def mobility_recovery_dates(rolling: DataFrame, after: _dt.date = LOCKDOWN_END,
 
 
 def baseline_band_counts_by_month(fct_transport: DataFrame) -> DataFrame:
+    """Monthly row counts per transport mode and baseline band, NULL usage counted as below."""
     return (
         fct_transport.where(F.col("date_key").isNotNull() & F.col("transport_type").isNotNull())
         .groupBy(
@@ -136,6 +141,7 @@ FIRST_LOCKDOWN = (_dt.date(2020, 3, 23), _dt.date(2020, 6, 15))
 
 
 def lockdown_mobility_drop(stg_transport: DataFrame, before=BEFORE_LOCKDOWN, during=FIRST_LOCKDOWN) -> DataFrame:
+    """Mean usage before and during the first lockdown per series, and the percentage drop."""
     d = F.col("usage_date")
     v = F.col("usage_value")
     agg = usable_usage(stg_transport).groupBy("transport_type").agg(
@@ -149,6 +155,7 @@ def lockdown_mobility_drop(stg_transport: DataFrame, before=BEFORE_LOCKDOWN, dur
 
 
 def transport_type_coverage(stg_transport: DataFrame) -> DataFrame:
+    """Per series (NULL type included): rows, NULL values, first and last day, days with rows and missing days in between."""
     d = F.col("usage_date")
     agg = stg_transport.groupBy("transport_type").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -162,6 +169,7 @@ def transport_type_coverage(stg_transport: DataFrame) -> DataFrame:
 
 
 def transport_value_revisions(raw_transport: DataFrame) -> DataFrame:
+    """(day, series) pairs published with at least two distinct values."""
     v = F.col("value")
     return (
         raw_transport.where(F.col("date").isNotNull() & F.col("transport_type").isNotNull())

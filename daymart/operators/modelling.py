@@ -54,6 +54,7 @@ def mobility_price_regression(summary: DataFrame) -> DataFrame:
 # Forecasting ----------------------------------------------------------------
 
 def weekly_usage(stg_transport: DataFrame) -> DataFrame:
+    """Mean usage and row count per series and Monday-starting week."""
     usable = stg_transport.where(
         F.col("usage_date").isNotNull() & F.col("transport_type").isNotNull() & F.col("usage_value").isNotNull()
     )

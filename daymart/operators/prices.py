@@ -33,6 +33,7 @@ def priced_rows(stg_retail: DataFrame) -> DataFrame:
 
 
 def store_daily_price_stats(stg_retail: DataFrame) -> DataFrame:
+    """Per store and day: captures, mean, exact median, lowest and highest price."""
     rows = priced_rows(stg_retail)
     keys = ["capture_date", "supermarket_name"]
     stats = rows.groupBy(*keys).agg(
@@ -48,6 +49,7 @@ def store_daily_price_stats(stg_retail: DataFrame) -> DataFrame:
 
 
 def category_group_daily_prices(stg_retail: DataFrame) -> DataFrame:
+    """Per day and category group: captures, distinct products, mean and exact median price."""
     rows = priced_rows(stg_retail).withColumn("category_group", C.category_group(F.col("category_name")))
     keys = ["capture_date", "category_group"]
     stats = rows.groupBy(*keys).agg(
@@ -113,6 +115,7 @@ def price_change_events(daily_prices: DataFrame) -> DataFrame:
 
 
 def cheapest_store_per_product_day(daily_prices: DataFrame) -> DataFrame:
+    """Every store whose daily price equals the lowest for the product that day, with the number of stores compared."""
     w = Window.partitionBy("product_name", "price_date")
     return (
         daily_prices.select(
@@ -129,6 +132,7 @@ def cheapest_store_per_product_day(daily_prices: DataFrame) -> DataFrame:
 
 
 def price_spread_across_stores(daily_prices: DataFrame) -> DataFrame:
+    """Per product and day priced by two or more stores: lowest, highest, spread and ratio."""
     return (
         daily_prices.groupBy("product_name", "price_date")
         .agg(
@@ -146,6 +150,7 @@ def price_spread_across_stores(daily_prices: DataFrame) -> DataFrame:
 
 
 def monthly_category_inflation(stg_retail: DataFrame) -> DataFrame:
+    """Monthly mean price per category group and its percent change from the group's previous month present."""
     monthly = (
         priced_rows(stg_retail)
         .groupBy(
@@ -165,6 +170,7 @@ def monthly_category_inflation(stg_retail: DataFrame) -> DataFrame:
 
 
 def own_brand_share_by_store_month(stg_retail: DataFrame) -> DataFrame:
+    """Captures, own-brand captures and their share per store and month (NULL flags count as not own-brand)."""
     return (
         stg_retail.where(F.col("capture_date").isNotNull() & F.col("supermarket_name").isNotNull())
         .groupBy("supermarket_name", cal.month_start(F.col("capture_date")).alias("month"))
@@ -174,6 +180,7 @@ def own_brand_share_by_store_month(stg_retail: DataFrame) -> DataFrame:
 
 
 def covid_period_price_summary(stg_retail: DataFrame) -> DataFrame:
+    """Captures, days, mean price and mean unit price per covid period and category group."""
     return (
         priced_rows(stg_retail)
         .groupBy(
@@ -217,6 +224,7 @@ def top_price_risers(stg_retail: DataFrame, n: int = 20) -> DataFrame:
 
 
 def segment_monthly_prices(stg_retail: DataFrame) -> DataFrame:
+    """Monthly captures, stores, mean price and mean unit price per market segment and store format."""
     store = F.col("supermarket_name")
     return (
         priced_rows(stg_retail)
@@ -235,6 +243,7 @@ def segment_monthly_prices(stg_retail: DataFrame) -> DataFrame:
 
 
 def unit_price_by_unit_type(stg_retail: DataFrame) -> DataFrame:
+    """Captures, mean and exact median unit price per unit type and category group."""
     rows = stg_retail.where(F.col("price_unit_gbp").isNotNull()).select(
         C.unit_type(F.col("unit")).alias("unit_type"),
         C.category_group(F.col("category_name")).alias("category_group"),

@@ -62,6 +62,7 @@ def missing_days(days: DataFrame, feed_col: str = "feed", day_col: str = "day")
 
 
 def feed_date_gaps(raw_retail: DataFrame, raw_transport: DataFrame, raw_feed: DataFrame) -> DataFrame:
+    """Days missing inside each feed's span: retail, transport and the added generic feed."""
     days = reduce(
         DataFrame.unionByName,
         [
@@ -94,6 +95,7 @@ def feed_freshness_by_store(raw_retail: DataFrame) -> DataFrame:
 
 
 def product_attribute_conflicts(raw_retail: DataFrame) -> DataFrame:
+    """Products whose captures disagree on category, unit or own-brand flag, with the distinct counts."""
     return (
         raw_retail.where(F.col("product_name").isNotNull())
         .groupBy("product_name")
@@ -149,6 +151,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def raw_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """NULL counts and shares of every column of the given tables (name -> DataFrame)."""
     return reduce(DataFrame.unionByName, [null_profile(df, name) for name, df in tables.items()])
 
 
@@ -157,6 +160,7 @@ _EDGE_SPACE = r"^[\s\u00a0]+|[\s\u00a0]+$"
 
 
 def normalized_store_name(name: Column) -> Column:
+    """A store name trimmed of surrounding white space and lower-cased."""
     return F.lower(F.regexp_replace(name, _EDGE_SPACE, ""))
 
 
@@ -277,6 +281,7 @@ TRANSPORT_REASON_CODES = ["null_date", "null_type", "unknown_type", "negative_va
 
 
 def transport_problems() -> Column:
+    """Problem codes of a raw transport row, in a fixed order."""
     t = F.col("transport_type")
     checks = [
         F.col("date").isNull(),
@@ -288,6 +293,7 @@ def transport_problems() -> Column:
 
 
 def split_transport_quarantine(raw_transport: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quarantined rows with their reasons, rows without problems)."""
     tagged = raw_transport.withColumn("reasons", transport_problems())
     return tagged.where(F.size("reasons") > 0), tagged.where(F.size("reasons") == 0).drop("reasons")
 

@@ -53,6 +53,7 @@ FEED_TABLE = "feed_observations"
 
 
 def table_path(input_dir: str, table: str) -> str:
+    """The Parquet file of ``table`` in ``input_dir``."""
     return f"{input_dir.rstrip('/')}/{table}.parquet"
 
 
@@ -93,10 +94,12 @@ def read_retail(spark: SparkSession, path: str, min_partitions: int | None = Non
 
 
 def read_transport(spark: SparkSession, path: str) -> DataFrame:
+    """The raw transport feed with its declared schema."""
     return read_parquet(spark, path, TRANSPORT_RAW_SCHEMA)
 
 
 def read_generic_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The raw added daily feed with its declared schema."""
     return read_parquet(spark, path, FEED_RAW_SCHEMA)
 
 

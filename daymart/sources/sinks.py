@@ -27,6 +27,7 @@ CSV_OPTIONS = {
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to ``path`` as Parquet, replacing earlier output."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -35,6 +36,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def append_parquet(df: DataFrame, path: str) -> str:
+    """Append ``df`` to the Parquet folder at ``path``."""
     df.write.mode("append").parquet(path)
     return path
 
@@ -67,6 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table written by this library."""
     return spark.read.parquet(path)
 
 
@@ -76,10 +79,12 @@ def row_count(spark: SparkSession, path: str) -> int:
 
 
 def publish_view(df: DataFrame, name: str) -> None:
+    """Register ``df`` as the temporary view ``name``, replacing an earlier one."""
     df.createOrReplaceTempView(name)
 
 
 def publish_table(df: DataFrame, name: str) -> None:
+    """Store ``df`` as the managed table ``name``, replacing earlier contents."""
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
