@@ -24,11 +24,19 @@ from .sources import feeds, sinks
 
 # Inputs ---------------------------------------------------------------------
 
+# Least number of tasks per core for the retail scan: two lets a slow task
+# overlap with others.
+TASKS_PER_CORE = 2
+
+
 def raw_retail(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The raw retail feed, spread over at least the cluster's default
-    parallelism (see :func:`daymart.sources.feeds.spread`)."""
+    """The raw retail feed, spread over at least two tasks per core of the
+    cluster (see :func:`daymart.sources.feeds.spread`); a large input already
+    has far more splits and is read as it is."""
     return feeds.read_retail(
-        spark, feeds.table_path(input_dir, feeds.RETAIL_TABLE), spark.sparkContext.defaultParallelism
+        spark,
+        feeds.table_path(input_dir, feeds.RETAIL_TABLE),
+        TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
     )
 
 
