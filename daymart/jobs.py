@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .operators import approx, daily, dimensions, facts, mobility, modelling, prices, quality, staging
 from .plans import checks, onboarding, publishing
 from .plans.warehouse import MODELS, Warehouse, counts_frame
-from .session import dataset_root
+from .session import dataset_root, default_parallelism
 from .sources import feeds, sinks
 
 
@@ -36,7 +36,7 @@ def raw_retail(spark: SparkSession, input_dir: str) -> DataFrame:
     return feeds.read_retail(
         spark,
         feeds.table_path(input_dir, feeds.RETAIL_TABLE),
-        TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+        TASKS_PER_CORE * default_parallelism(spark),
     )
 
 
