@@ -71,3 +71,18 @@ def test_watermark_closes_days_and_drops_late_rows(spark):
     # After batch 2 the watermark is Jan 3: Dec 31, Jan 1 and Jan 2 close.
     # After batch 3 it is Jan 7: Jan 6 closes; Jan 10 stays open.
     assert got == {dt.date(2020, 12, 31): 1, dt.date(2021, 1, 1): 2, dt.date(2021, 1, 2): 1, dt.date(2021, 1, 6): 1}
+
+
+def test_staging_stream_stopped_during_batches(spark, sf_tiny):
+    import time
+
+    root = tempfile.mkdtemp(prefix="daymart-stream-stop-")
+    raw = jobs.raw_retail(spark, sf_tiny)
+    raw.repartition(8).write.parquet(f"{root}/in")
+    q = streams.start_retail_staging_stream(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while q.isActive and len(q.recentProgress) < 2 and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()  # may interrupt a batch that is being written
+    streams.start_retail_staging_stream(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", max_files_per_trigger=3).awaitTermination()
+    assert_same_frames(spark.read.parquet(f"{root}/out"), staging.stage_retail_prices(raw))
