@@ -155,3 +155,32 @@ def test_publish_catalog_replaces_names(spark, sf_tiny):
     assert spark.sql("select count(*) from fct_daily_summary").first()[0] == first["fct_daily_summary"][1]
     again = {r["name"]: (r["kind"], r["row_count"]) for r in publishing.publish_catalog(spark, wh.tables()).collect()}
     assert again == first
+
+
+def test_incremental_refresh_recovers_from_a_failed_apply(spark, sf_tiny, monkeypatch):
+    from daymart.plans import incremental
+
+    raw_r, raw_t = jobs.raw_retail(spark, sf_tiny), jobs.raw_transport(spark, sf_tiny)
+    early = F.to_date("capture_date") < F.lit(dt.date(2023, 1, 1))
+    earlier, later = raw_r.where(early), raw_r.where(~F.coalesce(early, F.lit(False)))
+    inc = IncrementalWarehouse(spark, fresh_root())
+    inc.build(earlier, raw_t)
+
+    real_replace = incremental.replace_table
+
+    def failing_replace(df, path, sort=None):
+        if path.endswith("fct_daily_summary"):
+            raise RuntimeError("made-up failure before the summary is replaced")
+        return real_replace(df, path, sort)
+
+    monkeypatch.setattr(incremental, "replace_table", failing_replace)
+    with pytest.raises(RuntimeError):
+        inc.apply_retail_batch(later, "b1")
+    assert "b1" not in inc.applied_batches()
+    monkeypatch.setattr(incremental, "replace_table", real_replace)
+    inc.apply_retail_batch(later, "b1")
+
+    full = Warehouse(spark, fresh_root())
+    full.build(raw_r, raw_t)
+    for model in MODELS:
+        assert_same_frames(inc.read(model), full.read(model))
