@@ -1,6 +1,6 @@
 """Command line: build, rebuild or check a warehouse, or run one job.
 
-    python -m daymart build   --input DIR --warehouse DIR
+    python -m daymart build   --input DIR --warehouse DIR [--transport-csv PATH]
     python -m daymart rebuild --input DIR --warehouse DIR --model dim_date
     python -m daymart check   --warehouse DIR
     python -m daymart run     --input DIR --job price_change_events --output DIR
@@ -19,7 +19,7 @@ from . import jobs
 from .plans import checks
 from .plans.warehouse import MODELS, Warehouse
 from .session import build_session
-from .sources import sinks
+from .sources import feeds, sinks
 
 
 def _job_names() -> list[str]:
@@ -42,6 +42,9 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--input", required=True, help="folder with the raw feed tables")
     for p in (b, r, c):
         p.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
+    for p in (b, r):
+        p.add_argument("--transport-csv", help="read the transport feed from this CSV file or folder (header "
+                       "date,transport_type,value) instead of the input folder's Parquet table")
     r.add_argument("--model", required=True, choices=list(MODELS))
     j.add_argument("--job", required=True, choices=_job_names())
     j.add_argument("--output", required=True, help="folder for the job's result")
@@ -50,7 +53,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("daymart")
     if args.command in ("build", "rebuild"):
         wh = Warehouse(spark, args.warehouse)
-        retail, transport = jobs.raw_retail(spark, args.input), jobs.raw_transport(spark, args.input)
+        retail = jobs.raw_retail(spark, args.input)
+        if args.transport_csv:
+            transport = feeds.read_transport_csv(spark, args.transport_csv)
+        else:
+            transport = jobs.raw_transport(spark, args.input)
         counts = wh.build(retail, transport) if args.command == "build" else wh.rebuild_from(args.model, retail, transport)
         for name, n in counts:
             print(f"{name}\t{n}")
