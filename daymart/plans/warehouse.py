@@ -10,6 +10,7 @@ it. Models are the pure DataFrame functions of :mod:`daymart.operators`.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -101,21 +102,45 @@ class Warehouse:
         raw_retail: DataFrame | None,
         raw_transport: DataFrame | None,
         models: Iterable[str] | None = None,
+        concurrency: int = 4,
     ) -> list[tuple[str, int]]:
         """Build ``models`` (all by default) in dependency order. Parents that
-        are not rebuilt are read as last written. A failing model (for
-        example a strict-cast error in staging) stops the build before any
-        of its descendants is written."""
-        selected = set(models) if models is not None else set(MODELS)
+        are not rebuilt are read as last written.
+
+        Models whose parents are all written form a level; the models of a
+        level are independent Spark jobs and are submitted from up to
+        ``concurrency`` threads at once, so small tables share the cluster
+        instead of waiting in line. A failing model (for example a
+        strict-cast error in staging) stops the build before any of its
+        descendants is written."""
+        selected = [m for m in MODELS if models is None or m in set(models)]
         fns = _build_fns(raw_retail, raw_transport)
-        counts = []
-        for name, (_, _, parents) in MODELS.items():
-            if name not in selected:
-                continue
+        counts: dict[str, int] = {}
+
+        def run(name: str) -> tuple[str, int]:
+            parents = MODELS[name][2]
             df = fns[name](*[self.read(p) for p in parents])
             sinks.write_parquet(df, self.location(name))
-            counts.append((name, self.row_count(name)))
-        return counts
+            return name, self.row_count(name)
+
+        done: set[str] = set()
+        remaining = list(selected)
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            while remaining:
+                level = [m for m in remaining if all(p in done or p not in selected for p in MODELS[m][2])]
+                futures = [pool.submit(run, m) for m in level]
+                errors = []
+                for f in futures:
+                    try:
+                        name, n = f.result()
+                        counts[name] = n
+                        done.add(name)
+                    except Exception as exc:
+                        errors.append(exc)
+                if errors:
+                    raise errors[0]
+                remaining = [m for m in remaining if m not in done]
+        return [(m, counts[m]) for m in selected]
 
     def rebuild_from(self, model: str, raw_retail: DataFrame | None, raw_transport: DataFrame | None) -> list[tuple[str, int]]:
         """Rebuild ``model`` and all tables downstream of it."""
