@@ -92,6 +92,9 @@ def test_transport_rules_are_case_sensitive(spark):
 def test_usage_category_counts_null_below(spark):
     got = classify(spark, C.usage_category, [1.2, 1.0, 0.5, None], DoubleType())
     assert got == {1.2: "Above Baseline", 1.0: "At Baseline", 0.5: "Below Baseline", None: "Below Baseline"}
+    # NaN orders above every number, so it is above baseline.
+    nan = one_col(spark, [float("nan")], DoubleType()).select(C.usage_category(F.col("x"))).first()[0]
+    assert nan == "Above Baseline"
 
 
 def test_covid_period_boundaries(spark):
