@@ -25,6 +25,7 @@ def classify(spark, fn, values, dtype=StringType()):
 
 
 def test_category_group_order_and_defaults(spark):
+    # Made-up category texts, one or more per rule.
     got = classify(spark, C.category_group, [
         "Fresh Fruit", "Frozen Fish", "fruit drinks", "Milk & Cream", "Cheese", "In-Store Bakery",
         "Frozen Desserts", "Soft Drinks", "Crisps & Snacks", "Household Cleaning", "Personal Care",
@@ -129,6 +130,7 @@ def test_calendar_parts(spark):
 def test_strict_cast_fails_instead_of_null(spark):
     ok = one_col(spark, [1.23456, None], DoubleType()).select(strict_cast(F.col("x"), "decimal(10,4)", "x").alias("y"))
     assert sorted((r["y"] for r in ok.collect()), key=lambda v: (v is None, v)) == [decimal.Decimal("1.2346"), None]
+    # A made-up price too large for decimal(10,4).
     bad = one_col(spark, [1_000_000.0], DoubleType()).select(strict_cast(F.col("x"), "decimal(10,4)", "x"))
     with pytest.raises(Exception):
         bad.collect()

@@ -124,6 +124,7 @@ def test_title_matching_groups_variants_without_pairs(spark):
 
 
 def test_anomaly_score_flags_a_spike(spark):
+    # Made-up daily captures of one product: a steady price with one spike.
     rows = []
     for d in range(40):
         price = 2.0 + (0.01 if d % 2 else 0.0)
