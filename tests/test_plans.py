@@ -56,3 +56,12 @@ def test_daily_price_is_a_hash_aggregate(staged):
     raw, _, _ = staged
     plan = physical(prices.product_daily_price(staging.stage_retail_with_capture_time(raw)))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_spread_only_touches_sources_with_few_splits(spark):
+    one = spark.range(1000).coalesce(1)
+    spread = feeds.spread(one, 4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    many = spark.range(1000).repartition(10)
+    assert feeds.spread(many, 4) is many
