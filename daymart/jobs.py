@@ -535,6 +535,11 @@ def mobility_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return modelling.mobility_forecast(staged_transport(spark, input_dir))
 
 
+def mobility_forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Held-out error of the weekly usage forecast per series against a naive forecast."""
+    return modelling.mobility_forecast_backtest(staged_transport(spark, input_dir))
+
+
 def product_price_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """K-means clusters of products by the shape of their monthly price paths."""
     return modelling.product_price_clusters(staged_retail(spark, input_dir))

@@ -63,15 +63,14 @@ def weekly_usage(stg_transport: DataFrame) -> DataFrame:
     )
 
 
-def mobility_forecast(stg_transport: DataFrame, history_weeks: int = 12, horizon_weeks: int = 4) -> DataFrame:
-    """Forecast each transport type's weekly mean usage for the
-    ``horizon_weeks`` weeks after its last observed week, from a linear trend
-    fitted to its last ``history_weeks`` weekly means (a flat forecast at the
-    recent mean when only one week is available).
-
-    Weekly means are one row per type and week; the trend fit is a grouped
-    aggregate and the horizon rows come from ``sequence`` + ``explode``."""
-    weekly = weekly_usage(stg_transport)
+def forecast_weekly(weekly: DataFrame, history_weeks: int = 12, horizon_weeks: int = 4) -> DataFrame:
+    """Forecast each series' weekly mean usage for the ``horizon_weeks``
+    weeks after its last week in ``weekly`` (transport_type, week_start,
+    avg_usage), from a linear trend fitted to its last ``history_weeks``
+    weekly means (flat at the recent mean when only one week is there).
+
+    The fit is a grouped aggregate over one row per series and week; the
+    horizon rows come from ``sequence`` + ``explode``."""
     recent_rank = F.row_number().over(Window.partitionBy("transport_type").orderBy(F.desc("week_start")))
     recent = weekly.withColumn("_rank", recent_rank).where(F.col("_rank") <= history_weeks)
     # x is the week offset from the last observed week (0 for the last).
@@ -100,6 +99,41 @@ def mobility_forecast(stg_transport: DataFrame, history_weeks: int = 12, horizon
     )
 
 
+def mobility_forecast(stg_transport: DataFrame, history_weeks: int = 12, horizon_weeks: int = 4) -> DataFrame:
+    """Forecast each transport type's weekly mean usage for the weeks after
+    the feed ends (see :func:`forecast_weekly`)."""
+    weekly = weekly_usage(stg_transport)
+    return forecast_weekly(weekly, history_weeks, horizon_weeks)
+
+
+def mobility_forecast_backtest(stg_transport: DataFrame, holdout_weeks: int = 4, history_weeks: int = 12) -> DataFrame:
+    """Held-out accuracy of :func:`mobility_forecast`: for each series, its
+    last ``holdout_weeks`` weeks are forecast from the weeks before them and
+    compared with what was observed. mae_trend is the mean absolute error of
+    the trend forecast, mae_naive that of repeating the last training week;
+    weeks_scored counts the held-out weeks that have an observation."""
+    weekly = weekly_usage(stg_transport)
+    last = weekly.groupBy("transport_type").agg(F.max("week_start").alias("_last"))
+    marked = weekly.join(last, "transport_type").withColumn(
+        "_held_out", F.col("week_start") > F.date_sub("_last", 7 * holdout_weeks)
+    )
+    train = marked.where(~F.col("_held_out")).select("transport_type", "week_start", "avg_usage")
+    actual = marked.where(F.col("_held_out")).select(
+        "transport_type", "week_start", F.col("avg_usage").alias("actual_usage")
+    )
+    naive = (
+        train.groupBy("transport_type")
+        .agg(F.max_by("avg_usage", "week_start").alias("naive_usage"))
+    )
+    forecast = forecast_weekly(train, history_weeks, holdout_weeks)
+    scored = forecast.join(actual, ["transport_type", "week_start"]).join(naive, "transport_type")
+    return scored.groupBy("transport_type").agg(
+        F.count(F.lit(1)).alias("weeks_scored"),
+        F.avg(F.abs(F.col("forecast_usage") - F.col("actual_usage"))).alias("mae_trend"),
+        F.avg(F.abs(F.col("naive_usage") - F.col("actual_usage"))).alias("mae_naive"),
+    )
+
+
 # Clustering of monthly price paths ------------------------------------------
 
 def monthly_price_paths(stg_retail: DataFrame, min_months: int = 6, clip: float = 1.0) -> tuple[DataFrame, int]:

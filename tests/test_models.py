@@ -88,6 +88,17 @@ def test_forecast_recovers_a_linear_trend(spark):
         assert got[week] == pytest.approx(0.5 + 0.01 * (16 + h), abs=1e-9)
 
 
+def test_backtest_scores_trend_against_naive(spark):
+    # Made-up series: steadily rising usage, so the trend is exact and the naive forecast lags.
+    start = dt.date(2023, 1, 2)
+    rows = [(start + dt.timedelta(days=d), "cars", 0.5 + 0.01 * (d // 7), "k") for d in range(7 * 20)]
+    stg = spark.createDataFrame(rows, "usage_date date, transport_type string, usage_value double, transport_usage_key string")
+    r = modelling.mobility_forecast_backtest(stg, holdout_weeks=4, history_weeks=8).first()
+    assert r["weeks_scored"] == 4
+    assert r["mae_trend"] == pytest.approx(0.0, abs=1e-9)
+    assert r["mae_naive"] == pytest.approx(0.025, abs=1e-9)
+
+
 def _captures(spark, rows):
     return spark.createDataFrame(rows, feeds.RETAIL_RAW_SCHEMA)
 
