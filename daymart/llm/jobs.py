@@ -3,10 +3,12 @@ operator of this package to a whole table of the folder and returns all of its r
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, quality, shards, url_rules
+from . import mixing, packing, quality, shards, token_matrix, url_rules
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -44,3 +46,23 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words the mix takes of each document, sources weighing 5, 2 and 1 in turn."""
     mix = mixing.mixed(table(spark, input_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+#: Tokens in a training sequence.
+SEQUENCE = 4096
+
+
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """The vocabulary file's path, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 4096 tokens."""
+    pieces = packing.token_pieces(table(spark, input_dir, "documents"), vocabulary(), SEQUENCE)
+    return packing.packed(pieces, SEQUENCE)
+
+
+def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All documents as rows of a token matrix, 4096 ids wide."""
+    return token_matrix.token_matrix(table(spark, input_dir, "documents"), vocabulary(), SEQUENCE)
