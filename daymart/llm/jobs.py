@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, packing, quality, shards, token_matrix, url_rules
+from . import mixing, near_duplicates, packing, quality, shards, token_matrix, url_rules
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
 def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """All documents as rows of a token matrix, 4096 ids wide."""
     return token_matrix.token_matrix(table(spark, input_dir, "documents"), vocabulary(), SEQUENCE)
+
+
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's near-duplicate group: at least 80 percent of four-word shingles shared."""
+    return near_duplicates.near_duplicates(table(spark, input_dir, "documents"), width=4, percent=80)
