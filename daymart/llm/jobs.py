@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_duplicates, packing, quality, shards, token_matrix, url_rules
+from . import mixing, near_duplicates, packing, quality, shards, token_matrix, toxicity, url_rules
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,9 @@ def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's near-duplicate group: at least 80 percent of four-word shingles shared."""
     return near_duplicates.near_duplicates(table(spark, input_dir, "documents"), width=4, percent=80)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of three quarters of them."""
+    docs = table(spark, input_dir, "documents").select("doc_id", "text")
+    return toxicity.scored(docs, table(spark, input_dir, "labels")).drop("text")
