@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_duplicates, packing, quality, shards, token_matrix, toxicity, url_rules
+from . import mixing, near_duplicates, neighbours, packing, quality, shards, token_matrix, toxicity, url_rules
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of three quarters of them."""
     docs = table(spark, input_dir, "documents").select("doc_id", "text")
     return toxicity.scored(docs, table(spark, input_dir, "labels")).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest(table(spark, input_dir, "embeddings"), F.col("vec_id") % 20 == 0)
