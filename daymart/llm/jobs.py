@@ -4,11 +4,13 @@ operator of this package to a whole table of the folder and returns all of its r
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_duplicates, neighbours, packing, quality, shards, token_matrix, toxicity, url_rules
+from ..session import ensure_checkpoint_dir
+from . import mixing, near_duplicates, neighbours, packing, quality, shards, token_matrix, toxicity, url_rules, warc
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -82,3 +84,9 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(table(spark, input_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back and describe every record."""
+    path = f"{ensure_checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
+    return warc.archived(table(spark, input_dir, "pages"), path)
