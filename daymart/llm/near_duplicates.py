@@ -9,7 +9,11 @@
    of bounded size: signatures are compared a batch of hashes at a time, and a
    pair is dropped once the posterior probability that it is similar enough falls below the
    chosen chance of a miss. Only pairs from different components count, each in one bucket.
-5. What survives is confirmed on the full shingle sets.
+5. For the documents in such pairs, shingles that none of the others has are
+   counted. Each bucket is held against the document with the smallest share
+   of these, and the counts bound what other pairs can share. That rules
+   out the many variants of one text that are each just too far from the rest.
+6. What survives is confirmed on the full shingle sets.
 
 So all links that connect different components are found, but never all pairs of a group."""
 
@@ -144,32 +148,41 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a bucket and may be similar
-    enough. ``members`` has ``bucket``, ``band``, ``node``, ``component``, ``signature`` and the bucket's size ``n``."""
+def across(members: DataFrame, percent: int, as_pairs: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that share a bucket and may be
+    similar enough, or only the nodes in such pairs, each as both ``a`` and ``b``.
+
+    ``members`` has ``bucket``, ``band``, ``node``, ``component``,
+    ``signature``, the bucket's size ``n``, the set's size ``n_shingles`` and ``common``, the most that it can share."""
     least = needed_matches(percent / 100, MISS)
     # Blocks of a bucket meet in pairs, so a member is copied once per block and no group outgrows two blocks.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
-        "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "band", "node", "component", "signature")
+        "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "band", "node", "component", "signature", "n_shingles", "common")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(group: pa.Table) -> pa.RecordBatch:
-            node, part, own = (group[c].to_numpy() for c in ("node", "component", "own"))
+            node, part, own, size, common = (group[c].to_numpy() for c in ("node", "component", "own", "n_shingles", "common"))
             sig = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(len(group), -1)
             band, twice = group["band"][0].as_py(), group["i"][0].as_py() != group["j"][0].as_py()
-            found = []
+            found, close = [], np.zeros(len(group), bool)
             for k in range(len(group) - 1):
                 rest = np.arange(k + 1, len(group))
                 rest = rest[(part[rest] != part[k]) & ((own[rest] != own[k]) | (not twice))]
+                most = np.minimum(common[rest], common[k])
+                rest = rest[100 * most >= percent * (size[rest] + size[k] - most)]
                 if len(rest):
                     rest = rest[similar(np.broadcast_to(sig[k], (len(rest), sig.shape[1])), sig[rest], least)]
                     # A pair that agrees in an earlier band as well is found there.
                     same = (sig[rest, : band * ROWS] == sig[k, : band * ROWS]).reshape(len(rest), band, ROWS).all(axis=2).any(axis=1)
-                    found += [(node[k], node[r]) for r in rest[~same]]
-            a, b = zip(*found) if found else ((), ())
+                    rest = rest[~same]
+                    if as_pairs:
+                        found.append(np.stack([np.full(len(rest), node[k]), node[rest]]))
+                    elif len(rest):
+                        close[k] = close[rest] = True
+            a, b = np.hstack(found) if found else (node[close], node[close])
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         held: list[pa.Table] = []
@@ -210,18 +223,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
 
     # The member with the most company over all its buckets is likely the text that the others vary.
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
-    pivots = members.join(company, "node").groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("b"))
+    mates = stored(nodes.join(company, "node").select("node", "company", "source.key", "source.body", "n_shingles", "signature"), "bucket-mates")
+    pivots = members.join(mates.select("node", "company"), "node").groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("b"))
     pairs = members.join(pivots, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct()
 
-    sources = stored(company.join(nodes, "node").select("node", "source.key", "source.body"), "set-sources")
-    sets = stored(full_sets(docs, sources, width, text, key), "shingle-sets")
-    links = stored(confirmed(plausible(pairs, nodes, percent), sets, percent), "pivot-links")
-    groups = components(links)
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sets = stored(full_sets(docs, mates, width, text, key), "shingle-sets")
+    links = stored(confirmed(plausible(pairs, mates, percent), sets, percent), "pivot-links")
+    placed = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2").select("bucket")
-    rest = placed.join(open_buckets, "bucket").join(nodes.select("node", "signature"), "node")
-    more = confirmed(stored(across(rest, percent), "open-pairs"), sets, percent)
-    groups = components(stored(links.union(more), "links"))
+    rest = stored(placed.join(open_buckets, "bucket"), "open-buckets")
+    whole = rest.join(mates.select("node", "signature", "n_shingles", F.col("n_shingles").alias("common")), "node")
+    close = stored(across(whole, percent, as_pairs=False).select(F.col("a").alias("node")).distinct(), "close-nodes")
+
+    # Of those that are left, the one with the smallest share of shingles of its own is each bucket's second pivot.
+    rest = rest.join(stored(shared_shingles(sets.join(close, "node")), "shared-shingles"), "node")
+    centres = rest.groupBy("bucket").agg(F.max_by(F.struct(F.col("node").alias("b"), F.col("component").alias("other")), F.struct(F.col("common") / F.col("size"), "node")).alias("centre")).select("bucket", "centre.*")
+    pairs = rest.join(centres, "bucket").where("component != other").select(F.col("node").alias("a"), "b").distinct()
+    links = stored(links.union(confirmed(pairs, sets, percent)), "centre-links")
+    rest = rest.drop("component").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = rest.withColumnRenamed("size", "n_shingles").join(mates.select("node", "signature"), "node")
+    links = stored(links.union(confirmed(across(rest, percent, as_pairs=True), sets, percent)), "links")
+    groups = components(links)
 
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -231,6 +253,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     return out.select(key, *keep, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col(key)).alias("kept"))
 
 
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """``node``, ``size`` and ``common``, how many of its shingles some other of these sets has too."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("shingles").to_pylist()
+            node = np.repeat(batch.column("node").to_numpy(), [len(h) // 8 for h in held])
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.frombuffer(b"".join(held), np.int64))], ["node", "shingle"])
+
+    every = sets.select("node", "shingles").mapInArrow(listed, "node long, shingle long")
+    # A shingle that only one set has is summed up under that set; the rest of the set's size is shared.
+    own = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    size = sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("size"))
+    return size.join(own, "node", "left").select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+#: Bits of the filter that spares documents without a bucket mate the shuffle (4 MB).
+FILTER_BITS = 1 << 25
+
+
+def filtered(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``body`` no source has, by a bitmap of a fixed size."""
+    bit = F.pmod("body", F.lit(FILTER_BITS))
+    bits = sources.groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = rows.withColumns({"page": F.bitmap_bucket_number(bit), "at": F.bitmap_bit_position(bit)}).join(F.broadcast(bits), "page")
+    return known.where(F.getbit(byte, F.pmod("at", F.lit(8)).cast("int")) == 1)
+
+
 def full_sets(docs: DataFrame, sources: DataFrame, width: int, text: str, key: str) -> DataFrame:
     """``node`` and ``shingles`` (sorted 64-bit hashes), each node's from one of its documents."""
 
@@ -239,6 +290,7 @@ def full_sets(docs: DataFrame, sources: DataFrame, width: int, text: str, key: s
             made = pa.array([s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), width)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("node"), made], ["node", "shingles"])
 
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    found = rows.join(sources, (F.xxhash64("text") == F.col("body")) & F.col("doc").eqNullSafe(F.col("key")))
+    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("body"))
+    found = filtered(rows, sources).drop("page", "at", "bits").withColumnRenamed("body", "hash").join(
+        sources.select("node", "key", "body"), (F.col("hash") == F.col("body")) & F.col("doc").eqNullSafe(F.col("key")))
     return found.select("node", F.col("text").cast("binary").alias("text")).dropDuplicates(["node"]).mapInArrow(sets, "node long, shingles binary")
