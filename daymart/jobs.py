@@ -9,9 +9,6 @@ output, and return the table read back from where it was written.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -394,7 +391,7 @@ def fct_daily_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
 def onboard_generic_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stage the added feed, build its category dimension and fact table
     against the warehouse calendar, write all three; returns row counts."""
-    wh = built_warehouse(spark, input_dir)
+    wh = built_warehouse(spark, input_dir, "onboard_generic_feed")
     root = dataset_root(spark, input_dir, "onboard_generic_feed")
     counts = onboarding.onboard_feed(spark, raw_feed(spark, input_dir), wh.read("dim_date"), root)
     return counts_frame(spark, counts)
@@ -408,43 +405,12 @@ def warehouse(spark: SparkSession, input_dir: str, job: str = "warehouse") -> Wa
     return Warehouse(spark, dataset_root(spark, input_dir, job))
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification
-    times). The ``binaryFile`` listing reads no file contents when only
-    these columns are selected, and the digest is summed on the executors."""
-    parts = []
-    for p in paths:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(p)
-            .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
-        )
-        row = listing.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")).first()
-        parts.append(f"{p}:{row['n']}:{row['s']}")
-    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
-
-
-FINGERPRINT_SCHEMA = "fingerprint string"
-
-
-def built_warehouse(spark: SparkSession, input_dir: str) -> Warehouse:
-    """The shared warehouse of an input folder. It is (re)built when a table
-    is missing or the raw feed files changed since it was built."""
-    wh = warehouse(spark, input_dir)
-    marker = f"{wh.root}/_input_fingerprint"
-    current = input_fingerprint(
-        spark,
-        [feeds.table_path(input_dir, feeds.RETAIL_TABLE), feeds.table_path(input_dir, feeds.TRANSPORT_TABLE)],
-    )
-    try:
-        recorded = spark.read.schema(FINGERPRINT_SCHEMA).parquet(marker).first()
-    except AnalysisException:
-        recorded = None
-    fresh = recorded is not None and recorded["fingerprint"] == current and all(wh.exists(m) for m in MODELS)
-    if not fresh:
-        wh.build(raw_retail(spark, input_dir), raw_transport(spark, input_dir))
-        spark.createDataFrame([(current,)], FINGERPRINT_SCHEMA).write.mode("overwrite").parquet(marker)
+def built_warehouse(spark: SparkSession, input_dir: str, job: str) -> Warehouse:
+    """A warehouse of the input folder's present rows, built for one job.
+
+    Jobs may run side by side: each builds in its own place, writes only new files and commits them at the end."""
+    wh = warehouse(spark, input_dir, job)
+    wh.build(raw_retail(spark, input_dir), raw_transport(spark, input_dir))
     return wh
 
 
@@ -460,25 +426,25 @@ REBUILD_EXAMPLE_MODEL = "stage_transport_usage"
 def warehouse_rebuild_from_model(spark: SparkSession, input_dir: str, model: str = REBUILD_EXAMPLE_MODEL) -> DataFrame:
     """Rebuild ``model`` and every table downstream of it in the shared
     warehouse, reading the other tables as last written."""
-    wh = built_warehouse(spark, input_dir)
+    wh = built_warehouse(spark, input_dir, "warehouse_rebuild_from_model")
     return counts_frame(spark, wh.rebuild_from(model, raw_retail(spark, input_dir), raw_transport(spark, input_dir)))
 
 
 def warehouse_output_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the warehouse checks on the built tables; fails if any fails."""
-    wh = built_warehouse(spark, input_dir)
+    wh = built_warehouse(spark, input_dir, "warehouse_output_checks")
     return checks.assert_checks_pass(checks.warehouse_output_checks(wh.tables()))
 
 
 def daily_tables_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Staging's combined metrics against the daily summary, date by date."""
-    wh = built_warehouse(spark, input_dir)
+    wh = built_warehouse(spark, input_dir, "daily_tables_reconciliation")
     return checks.daily_tables_reconciliation(wh.read("combined_daily_metrics"), wh.read("fct_daily_summary"))
 
 
 def publish_catalog_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish staging tables as views and mart tables as stored tables."""
-    wh = built_warehouse(spark, input_dir)
+    wh = built_warehouse(spark, input_dir, "publish_catalog_tables")
     return publishing.publish_catalog(spark, wh.tables())
 
 
@@ -487,7 +453,7 @@ EXPORT_EXAMPLE_MODEL = "dim_transport_type"
 
 def export_table_csv(spark: SparkSession, input_dir: str, model: str = EXPORT_EXAMPLE_MODEL) -> DataFrame:
     """Export a warehouse table as CSV with a header; returns it read back."""
-    wh = built_warehouse(spark, input_dir)
+    wh = built_warehouse(spark, input_dir, "export_table_csv")
     path = f"{dataset_root(spark, input_dir, 'export_table_csv')}/{model}"
     return publishing.export_csv(spark, wh.read(model), path)
 
@@ -497,7 +463,7 @@ PREVIEW_EXAMPLE_MODEL = "fct_transport_usage"
 
 def preview_table_rows(spark: SparkSession, input_dir: str, model: str = PREVIEW_EXAMPLE_MODEL, n: int = 10) -> DataFrame:
     """A few rows of a written warehouse table, read from its location."""
-    wh = built_warehouse(spark, input_dir)
+    wh = built_warehouse(spark, input_dir, "preview_table_rows")
     return wh.read(model).limit(n)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
-from ..operators.daily import COMBINED_DAILY_METRICS_BODY_SQL, FCT_DAILY_SUMMARY_BODY_SQL
 from ..operators.dimensions import STAGED_CTES_SQL
 
 
@@ -127,51 +126,3 @@ def daily_tables_reconciliation(combined: DataFrame, summary: DataFrame) -> Data
         "metric_date", "retail_combined", "retail_summary", "transport_combined", "transport_summary",
         agrees.alias("agrees"),
     )
-
-
-# Reference SQL (DuckDB dialect) over the raw tables.
-WAREHOUSE_OUTPUT_CHECKS_SQL = f"""
-with {STAGED_CTES_SQL}, {FCT_DAILY_SUMMARY_BODY_SQL},
-fr as (select capture_date as date_key from stg_retail_prices),
-checks as (
-    select 'calendar_key_unique' as check_name,
-        (select coalesce(sum(n), 0) from (select count(*) as n from dim_date group by date_key having count(*) > 1)) as failing_rows
-    union all select 'retail_dates_in_calendar',
-        (select count(*) from fr where date_key is not null and date_key not in (select date_key from dim_date where date_key is not null))
-    union all select 'transport_dates_in_calendar',
-        (select count(*) from fct_transport_usage f where date_key is not null
-            and date_key not in (select date_key from dim_date where date_key is not null))
-    union all select 'retail_fact_rows', abs((select count(*) from fr) - (select count(*) from stg_retail_prices))
-    union all select 'transport_fact_rows', abs((select count(*) from fct_transport_usage) - (select count(*) from stg_transport_usage))
-    union all select 'summary_date_unique',
-        (select coalesce(sum(n), 0) from (select count(*) as n from fct_daily_summary group by date_key having count(*) > 1))
-    union all select 'baseline_counts_add_up',
-        (select count(*) from fct_daily_summary where transport_observations > 0
-            and (above_baseline_count + below_baseline_count + at_baseline_count) is distinct from transport_observations)
-    union all select 'own_brand_ratio_range',
-        (select count(*) from fct_daily_summary where own_brand_ratio < 0 or own_brand_ratio > 1)
-    union all select 'summary_labels',
-        (select count(*) from fct_daily_summary
-         where not coalesce(data_completeness in ('Complete', 'Retail Only', 'Transport Only'), false)
-            or not coalesce(covid_period in ('First Lockdown', 'Second Lockdown', 'Third Lockdown', 'Pre-Pandemic',
-                                             'Between Restrictions'), false))
-)
-select check_name, cast(failing_rows as bigint) as failing_rows from checks
-"""
-
-DAILY_TABLES_RECONCILIATION_SQL = f"""
-with {STAGED_CTES_SQL}, {COMBINED_DAILY_METRICS_BODY_SQL}, {FCT_DAILY_SUMMARY_BODY_SQL}
-select c.metric_date,
-    coalesce(c.retail_price_count, 0) as retail_combined, s.retail_observations as retail_summary,
-    coalesce(c.transport_observation_count, 0) as transport_combined, s.transport_observations as transport_summary,
-    coalesce(coalesce(c.retail_price_count, 0) = s.retail_observations, false)
-    and coalesce(coalesce(c.transport_observation_count, 0) = s.transport_observations, false)
-    and ((c.avg_price_gbp is null and s.avg_price_gbp is null)
-         or coalesce(abs(c.avg_price_gbp - s.avg_price_gbp) <= 1e-9 * greatest(abs(c.avg_price_gbp), abs(s.avg_price_gbp)), false))
-    and ((c.avg_transport_usage is null and s.avg_transport_usage is null)
-         or coalesce(abs(c.avg_transport_usage - s.avg_transport_usage)
-                     <= 1e-9 * greatest(abs(c.avg_transport_usage), abs(s.avg_transport_usage)), false)) as agrees
-from combined_daily_metrics c left join fct_daily_summary s on s.date_key = c.metric_date
-where c.metric_date is not null
-"""
-

@@ -3,52 +3,27 @@ warehouse, recomputing only the days the batch touches, with the same
 result as a full rebuild.
 
 * Row-level tables (staged rows, retail facts) and the product and store
-  dimensions get the batch's rows in their own ``batch-<id>`` sub-folder,
-  written with overwrite, so re-running a half-applied batch replaces its own
-  files instead of adding them twice.
-* The two daily tables are merged by date: rows of untouched dates are kept,
-  rows of touched dates are recomputed from all staged rows of those dates
-  (the batch's dates as a pushed-down IN list, or a size-checked semi-join
-  when there are very many, so only those days are read and aggregated) and
-  the merged table is checkpointed before it replaces the old one.
-* The calendar gains the batch's new dates.
-* A ledger of applied batch ids makes a repeated batch a no-op.
+  dimensions gain a folder with the batch's rows.
+* The calendar and the two daily tables are merged by date into new folders:
+  rows of other dates are kept, those of touched dates are recomputed from all rows of these dates.
+* One commit makes all of it visible and records the batch, so a job that stops
+  before it has changed nothing, and a repeated batch is a no-op.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import calendar as cal_fns
 from ..operators import daily, dimensions, facts, staging
-from ..operators.facts import bounded_broadcast
-from ..session import ensure_checkpoint_dir
-from ..sources import sinks
 from .warehouse import MODELS, Warehouse
 
-LEDGER_SCHEMA = StructType([StructField("batch_id", StringType())])
-# Largest set of touched dates that is broadcast for the day filter.
-MAX_BROADCAST_DATES = 100_000
-# Largest number of touched dates written into the plan as literals; a
-# literal IN list prunes date partitions and Parquet row groups.
-MAX_DATE_LITERALS = 10_000
 
-
-def rows_on_dates(df: DataFrame, date_col: str, dates: DataFrame, max_literals: int = MAX_DATE_LITERALS) -> DataFrame:
-    """Rows of ``df`` whose ``date_col`` is one of ``dates`` (column ``d``,
-    NULLs ignored). A bounded set of dates is inlined as an ``IN`` list,
-    which Spark pushes down as partition and row-group pruning; a larger set
-    is applied as a semi-join whose broadcast is size-checked."""
-    distinct = dates.where(F.col("d").isNotNull()).select("d").distinct()
-    head = distinct.limit(max_literals + 1).collect()
-    if len(head) <= max_literals:
-        values = [r["d"] for r in head]
-        return df.where(F.col(date_col).isin(values)) if values else df.limit(0)
-    touched = bounded_broadcast(distinct, MAX_BROADCAST_DATES)
-    return df.join(touched, df[date_col] == touched["d"], "left_semi")
+def rows_on_dates(df: DataFrame, date_col: str, dates: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``date_col`` is one of ``dates`` (column ``d``, NULLs ignored)."""
+    touched = dates.where(F.col("d").isNotNull()).select(F.col("d").alias("_touched")).distinct()
+    return df.join(touched, df[date_col] == touched["_touched"], "left_semi")
 
 
 def upsert_by_key(existing: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -59,114 +34,78 @@ def upsert_by_key(existing: DataFrame, updates: DataFrame, key: str) -> DataFram
     return kept.unionByName(updates)
 
 
-def replace_table(df: DataFrame, path: str, sort=None) -> None:
-    """Overwrite ``path`` with ``df`` even when ``df`` reads ``path``: the
-    result is first checkpointed to the session's reliable checkpoint folder,
-    which cuts the lineage to the files being replaced."""
-    ensure_checkpoint_dir(df.sparkSession)
-    materialized = df.checkpoint(eager=True)
-    if sort:
-        materialized = materialized.orderBy(*sort)
-    sinks.write_parquet(materialized, path)
-
-
 class IncrementalWarehouse(Warehouse):
     """A :class:`Warehouse` that accepts new batches of raw retail rows."""
 
-    @property
-    def ledger_location(self) -> str:
-        return f"{self.root}/_ledger/applied_batches"
-
     def applied_batches(self) -> set[str]:
-        try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_location).collect()
-        except AnalysisException:
-            return set()
-        return {r["batch_id"] for r in rows}
-
-    def _batch_location(self, model: str, batch_id: str) -> str:
-        return f"{self.location(model)}/batch-{batch_id}"
-
-    def _without_batch(self, model: str, batch_id: str) -> DataFrame:
-        df = self.read(model)
-        return df.where(~F.col("_metadata.file_path").contains(f"/batch-{batch_id}/"))
+        return set(self.state.batches)
 
     def apply_retail_batch(self, raw_batch: DataFrame, batch_id: str) -> list[tuple[str, int]]:
         """Apply ``raw_batch`` (raw retail rows) once; a repeated
         ``batch_id`` changes nothing. Returns the row count of every table."""
-        if batch_id in self.applied_batches():
+        if batch_id in self.state.batches:
             return [(m, self.row_count(m)) for m in MODELS]
-        spark = self.spark
+        files = {name: list(paths) for name, paths in self.state.files.items()}
 
-        # Row-level tables: the batch's own folder, overwritten on retry.
-        stg_path = self._batch_location("stage_retail_prices", batch_id)
-        sinks.write_parquet(staging.stage_retail_prices(raw_batch), stg_path)
-        staged_batch = sinks.read_table(spark, stg_path)
-        sinks.write_parquet(facts.fct_retail_prices(staged_batch), self._batch_location("fct_retail_prices", batch_id))
+        def write(df: DataFrame, model: str, add: bool = False) -> str:
+            path = self.state.write(df, self.name(model))
+            files[self.name(model)] = [*(files[self.name(model)] if add else []), path]
+            return path
+
+        staged_batch = self.spark.read.parquet(write(staging.stage_retail_prices(raw_batch), "stage_retail_prices", add=True))
+        write(facts.fct_retail_prices(staged_batch), "fct_retail_prices", add=True)
 
         # Dimensions: members not yet present (NULL-safe on every column).
         for model, build, cols in [
             ("dim_product", dimensions.dim_product, ["product_name", "category_name", "unit", "is_own_brand"]),
             ("dim_supermarket", dimensions.dim_supermarket, ["supermarket_name"]),
         ]:
-            existing = self._without_batch(model, batch_id).select(*cols)
+            existing = self.read(model).select(*cols)
             new = build(staged_batch)
             cond = None
             for c in cols:
                 eq = new[c].eqNullSafe(existing[c])
                 cond = eq if cond is None else cond & eq
-            sinks.write_parquet(new.join(existing, cond, "left_anti"), self._batch_location(model, batch_id))
+            write(new.join(existing, cond, "left_anti"), model, add=True)
 
         # Calendar: existing dates plus the batch's dates.
         batch_dates = staged_batch.select(F.col("capture_date").alias("d")).distinct()
         cal_dates = self.read("dim_date").select(F.col("date_key").alias("d")).unionByName(batch_dates).distinct()
-        new_calendar = cal_dates.select(*cal_fns.calendar_columns(F.col("d")))
-        replace_table(new_calendar, self.location("dim_date"), sort=[F.asc_nulls_last("date_key")])
-
-        touched = bounded_broadcast(batch_dates.where(F.col("d").isNotNull()), MAX_BROADCAST_DATES)
-        batch_has_null_date = staged_batch.where(F.col("capture_date").isNull()).limit(1).count() > 0
+        write(cal_dates.select(*cal_fns.calendar_columns(F.col("d"))).orderBy(F.asc_nulls_last("date_key")), "dim_date")
 
-        # Combined daily metrics: recompute touched days from all staged rows
-        # of those days (an IN list of dates prunes Parquet row groups).
-        stg_all = self.read("stage_retail_prices")
-        retail_touched = rows_on_dates(stg_all, "capture_date", batch_dates)
+        # Combined daily metrics: touched days again, from all staged rows of
+        # those days. The retail group without a date is recomputed as well, if the batch adds to it.
+        now = lambda model: self.read_files(files, model)
+        batch_has_null_date = not staged_batch.where(F.col("capture_date").isNull()).isEmpty()
+        retail_touched = rows_on_dates(now("stage_retail_prices"), "capture_date", batch_dates)
         if batch_has_null_date:
-            retail_touched = retail_touched.unionByName(stg_all.where(F.col("capture_date").isNull()))
-        transport_touched = rows_on_dates(self.read("stage_transport_usage"), "usage_date", batch_dates)
-        recomputed = daily.combined_daily_metrics(retail_touched, transport_touched)
+            retail_touched = retail_touched.unionByName(now("stage_retail_prices").where(F.col("capture_date").isNull()))
+        transport_touched = rows_on_dates(now("stage_transport_usage"), "usage_date", batch_dates)
         combined = self.read("combined_daily_metrics")
+        touched = batch_dates.where(F.col("d").isNotNull())
         kept = combined.join(touched, combined["metric_date"] == touched["d"], "left_anti")
         if batch_has_null_date:
-            # The retail NULL-date group is recomputed; the transport one stays.
             kept = kept.where(~(F.col("metric_date").isNull() & F.col("retail_price_count").isNotNull()))
-        replace_table(kept.unionByName(recomputed), self.location("combined_daily_metrics"),
-                      sort=[F.asc_nulls_last("metric_date")])
-
-        # Daily summary: recompute touched days and merge by date.
-        summary_updates = daily.fct_daily_summary(
-            rows_on_dates(self.read("fct_retail_prices"), "date_key", batch_dates),
-            rows_on_dates(self.read("fct_transport_usage"), "date_key", batch_dates),
-            rows_on_dates(self.read("dim_date"), "date_key", batch_dates),
-        )
-        merged = upsert_by_key(self.read("fct_daily_summary"), summary_updates, "date_key")
-        replace_table(merged, self.location("fct_daily_summary"), sort=[F.asc_nulls_last("date_key")])
-
-        # Record the batch last: a crash before this point re-applies cleanly.
-        ledger = spark.createDataFrame([(batch_id,)], LEDGER_SCHEMA)
-        sinks.append_parquet(ledger, self.ledger_location)
+        merged = kept.unionByName(daily.combined_daily_metrics(retail_touched, transport_touched))
+        write(merged.orderBy(F.asc_nulls_last("metric_date")), "combined_daily_metrics")
+
+        write(merged_summary(self.read("fct_daily_summary"), now("fct_retail_prices"), now("fct_transport_usage"), now("dim_date"), batch_dates), "fct_daily_summary")
+        self.state.commit(files, self.state.batches | {batch_id})
         return [(m, self.row_count(m)) for m in MODELS]
 
 
+def merged_summary(summary: DataFrame, fct_retail: DataFrame, fct_transport: DataFrame, calendar: DataFrame, touched_dates: DataFrame) -> DataFrame:
+    """``summary`` with the rows of ``touched_dates`` (column ``d``) recomputed."""
+    updates = daily.fct_daily_summary(*(rows_on_dates(df, "date_key", touched_dates) for df in (fct_retail, fct_transport, calendar)))
+    return upsert_by_key(summary, updates, "date_key").orderBy(F.asc_nulls_last("date_key"))
+
+
 def upsert_daily_summary(spark: SparkSession, wh: Warehouse, fct_retail: DataFrame, fct_transport: DataFrame,
                          calendar: DataFrame, touched_dates: DataFrame) -> DataFrame:
     """Replace or insert the summary rows of ``touched_dates`` (column ``d``)
     recomputed from the given facts and calendar; rows of other dates stay as
-    written. Returns the merged table as written."""
-    updates = daily.fct_daily_summary(
-        rows_on_dates(fct_retail, "date_key", touched_dates),
-        rows_on_dates(fct_transport, "date_key", touched_dates),
-        rows_on_dates(calendar, "date_key", touched_dates),
-    )
-    merged = upsert_by_key(wh.read("fct_daily_summary"), updates, "date_key")
-    replace_table(merged, wh.location("fct_daily_summary"), sort=[F.asc_nulls_last("date_key")])
+    written. Returns the merged table as committed."""
+    name = wh.name("fct_daily_summary")
+    merged = merged_summary(wh.read("fct_daily_summary"), fct_retail, fct_transport, calendar, touched_dates)
+    wh.state.commit(wh.state.files | {name: [wh.state.write(merged, name)]}, wh.state.batches)
     return wh.read("fct_daily_summary")

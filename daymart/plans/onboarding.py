@@ -34,4 +34,3 @@ select 'stage_generic_feed' as table_name, count(*) as row_count from stg
 union all select 'dim_category', count(*) from (select distinct category from stg)
 union all select 'fct_daily_metrics', count(*) from stg
 """
-

@@ -10,16 +10,13 @@ it. Models are the pure DataFrame functions of :mod:`daymart.operators`.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import daily, dimensions, facts, staging
-from ..operators.daily import COMBINED_DAILY_METRICS_BODY_SQL, FCT_DAILY_SUMMARY_BODY_SQL
 from ..operators.dimensions import STAGED_CTES_SQL
-from ..sources import sinks
+from ..sources.commits import TableSet
 
 # Model name -> (stored table name, sub-folder, parent models). Insertion
 # order is a valid build order: parents always come first.
@@ -68,79 +65,47 @@ def descendants(model: str) -> list[str]:
 
 
 class Warehouse:
-    """Locations of the warehouse tables under one root folder."""
+    """The warehouse tables under one root folder, as last committed (see
+    :mod:`daymart.sources.commits`). Building never touches files that others may be reading."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.state = TableSet(spark, root)
 
-    def location(self, model: str) -> str:
+    def name(self, model: str) -> str:
         table, folder, _ = MODELS[model]
-        return f"{self.root}/{folder}/{table}"
+        return f"{folder}/{table}"
 
     def read(self, model: str) -> DataFrame:
-        """A table with every file under its folder, including batches
-        appended by incremental refreshes (one sub-folder per batch)."""
-        return (
-            self.spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(self.location(model))
-        )
+        """A table with all its folders; incremental refreshes add one per batch."""
+        return self.read_files(self.state.files, model)
+
+    def read_files(self, files: dict[str, list[str]], model: str) -> DataFrame:
+        if self.name(model) not in files:
+            raise ValueError(f"{model} has not been built under {self.root}")
+        return self.spark.read.parquet(*files[self.name(model)])
 
     def exists(self, model: str) -> bool:
-        try:
-            self.read(model).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.name(model) in self.state.files
 
     def row_count(self, model: str) -> int:
         return self.read(model).count()
 
-    def build(
-        self,
-        raw_retail: DataFrame | None,
-        raw_transport: DataFrame | None,
-        models: Iterable[str] | None = None,
-        concurrency: int = 4,
-    ) -> list[tuple[str, int]]:
-        """Build ``models`` (all by default) in dependency order. Parents that
-        are not rebuilt are read as last written.
-
-        Models whose parents are all written form a level; the models of a
-        level are independent Spark jobs and are submitted from up to
-        ``concurrency`` threads at once, so small tables share the cluster
-        instead of waiting in line. A failing model (for example a
-        strict-cast error in staging) stops the build before any of its
-        descendants is written."""
-        selected = [m for m in MODELS if models is None or m in set(models)]
+    def build(self, raw_retail: DataFrame | None, raw_transport: DataFrame | None, models: Iterable[str] | None = None) -> list[tuple[str, int]]:
+        """Build ``models`` (all by default), parents first, and commit them
+        together. Parents that are not rebuilt are read as last committed. If a model
+        fails (a strict cast in staging, for example), all tables stay as they were."""
+        wanted = set(MODELS if models is None else models)
+        selected = [m for m in MODELS if m in wanted]
         fns = _build_fns(raw_retail, raw_transport)
-        counts: dict[str, int] = {}
-
-        def run(name: str) -> tuple[str, int]:
-            parents = MODELS[name][2]
-            df = fns[name](*[self.read(p) for p in parents])
-            sinks.write_parquet(df, self.location(name))
-            return name, self.row_count(name)
-
-        done: set[str] = set()
-        remaining = list(selected)
-        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            while remaining:
-                level = [m for m in remaining if all(p in done or p not in selected for p in MODELS[m][2])]
-                futures = [pool.submit(run, m) for m in level]
-                errors = []
-                for f in futures:
-                    try:
-                        name, n = f.result()
-                        counts[name] = n
-                        done.add(name)
-                    except Exception as exc:
-                        errors.append(exc)
-                if errors:
-                    raise errors[0]
-                remaining = [m for m in remaining if m not in done]
-        return [(m, counts[m]) for m in selected]
+        files = dict(self.state.files)
+        for name in selected:
+            df = fns[name](*[self.read_files(files, p) for p in MODELS[name][2]])
+            files[self.name(name)] = [self.state.write(df, self.name(name))]
+        # Batches applied before a new retail staging table are no longer part of it.
+        self.state.commit(files, set() if "stage_retail_prices" in selected else self.state.batches)
+        return [(m, self.row_count(m)) for m in selected]
 
     def rebuild_from(self, model: str, raw_retail: DataFrame | None, raw_transport: DataFrame | None) -> list[tuple[str, int]]:
         """Rebuild ``model`` and all tables downstream of it."""
@@ -153,28 +118,3 @@ class Warehouse:
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     """(table_name, row_count) rows: a handful of numbers, not data."""
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
-
-
-# Reference SQL (DuckDB dialect): the row count of every table of a full
-# build over the raw tables.
-WAREHOUSE_ROW_COUNTS_SQL = f"""
-with {STAGED_CTES_SQL}, {COMBINED_DAILY_METRICS_BODY_SQL}, {FCT_DAILY_SUMMARY_BODY_SQL}
-select 'stage_retail_prices' as table_name, (select count(*) from stg_retail_prices) as row_count
-union all select 'stage_transport_usage', (select count(*) from stg_transport_usage)
-union all select 'combined_daily_metrics', (select count(*) from combined_daily_metrics)
-union all select 'dim_date', (select count(*) from dim_date)
-union all select 'dim_product', (select count(*) from (select distinct product_name, category_name, unit, is_own_brand
-                                                      from stg_retail_prices where product_name is not null))
-union all select 'dim_supermarket', (select count(distinct supermarket_name) from stg_retail_prices)
-union all select 'dim_transport_type', (select count(distinct transport_type) from stg_transport_usage)
-union all select 'fct_retail_prices', (select count(*) from stg_retail_prices)
-union all select 'fct_transport_usage', (select count(*) from fct_transport_usage)
-union all select 'fct_daily_summary', (select count(*) from fct_daily_summary)
-"""
-
-REBUILD_FROM_STAGE_TRANSPORT_USAGE_SQL = f"""
-select * from ({WAREHOUSE_ROW_COUNTS_SQL})
-where table_name in ('stage_transport_usage', 'combined_daily_metrics', 'dim_date', 'dim_transport_type',
-                     'fct_retail_prices', 'fct_transport_usage', 'fct_daily_summary')
-"""
-

@@ -8,10 +8,14 @@ or routed through the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ..session import warehouse_root
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -84,8 +88,11 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 
 def publish_table(df: DataFrame, name: str) -> None:
-    """Store ``df`` as the managed table ``name``, replacing earlier contents."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    """Store ``df`` as the table ``name``, replacing an earlier definition. The
+    rows go to a new folder, so queries on the earlier table can finish, and
+    another session can publish the name again."""
+    path = f"{warehouse_root(df.sparkSession)}/published/{name}-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
 def preview(spark: SparkSession, path: str, n: int = 10) -> DataFrame:

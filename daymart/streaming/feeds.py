@@ -21,14 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..operators import daily, staging
-from ..plans.incremental import replace_table, rows_on_dates, upsert_by_key
+from ..plans.incremental import rows_on_dates, upsert_by_key
+from ..sources.commits import TableSet
 from ..sources import feeds
 
 
@@ -71,6 +71,14 @@ GRAIN_COLUMN = "stream_partition"
 PARTITION_GRAINS = ("day", "month")
 
 
+ROLLUP = "days"
+
+
+def read_rollup(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The day roll-up that a stream keeps under ``work_dir``, as last committed."""
+    return spark.read.parquet(*TableSet(spark, f"{work_dir.rstrip('/')}/rollup").files[ROLLUP])
+
+
 def _rollup_batch_handler(
     stage: Callable[[DataFrame], DataFrame],
     rollup: Callable[[DataFrame], DataFrame],
@@ -105,11 +113,10 @@ def _rollup_batch_handler(
         touched_parts = mine.select(F.col(GRAIN_COLUMN).alias("d"))
         rows = rows_on_dates(rows_on_dates(all_staged, GRAIN_COLUMN, touched_parts), date_col, touched_days)
         updates = rollup(rows.drop(BATCH_COLUMN, GRAIN_COLUMN))
-        try:
-            merged = upsert_by_key(spark.read.parquet(rollup_dir), updates, "metric_date")
-        except AnalysisException:
-            merged = updates
-        replace_table(merged, rollup_dir, sort=["metric_date"])
+        tables = TableSet(spark, rollup_dir)
+        if ROLLUP in tables.files:
+            updates = upsert_by_key(spark.read.parquet(*tables.files[ROLLUP]), updates, "metric_date")
+        tables.commit({ROLLUP: [tables.write(updates.orderBy("metric_date"), ROLLUP)]}, set())
 
     return handle
 

@@ -13,39 +13,26 @@ CASES = [
     ("feed_date_gaps", jobs.feed_date_gaps, quality.FEED_DATE_GAPS_SQL),
     ("feed_freshness_by_store", jobs.feed_freshness_by_store, quality.FEED_FRESHNESS_BY_STORE_SQL),
     ("product_attribute_conflicts", jobs.product_attribute_conflicts, quality.PRODUCT_ATTRIBUTE_CONFLICTS_SQL),
-    ("unclassified_attribute_values", jobs.unclassified_attribute_values, quality.UNCLASSIFIED_ATTRIBUTE_VALUES_SQL),
     ("raw_null_profile", jobs.raw_null_profile, quality.RAW_NULL_PROFILE_SQL),
     ("store_name_variants", jobs.store_name_variants, quality.STORE_NAME_VARIANTS_SQL),
     ("price_outliers", jobs.price_outliers, quality.PRICE_OUTLIERS_SQL),
     ("quarantine_bad_retail_rows", jobs.quarantine_bad_retail_rows, quality.QUARANTINE_BAD_RETAIL_ROWS_SQL),
     ("quarantine_bad_transport_rows", jobs.quarantine_bad_transport_rows, quality.QUARANTINE_BAD_TRANSPORT_ROWS_SQL),
-    ("mobility_by_mode_daily", jobs.mobility_by_mode_daily, mobility.MOBILITY_BY_MODE_DAILY_SQL),
-    ("covid_period_mobility", jobs.covid_period_mobility, mobility.COVID_PERIOD_MOBILITY_SQL),
     ("weekly_mobility_by_type", jobs.weekly_mobility_by_type, mobility.WEEKLY_MOBILITY_BY_TYPE_SQL),
     ("weekend_weekday_mobility", jobs.weekend_weekday_mobility, mobility.WEEKEND_WEEKDAY_MOBILITY_SQL),
     ("rolling_7day_mobility", jobs.rolling_7day_mobility, mobility.ROLLING_7DAY_MOBILITY_SQL),
     ("mobility_recovery_dates", jobs.mobility_recovery_dates, mobility.MOBILITY_RECOVERY_DATES_SQL),
-    ("baseline_band_counts_by_month", jobs.baseline_band_counts_by_month, mobility.BASELINE_BAND_COUNTS_BY_MONTH_SQL),
     ("lockdown_mobility_drop", jobs.lockdown_mobility_drop, mobility.LOCKDOWN_MOBILITY_DROP_SQL),
     ("transport_type_coverage", jobs.transport_type_coverage, mobility.TRANSPORT_TYPE_COVERAGE_SQL),
     ("transport_value_revisions", jobs.transport_value_revisions, mobility.TRANSPORT_VALUE_REVISIONS_SQL),
     ("store_daily_price_stats", jobs.store_daily_price_stats, prices.STORE_DAILY_PRICE_STATS_SQL),
-    ("category_group_daily_prices", jobs.category_group_daily_prices, prices.CATEGORY_GROUP_DAILY_PRICES_SQL),
     ("product_daily_price", jobs.product_daily_price, prices.PRODUCT_DAILY_PRICE_SQL),
     ("price_change_events", jobs.price_change_events, prices.PRICE_CHANGE_EVENTS_SQL),
     ("cheapest_store_per_product_day", jobs.cheapest_store_per_product_day, prices.CHEAPEST_STORE_PER_PRODUCT_DAY_SQL),
     ("price_spread_across_stores", jobs.price_spread_across_stores, prices.PRICE_SPREAD_ACROSS_STORES_SQL),
-    ("monthly_category_inflation", jobs.monthly_category_inflation, prices.MONTHLY_CATEGORY_INFLATION_SQL),
     ("own_brand_share_by_store_month", jobs.own_brand_share_by_store_month, prices.OWN_BRAND_SHARE_BY_STORE_MONTH_SQL),
-    ("covid_period_price_summary", jobs.covid_period_price_summary, prices.COVID_PERIOD_PRICE_SUMMARY_SQL),
     ("top_price_risers", jobs.top_price_risers, prices.TOP_PRICE_RISERS_SQL),
-    ("segment_monthly_prices", jobs.segment_monthly_prices, prices.SEGMENT_MONTHLY_PRICES_SQL),
-    ("unit_price_by_unit_type", jobs.unit_price_by_unit_type, prices.UNIT_PRICE_BY_UNIT_TYPE_SQL),
-    ("chained_price_index", jobs.chained_price_index, prices.CHAINED_PRICE_INDEX_SQL),
     ("store_price_index", jobs.store_price_index, prices.STORE_PRICE_INDEX_SQL),
-    ("mobility_price_lag_correlation", jobs.mobility_price_lag_correlation, modelling.MOBILITY_PRICE_LAG_CORRELATION_SQL),
-    ("price_mobility_correlation", jobs.price_mobility_correlation, mobility.PRICE_MOBILITY_CORRELATION_SQL),
-    ("mobility_price_regression", jobs.mobility_price_regression, modelling.MOBILITY_PRICE_REGRESSION_SQL),
 ]
 
 

@@ -36,7 +36,7 @@ def test_rollup_stream_matches_batch(spark, sf_tiny):
         spark, "retail", f"{root}/in", f"{root}/work", max_files_per_trigger=2, partition_grain="month"
     ).awaitTermination()
     expected = streams.retail_day_rollup(staging.stage_retail_prices(raw))
-    assert_same_frames(spark.read.parquet(f"{root}/work/rollup"), expected)
+    assert_same_frames(streams.read_rollup(spark, f"{root}/work"), expected)
 
 
 def test_transport_rollup_stream_matches_batch(spark, sf_tiny):
@@ -50,7 +50,7 @@ def test_transport_rollup_stream_matches_batch(spark, sf_tiny):
         spark, "transport", f"{root}/in", f"{root}/work", max_files_per_trigger=1, partition_grain="day"
     ).awaitTermination()
     expected = streams.transport_day_rollup(staging.stage_transport_usage(raw))
-    assert_same_frames(spark.read.parquet(f"{root}/work/rollup"), expected)
+    assert_same_frames(streams.read_rollup(spark, f"{root}/work"), expected)
 
 
 def test_watermark_closes_days_and_drops_late_rows(spark):
