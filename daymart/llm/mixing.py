@@ -77,7 +77,7 @@ def mixed(
     without words are returned with nothing taken; NULL is a source like any other."""
     rows = numbered(docs.select(*keep, F.col(source).cast("string").alias("__source"), F.size(words(F.col(text))).cast("long").alias("size")), "mix-sizes")
     targets = stored(source_targets(rows.select(F.col("__source").alias("source"), "size"), weights, most), "mix-targets")
-    uses = drawn_slots(targets, block, per_shard, seed).groupBy("source", "block").agg(F.count(F.lit(1)).alias("uses"))
+    uses = drawn_slots(targets, block, per_shard, seed).groupBy("source", "block").agg(F.count(F.lit(1)).alias("uses")).toDF("__of", "__block", "uses")
 
     earlier = Window.partitionBy("__source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = rows.groupBy("__source", "part").agg(F.sum("size").alias("n")).select("__source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
@@ -89,13 +89,13 @@ def mixed(
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block)))
     pieces = placed.select(*keep, "pos", "__source", "size", "start", "end", F.explode_outer(blocks).alias("at"))
     pieces = pieces.withColumn("length", F.least("end", (F.col("at") + 1) * block) - F.greatest("start", F.col("at") * block))
-    met = pieces.join(uses, (F.col("at") == F.col("block")) & F.col("__source").eqNullSafe(F.col("source")), "left").withColumn("uses", F.coalesce("uses", F.lit(0)))
+    met = pieces.join(uses, (F.col("at") == F.col("__block")) & F.col("__source").eqNullSafe(F.col("__of")), "left").withColumn("uses", F.coalesce("uses", F.lit(0)))
     taken = met.groupBy("pos").agg(
         *(F.first(c).alias(c) for c in (*keep, "__source", "size")),
         F.coalesce(F.sum(F.col("length") * F.col("uses")), F.lit(0)).alias("taken"),
         F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), F.struct(F.col("at").alias("block"), "length", "uses")))).alias("runs"),
     )
-    out = taken.join(targets, F.col("__source").eqNullSafe(F.col("source")))
+    out = taken.join(targets.withColumnRenamed("source", "__of"), F.col("__source").eqNullSafe(F.col("__of")))
     return out.select(*keep, "size", "source_size", "target", "taken", "runs")
 
 

@@ -30,10 +30,13 @@ DECAY, SPAN = 0.75, 7
 DIMENSIONS = 1 << 16
 
 #: Most labelled documents used for training, toxic and clean.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3500
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 2500
 
 LANDMARKS = 160
 
+#: Words scored at once; each takes about a kilobyte meanwhile.
+TOGETHER = 20_000
+
 #: Word scores remembered by one Python worker.
 REMEMBERED = 1_000_000
 
@@ -98,6 +101,8 @@ class Model:
     shift: float
 
     def word_scores(self, words: list[str]) -> np.ndarray:
+        if len(words) > TOGETHER:
+            return np.concatenate([self.word_scores(words[i : i + TOGETHER]) for i in range(0, len(words), TOGETHER)])
         total = np.zeros(len(words))
         for word, at, weight in subsequences(words):
             total += weight * np.bincount(word, self.weights[at], minlength=len(words))
@@ -247,8 +252,7 @@ def scorer(model: Model | None) -> Column:
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
                 new = list(set().union(*held))
-            for i in range(0, len(new), 50_000):
-                known.update(zip(new[i : i + 50_000], model.word_scores(new[i : i + 50_000]).tolist()))
+            known.update(zip(new, model.word_scores(new).tolist()))
             yield pd.Series(model.probability(np.array([max(map(known.__getitem__, w), default=-2.0) for w in held])))
 
     return score
