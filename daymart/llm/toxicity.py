@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 DECAY, SPAN = 0.75, 7
 
 #: Subsequences are told apart by a hash of this many values.
-DIMENSIONS = 1 << 16
+DIMENSIONS = 1 << 15
 
 #: Most labelled documents used for training, toxic and clean.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 2500
@@ -59,7 +59,7 @@ def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, flo
             whole = word[:-last] == word[last:]
             whole &= a != 10
             mix = (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xBF58476D1CE4E5B9) + c
-            mix = (mix ^ (mix >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) >> np.uint64(48)
+            mix = (mix ^ (mix >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) >> np.uint64(49)
             yield word[:-last][whole], mix[whole].astype(np.int64), DECAY ** (last - 2)
 
 
@@ -71,7 +71,8 @@ def vectors(words: list[str]) -> np.ndarray:
     out, norm = np.zeros((len(words), DIMENSIONS), np.float32), lengths(words)
     for word, at, weight in subsequences(words):
         np.add.at(out, (word, at), np.float32(weight))
-    return out / norm[:, None]
+    out /= norm[:, None]
+    return out
 
 
 def lengths(words: list[str]) -> np.ndarray:
@@ -83,6 +84,8 @@ def lengths(words: list[str]) -> np.ndarray:
 
 def projected(words: list[str], onto: np.ndarray) -> np.ndarray:
     """Inner products of the words with the columns of ``onto`` (subsequences by columns)."""
+    if len(words) > 1000:
+        return np.concatenate([projected(words[i : i + 1000], onto) for i in range(0, len(words), 1000)])
     out = np.zeros((len(words), onto.shape[1]), np.float32)
     for word, at, weight in subsequences(words):
         if len(word):
@@ -138,11 +141,11 @@ def starting_words(documents: list[set[str]], toxic: np.ndarray, most: int = 200
     """Words that explain the toxic documents: again and again the one in most toxic
     documents that fewer than two chosen words explain, if it is in at least
     three of them and clean documents rarely have it."""
-    clean = Counter(w for words, t in zip(documents, toxic) if not t for w in words)
     left = [words for words, t in zip(documents, toxic) if t]
-    held = Counter(w for words in left for w in words)
+    held = {w: n for w, n in Counter(w for words in left for w in words).items() if n >= 3}
+    clean = Counter(w for words, t in zip(documents, toxic) if not t for w in words if w in held)
     ratio = toxic.sum() / max(1, (~toxic).sum())
-    rare = {w for w, n in held.items() if n >= 3 and clean[w] * ratio <= 0.02 * n}
+    rare = {w for w, n in held.items() if clean[w] * ratio <= 0.02 * n}
     left, chosen = [(words & rare, 2) for words in left], []
     while len(chosen) < most:
         counts = Counter(w for words, _ in left for w in words)
