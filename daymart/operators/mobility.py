@@ -185,23 +185,15 @@ def transport_value_revisions(raw_transport: DataFrame) -> DataFrame:
 
 def price_mobility_correlation(summary: DataFrame) -> DataFrame:
     """Pearson correlation of daily mean price and mean usage over Complete
-    days, per covid period and overall ('All')."""
-    days = summary.where(
-        (F.col("data_completeness") == F.lit(R.COMPLETE))
-        & F.col("avg_price_gbp").isNotNull()
-        & F.col("avg_transport_usage").isNotNull()
-    )
-
-    def stats(df: DataFrame) -> DataFrame:
-        corr = F.corr("avg_price_gbp", "avg_transport_usage")
-        return df.agg(
-            F.count(F.lit(1)).alias("n_days"),
-            F.when((F.count(F.lit(1)) >= 2) & ~F.isnan(corr), corr).alias("correlation"),
-        )
-
-    per_period = stats(days.groupBy(F.col("covid_period").alias("period")))
-    overall = stats(days.groupBy(F.lit("All").alias("period")))
-    return per_period.unionByName(overall)
+    days, per covid period and overall ('All'). Days without a price or usage
+    mean are in their period but not in its count or correlation."""
+    days = summary.where(F.col("data_completeness") == F.lit(R.COMPLETE))
+    usable = F.col("avg_price_gbp").isNotNull() & F.col("avg_transport_usage").isNotNull()
+    corr, n = F.corr("avg_price_gbp", "avg_transport_usage"), F.count_if(usable)
+    stats = (n.alias("n_days"), F.when((n >= 2) & ~F.isnan(corr), corr).alias("correlation"))
+    # Without grouping there is always a row, also when no day is complete.
+    overall = days.agg(*stats).select(F.lit("All").alias("period"), "n_days", "correlation")
+    return days.groupBy(F.col("covid_period").alias("period")).agg(*stats).unionByName(overall)
 
 
 def _exact_avg_sql(col: str) -> str:

@@ -9,7 +9,6 @@ product-store-day), never by collecting data to the driver.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,83 +61,79 @@ def weekly_usage(stg_transport: DataFrame) -> DataFrame:
     )
 
 
-def forecast_weekly(weekly: DataFrame, history_weeks: int = 12, horizon_weeks: int = 4) -> DataFrame:
-    """Forecast each series' weekly mean usage for the ``horizon_weeks``
-    weeks after its last week in ``weekly`` (transport_type, week_start,
-    avg_usage), from a linear trend fitted to its last ``history_weeks``
-    weekly means (flat at the recent mean when only one week is there).
-
-    The fit is a grouped aggregate over one row per series and week; the
-    horizon rows come from ``sequence`` + ``explode``."""
-    recent_rank = F.row_number().over(Window.partitionBy("transport_type").orderBy(F.desc("week_start")))
-    recent = weekly.withColumn("_rank", recent_rank).where(F.col("_rank") <= history_weeks)
-    # x is the week offset from the last observed week (0 for the last).
-    recent = recent.withColumn("_x", (-(F.col("_rank") - 1)).cast("double"))
-    fit = linear_fit(recent, "avg_usage", "_x", ["transport_type"]).join(
-        recent.groupBy("transport_type").agg(
-            F.max("week_start").alias("last_week"), F.avg("avg_usage").alias("_recent_mean")
-        ),
-        "transport_type",
-    )
-    horizon = fit.select(
-        "transport_type",
-        "last_week",
-        F.col("n").alias("fitted_weeks"),
-        F.coalesce(F.col("slope"), F.lit(0.0)).alias("trend_per_week"),
-        F.coalesce(F.col("intercept"), F.col("_recent_mean")).alias("_level"),
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("horizon"),
-    )
-    return horizon.select(
-        "transport_type",
-        F.date_add("last_week", F.col("horizon") * 7).alias("week_start"),
-        "horizon",
-        (F.col("_level") + F.col("trend_per_week") * F.col("horizon")).alias("forecast_usage"),
-        "fitted_weeks",
-        "trend_per_week",
-    )
+#: What a week counts for in a trend, relative to the week after it.
+WEEK_WEIGHT = 0.85
+
 
+def forecast_weekly(weekly: DataFrame, after: DataFrame, horizon_weeks: int = 4) -> DataFrame:
+    """Forecast each series' weekly mean usage for the ``horizon_weeks`` weeks
+    after ``last_week`` of ``after`` (transport_type, last_week).
 
-def mobility_forecast(stg_transport: DataFrame, history_weeks: int = 12, horizon_weeks: int = 4) -> DataFrame:
+    A line is fitted to the series' whole history in ``weekly``
+    (transport_type, week_start, avg_usage) at its real dates, so missing weeks count as
+    time; older weeks weigh less. A series with one week stays at its level. A forecast is
+    never negative, nor further outside the values seen than these lie apart."""
+    newest = weekly.groupBy("transport_type").agg(F.max("week_start").alias("_newest"))
+    aged = weekly.join(newest, "transport_type").withColumn("_x", F.datediff("week_start", "_newest") / 7)
+    w, x, y = F.pow(F.lit(1 / WEEK_WEIGHT), F.col("_x")), F.col("_x"), F.col("avg_usage")
+    sums = aged.groupBy("transport_type", "_newest").agg(
+        F.count(F.lit(1)).alias("fitted_weeks"), F.min(y).alias("_lo"), F.max(y).alias("_hi"),
+        F.sum(w).alias("_w"), F.sum(w * x).alias("_wx"), F.sum(w * y).alias("_wy"), F.sum(w * x * x).alias("_wxx"), F.sum(w * x * y).alias("_wxy"),
+    )
+    spread = F.col("_w") * F.col("_wxx") - F.col("_wx") * F.col("_wx")
+    slope = F.when(F.col("fitted_weeks") >= 2, (F.col("_w") * F.col("_wxy") - F.col("_wx") * F.col("_wy")) / spread).otherwise(0.0)
+    fit = sums.withColumn("trend_per_week", slope).withColumn("_level", (F.col("_wy") - F.col("trend_per_week") * F.col("_wx")) / F.col("_w"))
+    ahead = fit.join(after, "transport_type").select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("horizon"))
+    ahead = ahead.withColumn("week_start", F.date_add("last_week", F.col("horizon") * 7))
+    value = F.col("_level") + F.col("trend_per_week") * F.datediff("week_start", "_newest") / 7
+    reach = F.col("_hi") - F.col("_lo")
+    bounded = F.greatest(F.lit(0.0), F.col("_lo") - reach, F.least(value, F.col("_hi") + reach))
+    bounded = F.when(F.col("fitted_weeks") > 2, bounded).otherwise(F.greatest(F.lit(0.0), value))
+    return ahead.select("transport_type", "week_start", "horizon", bounded.alias("forecast_usage"), "fitted_weeks", "trend_per_week")
+
+
+def mobility_forecast(stg_transport: DataFrame, horizon_weeks: int = 4) -> DataFrame:
     """Forecast each transport type's weekly mean usage for the weeks after
-    the feed ends (see :func:`forecast_weekly`)."""
+    the feed ends, also for series that ended earlier (see :func:`forecast_weekly`)."""
     weekly = weekly_usage(stg_transport)
-    return forecast_weekly(weekly, history_weeks, horizon_weeks)
+    end = weekly.agg(F.max("week_start").alias("last_week"))
+    return forecast_weekly(weekly, weekly.select("transport_type").distinct().crossJoin(F.broadcast(end)), horizon_weeks)
 
 
-def mobility_forecast_backtest(stg_transport: DataFrame, holdout_weeks: int = 4, history_weeks: int = 12) -> DataFrame:
-    """Held-out accuracy of :func:`mobility_forecast`: for each series, its
-    last ``holdout_weeks`` weeks are forecast from the weeks before them and
+def mobility_forecast_backtest(stg_transport: DataFrame, holdout_weeks: int = 4) -> DataFrame:
+    """Held-out accuracy of the forecast: each series' last ``holdout_weeks``
+    weeks are forecast from the weeks before them and
     compared with what was observed. mae_trend is the mean absolute error of
     the trend forecast, mae_naive that of repeating the last training week;
-    weeks_scored counts the held-out weeks that have an observation."""
+    weeks_scored counts the held-out weeks that have both. Every series is returned;
+    one without earlier weeks has no scored weeks and NULL errors."""
     weekly = weekly_usage(stg_transport)
-    last = weekly.groupBy("transport_type").agg(F.max("week_start").alias("_last"))
-    marked = weekly.join(last, "transport_type").withColumn(
-        "_held_out", F.col("week_start") > F.date_sub("_last", 7 * holdout_weeks)
-    )
-    train = marked.where(~F.col("_held_out")).select("transport_type", "week_start", "avg_usage")
-    actual = marked.where(F.col("_held_out")).select(
-        "transport_type", "week_start", F.col("avg_usage").alias("actual_usage")
-    )
-    naive = (
-        train.groupBy("transport_type")
-        .agg(F.max_by("avg_usage", "week_start").alias("naive_usage"))
-    )
-    forecast = forecast_weekly(train, history_weeks, holdout_weeks)
-    scored = forecast.join(actual, ["transport_type", "week_start"]).join(naive, "transport_type")
+    cut = weekly.groupBy("transport_type").agg(F.date_sub(F.max("week_start"), 7 * holdout_weeks).alias("last_week"))
+    marked = weekly.join(cut, "transport_type")
+    train = marked.where(F.col("week_start") <= F.col("last_week")).select("transport_type", "week_start", "avg_usage")
+    actual = marked.where(F.col("week_start") > F.col("last_week")).select("transport_type", "week_start", F.col("avg_usage").alias("actual_usage"))
+    naive = train.groupBy("transport_type").agg(F.max_by("avg_usage", "week_start").alias("naive_usage"))
+    forecast = forecast_weekly(train, cut, holdout_weeks).select("transport_type", "week_start", "forecast_usage")
+    scored = actual.join(forecast, ["transport_type", "week_start"], "left").join(naive, "transport_type", "left")
     return scored.groupBy("transport_type").agg(
-        F.count(F.lit(1)).alias("weeks_scored"),
+        F.count("forecast_usage").alias("weeks_scored"),
         F.avg(F.abs(F.col("forecast_usage") - F.col("actual_usage"))).alias("mae_trend"),
         F.avg(F.abs(F.col("naive_usage") - F.col("actual_usage"))).alias("mae_naive"),
     )
 
 
+def log_price(price: Column) -> Column:
+    """Log of a price plus one penny, so that free products have one too."""
+    return F.log(F.greatest(price.cast("double"), F.lit(0.0)) + 0.01)
+
+
 # Clustering of monthly price paths ------------------------------------------
 
-def monthly_price_paths(stg_retail: DataFrame, min_months: int = 6, clip: float = 1.0) -> tuple[DataFrame, int]:
+def monthly_price_paths(stg_retail: DataFrame, min_months: int = 1) -> tuple[DataFrame, int]:
     """Per product seen in at least ``min_months`` months: its path of
     monthly median prices relative to its median month, on a log scale
-    clipped to +-``clip`` (robust to implausible prices), as a fixed-length
+    drawn towards +-1 by a hyperbolic tangent (so one implausible price
+    doesn't outweigh a whole path), as a fixed-length
     array over the feed's month range; a month without captures counts as
     0 (the product's typical level). Returns the paths and their length.
 
@@ -157,17 +152,17 @@ def monthly_price_paths(stg_retail: DataFrame, min_months: int = 6, clip: float
         F.percentile(F.col("month_price"), 0.5).alias("_typical"),
         F.map_from_entries(F.collect_list(F.struct(idx, F.col("month_price")))).alias("_by_month"),
     )
-    per_product = per_product.where((F.col("months_observed") >= min_months) & (F.col("_typical") > 0))
+    per_product = per_product.where(F.col("months_observed") >= min_months)
 
     def rel(i):
-        v = F.log(F.element_at(F.col("_by_month"), i) / F.col("_typical"))
-        return F.coalesce(F.least(F.greatest(v, F.lit(-clip)), F.lit(clip)), F.lit(0.0))
+        v = log_price(F.try_element_at(F.col("_by_month"), i)) - log_price(F.col("_typical"))
+        return F.coalesce(F.tanh(v), F.lit(0.0))
 
     path = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), rel)
     return per_product.select("product_name", "months_observed", path.alias("path")), length
 
 
-def product_price_clusters(stg_retail: DataFrame, k: int = 6, min_months: int = 6, seed: int = 7) -> DataFrame:
+def product_price_clusters(stg_retail: DataFrame, k: int = 6, min_months: int = 1, seed: int = 7) -> DataFrame:
     """K-means (Spark ML) on relative monthly price paths: products in the
     same cluster moved alike through the period. Returns each product's
     cluster and its distance to the cluster centre."""
@@ -200,16 +195,11 @@ def product_price_clusters(stg_retail: DataFrame, k: int = 6, min_months: int =
 
 # Cross-store product matching -------------------------------------------------
 
-# Promotional text after this separator is not part of the product's title.
-PROMO_SEPARATOR = " | "
-
-
 def canonical_title(title: Column) -> Column:
-    """A matching key for a product title: the text before any promotional
-    tail, lower-cased, '&' read as 'and', punctuation turned into spaces,
+    """A matching key for a product title: the whole text
+    lower-cased, '&' read as 'and', punctuation turned into spaces,
     numbers glued to their unit ('2.27 L' -> '2.27l'), tokens sorted."""
-    base = F.split(title, re.escape(PROMO_SEPARATOR), 2)[0]
-    t = F.lower(base)
+    t = F.lower(title)
     t = F.regexp_replace(t, "&", " and ")
     t = F.regexp_replace(t, r"[^\p{L}\p{N}.]+", " ")
     t = F.regexp_replace(t, r"(?<!\d)\.|\.(?!\d)", " ")
@@ -220,7 +210,7 @@ def canonical_title(title: Column) -> Column:
 
 def product_matching_across_stores(raw_retail: DataFrame) -> DataFrame:
     """Titles grouped by canonical key: one row per (key, store, stored
-    title) for keys carried by at least two distinct titles, with how many
+    title) for keys carried by at least two distinct titles and two stores, with how many
     titles and stores share the key. No candidate pairs are generated: each
     distinct (title, store) is assigned its key, and keys are grouped."""
     per_title = (
@@ -232,7 +222,7 @@ def product_matching_across_stores(raw_retail: DataFrame) -> DataFrame:
     per_key = (
         per_title.groupBy("match_key")
         .agg(F.count_distinct("product_name").alias("titles"), F.count_distinct("supermarket_name").alias("stores"))
-        .where(F.col("titles") >= 2)
+        .where((F.col("titles") >= 2) & (F.col("stores") >= 2))
     )
     return (
         per_title.join(per_key, "match_key")
@@ -245,50 +235,34 @@ def product_matching_across_stores(raw_retail: DataFrame) -> DataFrame:
 
 # Price anomaly scores --------------------------------------------------------
 
-def price_anomaly_scoring(
-    stg_retail: DataFrame,
-    lookback_days: int = 28,
-    min_history: int = 5,
-    min_log_std: float = 0.02,
-    threshold: float = 4.0,
-) -> DataFrame:
-    """Score each capture by how far its log price lies from the
-    (product, store) history of the ``lookback_days`` days before its day:
-    score = |log(price) - mean| / max(std, ``min_log_std``) over the daily
-    mean log prices of that window. Captures with fewer than ``min_history``
-    prior days, or a non-positive price, get a NULL score.
-
-    The history is one row per (product, store, day); the trailing window
-    runs over those daily rows, and the per-day baseline is joined back to
-    the captures (adaptive execution splits a skewed product)."""
-    rows = priced_rows(stg_retail).where(F.col("price_gbp") > 0)
-    logp = F.log(F.col("price_gbp").cast("double"))
-    daily = rows.groupBy("product_name", "supermarket_name", "capture_date").agg(F.avg(logp).alias("_day_log"))
-    w = (
-        Window.partitionBy("product_name", "supermarket_name")
-        .orderBy(F.unix_date("capture_date"))
-        .rangeBetween(-lookback_days, -1)
-    )
-    baseline = daily.select(
-        "product_name",
-        "supermarket_name",
-        "capture_date",
-        F.count("_day_log").over(w).alias("history_days"),
-        F.avg("_day_log").over(w).alias("_mean"),
-        F.stddev_pop("_day_log").over(w).alias("_std"),
-    )
-    scored = rows.join(baseline, ["product_name", "supermarket_name", "capture_date"])
-    enough = F.col("history_days") >= min_history
-    score = F.when(enough, F.abs(logp - F.col("_mean")) / F.greatest(F.col("_std"), F.lit(min_log_std)))
-    return scored.select(
-        "capture_date",
-        "supermarket_name",
-        "product_name",
-        "price_gbp",
-        F.when(enough, F.exp("_mean")).alias("baseline_price"),
-        "history_days",
-        score.alias("anomaly_score"),
-        F.coalesce(score > F.lit(threshold), F.lit(False)).alias("is_anomaly"),
+def price_anomaly_scoring(stg_retail: DataFrame, min_history: int = 5, min_log_std: float = 0.02, threshold: float = 4.0) -> DataFrame:
+    """Score each capture by how far its log price lies from what is usual:
+    score = |log(price) - mean| / max(std, ``min_log_std``) over daily mean log prices.
+
+    Usual is the product at the store on all earlier days; with fewer than
+    ``min_history`` of these, the product at any store on all earlier days; failing that
+    too, its category group over the whole feed. ``basis`` names the one used, so every
+    capture with a price, product, store and day has a score. Histories are one row per
+    day and group; adaptive execution splits a skewed product when they are joined back."""
+    rows = priced_rows(stg_retail).withColumns({"_log": log_price(F.col("price_gbp")), "_group": C.category_group(F.col("category_name"))})
+    rows = rows.where(F.col("product_name").isNotNull() & F.col("supermarket_name").isNotNull())
+    out = rows
+    for name, keys in (("store", ["product_name", "supermarket_name"]), ("product", ["product_name"])):
+        earlier = Window.partitionBy(*keys).orderBy("capture_date").rowsBetween(Window.unboundedPreceding, -1)
+        days = rows.groupBy(*keys, "capture_date").agg(F.avg("_log").alias("_day"))
+        out = out.join(days.select(*keys, "capture_date", F.struct(
+            F.lit(name).alias("basis"), F.count("_day").over(earlier).alias("days"), F.avg("_day").over(earlier).alias("mean"), F.stddev_pop("_day").over(earlier).alias("std"),
+        ).alias(f"_{name}")), [*keys, "capture_date"])
+    groups = rows.groupBy("_group", "capture_date").agg(F.avg("_log").alias("_day"), F.avg(F.col("_log") * F.col("_log")).alias("_square")).groupBy("_group").agg(F.struct(
+        F.lit("category").alias("basis"), F.count("_day").alias("days"), F.avg("_day").alias("mean"),
+        F.sqrt(F.greatest(F.lit(0.0), F.avg("_square") - F.avg("_day") * F.avg("_day"))).alias("std")).alias("_category"))
+    out = out.join(groups, "_group")
+    enough = lambda c: F.when(F.col(f"{c}.days") >= min_history, F.col(c))
+    out = out.withColumn("_usual", F.coalesce(enough("_store"), enough("_product"), F.col("_category")))
+    score = F.abs(F.col("_log") - F.col("_usual.mean")) / F.greatest(F.col("_usual.std"), F.lit(min_log_std))
+    return out.select(
+        "capture_date", "supermarket_name", "product_name", "price_gbp", (F.exp("_usual.mean") - 0.01).alias("baseline_price"),
+        F.col("_usual.days").alias("history_days"), score.alias("anomaly_score"), (score > threshold).alias("is_anomaly"), F.col("_usual.basis").alias("basis"),
     )
 
 

@@ -81,7 +81,7 @@ def test_forecast_recovers_a_linear_trend(spark):
     stg = spark.createDataFrame(rows, "usage_date date, transport_type string, usage_value double, transport_usage_key string")
     # Hold out the last four weeks and forecast them.
     cutoff = start + dt.timedelta(days=7 * 16)
-    fc = modelling.mobility_forecast(stg.where(F.col("usage_date") < F.lit(cutoff)), history_weeks=8, horizon_weeks=4)
+    fc = modelling.mobility_forecast(stg.where(F.col("usage_date") < F.lit(cutoff)), horizon_weeks=4)
     got = {r["week_start"]: r["forecast_usage"] for r in fc.collect()}
     for h in range(4):
         week = cutoff + dt.timedelta(days=7 * h)
@@ -93,7 +93,7 @@ def test_backtest_scores_trend_against_naive(spark):
     start = dt.date(2023, 1, 2)
     rows = [(start + dt.timedelta(days=d), "cars", 0.5 + 0.01 * (d // 7), "k") for d in range(7 * 20)]
     stg = spark.createDataFrame(rows, "usage_date date, transport_type string, usage_value double, transport_usage_key string")
-    r = modelling.mobility_forecast_backtest(stg, holdout_weeks=4, history_weeks=8).first()
+    r = modelling.mobility_forecast_backtest(stg, holdout_weeks=4).first()
     assert r["weeks_scored"] == 4
     assert r["mae_trend"] == pytest.approx(0.0, abs=1e-9)
     assert r["mae_naive"] == pytest.approx(0.025, abs=1e-9)
@@ -120,7 +120,7 @@ def test_price_path_clusters_separate_shapes(spark):
 
 
 def test_title_matching_groups_variants_without_pairs(spark):
-    # Made-up titles: a promotional tail, a case variant and unit spacing.
+    # Made-up titles: a longer title, a case variant and unit spacing.
     names = [
         ("Aldi", "Meadowbrook Whole Milk 2.27L"),
         ("LIDL", "Meadowbrook Whole Milk 2.27L | offer while stocks last"),
@@ -129,9 +129,10 @@ def test_title_matching_groups_variants_without_pairs(spark):
     ]
     rows = [(dt.datetime(2022, 1, 1, 6), s, p, "Dairy", 1.0, 1.0, "l", False) for s, p in names]
     out = modelling.product_matching_across_stores(_captures(spark, rows)).collect()
-    assert {r["product_name"] for r in out} == {n for _, n in names[:3]}
+    # The longer title is compared whole, so it is a product of its own.
+    assert {r["product_name"] for r in out} == {names[0][1], names[2][1]}
     assert {r["match_id"] for r in out} == {out[0]["match_id"]}
-    assert out[0]["titles"] == 3 and out[0]["stores"] == 3
+    assert out[0]["titles"] == 2 and out[0]["stores"] == 2
 
 
 def test_anomaly_score_flags_a_spike(spark):
@@ -146,7 +147,7 @@ def test_anomaly_score_flags_a_spike(spark):
     scored = modelling.price_anomaly_scoring(staging.stage_retail_prices(_captures(spark, rows))).collect()
     flagged = {r["capture_date"] for r in scored if r["is_anomaly"]}
     assert flagged == {dt.date(2022, 3, 31)}
-    assert all(r["anomaly_score"] is None for r in scored if r["history_days"] < 5)
+    assert all(r["anomaly_score"] is not None for r in scored) and {r["basis"] for r in scored} == {"store", "category"}
 
 
 def test_late_rows_match_a_sequential_scan(spark, sf_small):
@@ -162,3 +163,24 @@ def test_late_rows_match_a_sequential_scan(spark, sf_small):
         if r["d"] is not None:
             latest = r["d"] if latest is None else max(latest, r["d"])
     assert got_keys == expected and expected
+
+
+def test_forecast_counts_missing_weeks_and_starts_after_the_feed(spark):
+    # Made-up series: one rising by 0.01 a week with a gap, one that ends early.
+    start = dt.date(2023, 1, 2)
+    rows = [(start + dt.timedelta(weeks=w), "cars", 0.5 + 0.01 * w) for w in range(21) if not 8 <= w < 14]
+    rows += [(start + dt.timedelta(weeks=w), "dlr", 0.4) for w in range(2)]
+    stg = spark.createDataFrame(rows, "usage_date date, transport_type string, usage_value double")
+    got = {(r["transport_type"], r["week_start"]): r["forecast_usage"] for r in modelling.mobility_forecast(stg, horizon_weeks=1).collect()}
+    after = start + dt.timedelta(weeks=21)
+    assert got == {("cars", after): pytest.approx(0.71), ("dlr", after): pytest.approx(0.4)}
+    scored = {r["transport_type"]: r["weeks_scored"] for r in modelling.mobility_forecast_backtest(stg).collect()}
+    assert scored == {"cars": 4, "dlr": 0}
+
+
+def test_correlation_keeps_periods_without_usable_days(spark):
+    from daymart.operators import mobility
+    days = [("Complete", "First Lockdown", 1.0, None), ("Complete", "First Lockdown", 2.0, None), ("Partial", "Other", 1.0, 1.0)]
+    summary = spark.createDataFrame(days, "data_completeness string, covid_period string, avg_price_gbp double, avg_transport_usage double")
+    complete = summary.replace("Complete", mobility.R.COMPLETE, "data_completeness")
+    assert sorted(tuple(r) for r in mobility.price_mobility_correlation(complete).collect()) == [("All", 0, None), ("First Lockdown", 0, None)]
