@@ -12,8 +12,10 @@
 5. For the documents in such pairs, shingles that none of the others has are
    counted. Each bucket is held against the document with the smallest share
    of these, and the counts bound what other pairs can share. That rules
-   out the many variants of one text that are each just too far from the rest.
-6. What survives is confirmed on the full shingle sets.
+   out many variants of one text that are each just too far from the rest.
+6. The others are compared once more, now also by how many shingles each has in
+   a thousand cells: two sets share at most the smaller count of every cell. So hardly a pair leaves
+   its bucket that isn't a link, and what does is confirmed on the full shingle sets.
 
 So all links that connect different components are found, but never all pairs of a group."""
 
@@ -42,6 +44,9 @@ MISS = 1e-6
 #: Members of a bucket that are compared with as many others at once.
 BLOCK = 1024
 
+#: Cells that a set's shingles are counted in, by the leading bits of their hashes.
+CELL_BITS = 10
+
 
 TIMES, PLUS = (factors(BANDS * ROWS, series).astype(np.uint32)[:, None] for series in (3, 4))
 
@@ -153,14 +158,14 @@ def across(members: DataFrame, percent: int, as_pairs: bool) -> DataFrame:
     similar enough, or only the nodes in such pairs, each as both ``a`` and ``b``.
 
     ``members`` has ``bucket``, ``band``, ``node``, ``component``,
-    ``signature``, the bucket's size ``n``, the set's size ``n_shingles`` and ``common``, the most that it can share."""
+    ``signature``, the bucket's size ``n``, the set's size ``n_shingles``, ``common``, the most that it can share, and for pairs the set's ``cells``."""
     least = needed_matches(percent / 100, MISS)
     # Blocks of a bucket meet in pairs, so a member is copied once per block and no group outgrows two blocks.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
-        "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "band", "node", "component", "signature", "n_shingles", "common")
+        "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "band", "node", "component", "signature", "n_shingles", "common", *["cells"] * as_pairs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(group: pa.Table) -> pa.RecordBatch:
@@ -168,6 +173,9 @@ def across(members: DataFrame, percent: int, as_pairs: bool) -> DataFrame:
             sig = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(len(group), -1)
             band, twice = group["band"][0].as_py(), group["i"][0].as_py() != group["j"][0].as_py()
             found, close = [], np.zeros(len(group), bool)
+            if as_pairs:
+                cells = np.frombuffer(b"".join(group["cells"].to_pylist()), np.uint8).reshape(len(group), -1)
+                beyond = size - cells.sum(axis=1, dtype=np.int64)  # what full cells could not count
             for k in range(len(group) - 1):
                 rest = np.arange(k + 1, len(group))
                 rest = rest[(part[rest] != part[k]) & ((own[rest] != own[k]) | (not twice))]
@@ -179,6 +187,8 @@ def across(members: DataFrame, percent: int, as_pairs: bool) -> DataFrame:
                     same = (sig[rest, : band * ROWS] == sig[k, : band * ROWS]).reshape(len(rest), band, ROWS).all(axis=2).any(axis=1)
                     rest = rest[~same]
                     if as_pairs:
+                        most = np.minimum(cells[rest], cells[k]).sum(axis=1, dtype=np.int64) + np.minimum(beyond[rest], beyond[k])
+                        rest = rest[100 * most >= percent * (size[rest] + size[k] - most)]
                         found.append(np.stack([np.full(len(rest), node[k]), node[rest]]))
                     elif len(rest):
                         close[k] = close[rest] = True
@@ -241,7 +251,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     pairs = rest.join(centres, "bucket").where("component != other").select(F.col("node").alias("a"), "b").distinct()
     links = stored(links.union(confirmed(pairs, sets, percent)), "centre-links")
     rest = rest.drop("component").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = rest.withColumnRenamed("size", "n_shingles").join(mates.select("node", "signature"), "node")
+    rest = rest.withColumnRenamed("size", "n_shingles").join(mates.select("node", "signature"), "node").join(tallied(sets.join(close, "node")), "node")
     links = stored(links.union(confirmed(across(rest, percent, as_pairs=True), sets, percent)), "links")
     groups = components(links)
 
@@ -253,6 +263,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     return out.select(key, *keep, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col(key)).alias("kept"))
 
 
+def tallied(sets: DataFrame) -> DataFrame:
+    """``node`` and ``cells``, how many of its shingles lie in each cell, one byte a cell (255 for more)."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = ((np.frombuffer(s, np.uint64) >> np.uint64(64 - CELL_BITS)).astype(np.int64) for s in batch.column("shingles").to_pylist())
+            counts = [np.minimum(np.bincount(c, minlength=1 << CELL_BITS), 255).astype(np.uint8).tobytes() for c in cells]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(counts, pa.binary())], ["node", "cells"])
+
+    return sets.select("node", "shingles").mapInArrow(tally, "node long, cells binary")
+
+
 def shared_shingles(sets: DataFrame) -> DataFrame:
     """``node``, ``size`` and ``common``, how many of its shingles some other of these sets has too."""
 
