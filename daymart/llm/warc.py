@@ -173,7 +173,10 @@ def archived(pages: DataFrame, path: str, **options) -> DataFrame:
     read = read_pages(pages.sparkSession, path)
     read = stored(read.select("record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("n"), payload_digest(F.col("payload")).alias("digest")), "archive-pages")
     responses = read.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("n").alias("first_n"), F.col("digest").alias("first_digest")).dropDuplicates(["refers_to"])
-    return read.join(responses, "refers_to", "left").select(
+    # Only revisits look up a response; the others, all without a reference, would meet in one task.
+    revisits = read.where("refers_to IS NOT NULL").join(responses, "refers_to", "left")
+    others = read.where("refers_to IS NULL").withColumns({"first_n": F.lit(None).cast("long"), "first_digest": F.lit(None).cast("string")})
+    return revisits.unionByName(others).select(
         page_of(F.col("record_id")).alias("page_id"), F.coalesce("n", "first_n").alias("payload_bytes"),
         F.coalesce("digest", "first_digest").alias("payload_digest"), "record_type", page_of(F.col("refers_to")).alias("refers_to"),
     )
