@@ -40,6 +40,7 @@ def grouped_median(
     value: str,
     alias: str = "median",
     mode: str = "double",
+    summary: bool = False,
 ) -> DataFrame:
     """Exact interpolated median (``percentile_cont(0.5)``) of ``value`` per
     group of ``keys``, over non-NULL values. Groups whose values are all NULL
@@ -49,6 +50,9 @@ def grouped_median(
       * ``"double"``: the average of the two middle values, as a double.
       * ``"decimal_trunc"``: for a decimal column, the average truncated toward
         zero to the column's scale, keeping the column's decimal type.
+
+    With ``summary`` the result also has ``n``, ``mean`` (a double), ``least``
+    and ``most`` of the same values, taken from the same counts.
     """
     keys = list(keys)
     dtype = df.schema[value].dataType
@@ -62,13 +66,21 @@ def grouped_median(
     ranked = counted.select(
         *keys,
         "_v",
+        "_c",
         F.sum("_c").over(running).alias("_cum"),
         F.sum("_c").over(whole).alias("_n"),
     )
     # 1-based positions of the two middle values (equal when n is odd).
     lo_pos = F.floor((F.col("_n") + 1) / 2)
     hi_pos = F.floor(F.col("_n") / 2) + 1
+    measures = {
+        "n": F.sum("_c"),
+        "mean": F.sum(F.col("_v") * F.col("_c")).cast("double") / F.sum("_c"),
+        "least": F.min("_v"),
+        "most": F.max("_v"),
+    } if summary else {}
     picked = ranked.groupBy(*keys).agg(
+        *[measure.alias(name) for name, measure in measures.items()],
         F.min(F.when(F.col("_cum") >= lo_pos, F.col("_v"))).alias("_lo"),
         F.min(F.when(F.col("_cum") >= hi_pos, F.col("_v"))).alias("_hi"),
     )
@@ -85,4 +97,4 @@ def grouped_median(
         median = ((F.col("_lo") + F.col("_hi")) / F.lit(2)).cast("double")
     else:
         median = (F.col("_lo").cast("double") + F.col("_hi").cast("double")) / F.lit(2.0)
-    return picked.select(*keys, median.alias(alias))
+    return picked.select(*keys, median.alias(alias), *measures)

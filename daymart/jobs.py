@@ -206,11 +206,12 @@ def price_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def raw_retail_with_position(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Raw retail rows with their arrival position: source file and row index
-    within it (Parquet's hidden ``_metadata`` columns)."""
+    """Raw retail rows with their arrival position: the source file's time and
+    path and the row index within it (Parquet's hidden ``_metadata`` columns)."""
     df = raw_retail(spark, input_dir)
     return df.select(
         *df.columns,
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.row_index").alias("row_index"),
     )
@@ -397,6 +398,17 @@ def onboard_generic_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts_frame(spark, counts)
 
 
+def onboard_feeds_by_column_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One fact table over the transport and retail feeds, each with its own
+    names for the date, category and value columns."""
+    named = {
+        feeds.TRANSPORT_TABLE: (raw_transport(spark, input_dir), "date", "transport_type", "value"),
+        feeds.RETAIL_TABLE: (raw_retail(spark, input_dir), "capture_date", "category_name", "price_gbp"),
+    }
+    df = onboarding.combined_facts(named, calendar(spark, input_dir))
+    return _written(spark, df, input_dir, "onboard_feeds_by_column_names", "fct_feed_metrics")
+
+
 # Whole warehouse ------------------------------------------------------------------
 
 def warehouse(spark: SparkSession, input_dir: str, job: str = "warehouse") -> Warehouse:
@@ -443,9 +455,9 @@ def daily_tables_reconciliation(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def publish_catalog_tables(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Publish staging tables as views and mart tables as stored tables."""
+    """Publish staging tables as lasting views and mart tables as stored tables."""
     wh = built_warehouse(spark, input_dir, "publish_catalog_tables")
-    return publishing.publish_catalog(spark, wh.tables())
+    return publishing.publish_catalog(wh)
 
 
 EXPORT_EXAMPLE_MODEL = "dim_transport_type"

@@ -74,17 +74,18 @@ def fct_transport_usage(stg_transport: DataFrame) -> DataFrame:
     )
 
 
-def fct_daily_metrics(stg_feed: DataFrame, calendar: DataFrame) -> DataFrame:
+def fct_daily_metrics(stg_feed: DataFrame, calendar: DataFrame, *keep: str) -> DataFrame:
     """Fact of an added feed: observation dates absent from ``calendar`` get
-    NULL calendar attributes."""
+    NULL calendar attributes. Further columns to ``keep`` come first."""
     base = stg_feed.select(
+        *keep,
         "record_key",
         F.col("observation_date").alias("date_key"),
         F.col("category").alias("category_key"),
         "metric_value",
     )
     return attach_calendar(base, "date_key", calendar).select(
-        "record_key", "date_key", "category_key", "metric_value", *CALENDAR_FACT_COLUMNS
+        *keep, "record_key", "date_key", "category_key", "metric_value", *CALENDAR_FACT_COLUMNS
     )
 
 

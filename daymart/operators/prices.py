@@ -34,17 +34,15 @@ def priced_rows(stg_retail: DataFrame) -> DataFrame:
 
 def store_daily_price_stats(stg_retail: DataFrame) -> DataFrame:
     """Per store and day: captures, mean, exact median, lowest and highest price."""
-    rows = priced_rows(stg_retail)
     keys = ["capture_date", "supermarket_name"]
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("captures"),
-        decimal_mean(F.col("price_gbp")).alias("avg_price"),
-        F.min("price_gbp").alias("min_price"),
-        F.max("price_gbp").alias("max_price"),
-    )
-    median = grouped_median(rows, keys, "price_gbp", alias="median_price")
-    return stats.join(median, keys).select(
-        *keys, "captures", "avg_price", "median_price", "min_price", "max_price"
+    stats = grouped_median(priced_rows(stg_retail), keys, "price_gbp", alias="median_price", summary=True)
+    return stats.select(
+        *keys,
+        F.col("n").alias("captures"),
+        F.col("mean").alias("avg_price"),
+        "median_price",
+        F.col("least").alias("min_price"),
+        F.col("most").alias("max_price"),
     )
 
 
@@ -250,11 +248,8 @@ def unit_price_by_unit_type(stg_retail: DataFrame) -> DataFrame:
         "price_unit_gbp",
     )
     keys = ["unit_type", "category_group"]
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("captures"), decimal_mean(F.col("price_unit_gbp")).alias("avg_unit_price")
-    )
-    median = grouped_median(rows, keys, "price_unit_gbp", alias="median_unit_price")
-    return stats.join(median, keys)
+    stats = grouped_median(rows, keys, "price_unit_gbp", alias="median_unit_price", summary=True)
+    return stats.select(*keys, F.col("n").alias("captures"), F.col("mean").alias("avg_unit_price"), "median_unit_price")
 
 
 def chained_price_index(stg_retail: DataFrame) -> DataFrame:

@@ -210,24 +210,24 @@ def price_outliers(stg_retail: DataFrame, factor: float = 10.0) -> DataFrame:
 
 def late_rows(df: DataFrame, order_cols: list[str], day: Column, block_rows: int = 1_000_000) -> DataFrame:
     """Rows whose ``day`` is earlier than the latest day of any row that
-    arrived before them, arrival order being ``order_cols`` (for example file
-    path and row index within the file).
+    arrived before them, arrival order being ``order_cols``: what orders the
+    files, such as their time and path, then the row index within a file.
 
     A distributed prefix maximum: rows are cut into arrival blocks of
     ``block_rows`` rows; each block's maximum day is computed in parallel;
     the running maximum over block maxima is a window over the (small) block
     table; inside a block the running maximum is a window over at most
     ``block_rows`` rows. No step gathers the whole feed in one task."""
-    file_col, index_col = order_cols
+    *file_cols, index_col = order_cols
     base = df.withColumn("_day", day).withColumn("_block", F.floor(F.col(index_col) / F.lit(block_rows)))
-    block_max = base.groupBy(file_col, "_block").agg(F.max("_day").alias("_block_max"))
-    ordered_blocks = Window.orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_max = base.groupBy(*file_cols, "_block").agg(F.max("_day").alias("_block_max"))
+    ordered_blocks = Window.orderBy(*file_cols, "_block").rowsBetween(Window.unboundedPreceding, -1)
     before_block = block_max.select(
-        file_col, "_block", F.max("_block_max").over(ordered_blocks).alias("_max_before_block")
+        *file_cols, "_block", F.max("_block_max").over(ordered_blocks).alias("_max_before_block")
     )
-    inside = Window.partitionBy(file_col, "_block").orderBy(index_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*file_cols, "_block").orderBy(index_col).rowsBetween(Window.unboundedPreceding, -1)
     with_prefix = base.withColumn("_max_in_block", F.max("_day").over(inside)).join(
-        before_block, [file_col, "_block"], "left"
+        before_block, [*file_cols, "_block"], "left"
     )
     latest_before = F.greatest(F.col("_max_before_block"), F.col("_max_in_block"))
     return (
@@ -239,12 +239,12 @@ def late_rows(df: DataFrame, order_cols: list[str], day: Column, block_rows: int
 
 
 def late_retail_rows(raw_with_position: DataFrame) -> DataFrame:
-    """Raw retail rows (with ``source_file`` and ``row_index`` giving their
-    arrival order) captured on a day earlier than some row that arrived
+    """Raw retail rows (with ``arrived_at``, ``source_file`` and ``row_index``
+    giving their arrival order) captured on a day earlier than some row that arrived
     before them."""
-    out = late_rows(raw_with_position, ["source_file", "row_index"], F.to_date("capture_date"))
+    out = late_rows(raw_with_position, ["arrived_at", "source_file", "row_index"], F.to_date("capture_date"))
     return out.select(
-        "source_file", "row_index", "capture_date", "supermarket_name", "product_name", "price_gbp",
+        "arrived_at", "source_file", "row_index", "capture_date", "supermarket_name", "product_name", "price_gbp",
         "latest_day_before", "days_late",
     )
 

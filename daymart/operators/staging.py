@@ -84,16 +84,21 @@ def stage_transport_usage(raw: DataFrame) -> DataFrame:
 FEED_TRIM_CHARS = "\u0020\u00a0"
 
 
-def stage_generic_feed(raw: DataFrame) -> DataFrame:
-    """Stage an added daily feed (date_column, category_column,
-    value_column): typed date, trimmed category, two-decimal value and a
-    record key over the raw date text and the untrimmed category."""
-    date_type = raw.schema["date_column"].dataType
+def stage_generic_feed(
+    raw: DataFrame,
+    date_column: str = "date_column",
+    category_column: str = "category_column",
+    value_column: str = "value_column",
+) -> DataFrame:
+    """Stage an added daily feed, given which of its columns hold the date,
+    the category and the value: typed date, trimmed category, two-decimal value
+    and a record key over the raw date text and the untrimmed category."""
+    date_type = raw.schema[date_column].dataType
     return raw.select(
-        _to_date(raw, "date_column").alias("observation_date"),
-        F.btrim(F.col("category_column"), F.lit(FEED_TRIM_CHARS)).alias("category"),
-        strict_cast(F.col("value_column"), DECIMAL_10_2, "value_column").alias("metric_value"),
-        surrogate_key(as_text(F.col("date_column"), date_type), F.col("category_column")).alias("record_key"),
+        _to_date(raw, date_column).alias("observation_date"),
+        F.btrim(F.col(category_column), F.lit(FEED_TRIM_CHARS)).alias("category"),
+        strict_cast(F.col(value_column), DECIMAL_10_2, value_column).alias("metric_value"),
+        surrogate_key(as_text(F.col(date_column), date_type), F.col(category_column)).alias("record_key"),
     )
 
 

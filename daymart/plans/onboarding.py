@@ -4,7 +4,10 @@ three tables without touching the existing ones."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import dimensions, facts, staging
 from ..operators.staging import STAGE_GENERIC_FEED_SQL
@@ -27,6 +30,17 @@ def onboard_feed(spark: SparkSession, raw_feed: DataFrame, calendar: DataFrame,
     return [(name, sinks.row_count(spark, loc[name])) for name in FEED_TABLES]
 
 
+def combined_facts(named_feeds: dict[str, tuple[DataFrame, str, str, str]], calendar: DataFrame) -> DataFrame:
+    """One fact table over several feeds that keep their own column names:
+    each feed's name maps to its rows and its date, category and value
+    column. ``feed`` names the feed that a row comes from."""
+    staged = [
+        staging.stage_generic_feed(raw, *columns).withColumn("feed", F.lit(name))
+        for name, (raw, *columns) in named_feeds.items()
+    ]
+    return facts.fct_daily_metrics(reduce(DataFrame.unionByName, staged), calendar, "feed")
+
+
 # Reference SQL (DuckDB dialect): row counts of the three feed tables.
 ONBOARD_GENERIC_FEED_SQL = f"""
 with stg as ({STAGE_GENERIC_FEED_SQL})

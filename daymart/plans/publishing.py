@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..sources import sinks
-from .warehouse import MODELS
+from .warehouse import MODELS, Warehouse
 
 VIEW_MODELS = ["stage_retail_prices", "stage_transport_usage", "combined_daily_metrics"]
 CATALOG_SCHEMA = StructType(
@@ -15,19 +15,18 @@ CATALOG_SCHEMA = StructType(
 )
 
 
-def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Register the staging tables as views and store the mart tables as
-    managed tables (replacing earlier definitions and contents), each under
+def publish_catalog(wh: Warehouse) -> DataFrame:
+    """Register the staging tables as views over their files and store the
+    mart tables, all for any session of the same catalog (replacing earlier definitions and contents), each under
     its stored table name. Returns (name, kind, row_count) per name, counted
     by querying the published name."""
-    published = []
-    for model, df in tables.items():
-        name = MODELS[model][0]
+    spark, published = wh.spark, []
+    for model, (name, _, _) in MODELS.items():
         if model in VIEW_MODELS:
-            sinks.publish_view(df, name)
+            sinks.publish_view(spark, wh.state.files[wh.name(model)], name)
             kind = "view"
         else:
-            sinks.publish_table(df, name)
+            sinks.publish_table(wh.read(model), name)
             kind = "table"
         published.append((name, kind, spark.table(name).count()))
     return spark.createDataFrame(published, CATALOG_SCHEMA)

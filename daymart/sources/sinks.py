@@ -82,9 +82,11 @@ def row_count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Register ``df`` as the temporary view ``name``, replacing an earlier one."""
-    df.createOrReplaceTempView(name)
+def publish_view(spark: SparkSession, folders: list[str], name: str) -> None:
+    """Register the Parquet ``folders`` of a table as the view ``name``, replacing
+    an earlier one. The catalog keeps it, so other sessions can query it."""
+    rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {rows}")
 
 
 def publish_table(df: DataFrame, name: str) -> None:

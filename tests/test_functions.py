@@ -148,9 +148,13 @@ def test_grouped_median_matches_brute_force(spark):
     df = spark.createDataFrame([(float(g), v) for g, v in rows], schema)
     got = {r["g"]: r["median"] for r in grouped_median(df, ["g"], "v").collect()}
     trunc = {r["g"]: r["median"] for r in grouped_median(df, ["g"], "v", mode="decimal_trunc").collect()}
+    summary = {r["g"]: r for r in grouped_median(df, ["g"], "v", summary=True).collect()}
     for g in range(30):
         values = [v for gg, v in rows if gg == g]
         exact = statistics.median(values)
+        row = summary[float(g)]
+        assert (row["median"], row["n"], row["least"], row["most"]) == (got[float(g)], len(values), min(values), max(values))
+        assert row["mean"] == pytest.approx(float(sum(values) / len(values)), abs=1e-12)
         assert got[float(g)] == pytest.approx(float(exact), abs=1e-12)
         assert trunc[float(g)] == exact.quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_DOWN)
     assert 99.0 not in got

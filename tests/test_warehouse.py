@@ -1,6 +1,7 @@
 """Whole-warehouse builds, rebuilds, checks, incremental refresh and I/O."""
 
 import datetime as dt
+import hashlib
 import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymart import jobs
+from daymart.operators import dimensions
 from daymart.plans import checks
 from daymart.plans.incremental import IncrementalWarehouse
 from daymart.sources.commits import TableSet
@@ -152,11 +154,32 @@ def test_publish_catalog_replaces_names(spark, sf_tiny):
     from daymart.plans import publishing
     wh = Warehouse(spark, fresh_root())
     wh.build(jobs.raw_retail(spark, sf_tiny), jobs.raw_transport(spark, sf_tiny))
-    first = {r["name"]: (r["kind"], r["row_count"]) for r in publishing.publish_catalog(spark, wh.tables()).collect()}
+    first = {r["name"]: (r["kind"], r["row_count"]) for r in publishing.publish_catalog(wh).collect()}
     assert first["stg_retail_prices"][0] == "view" and first["dim_date"][0] == "table"
     assert spark.sql("select count(*) from fct_daily_summary").first()[0] == first["fct_daily_summary"][1]
-    again = {r["name"]: (r["kind"], r["row_count"]) for r in publishing.publish_catalog(spark, wh.tables()).collect()}
+    other = spark.newSession()
+    again = {r["name"]: (r["kind"], r["row_count"]) for r in publishing.publish_catalog(Warehouse(other, wh.root)).collect()}
     assert again == first
+    third = spark.newSession()
+    assert {name: third.table(name).count() for name in first} == {name: n for name, (_, n) in first.items()}
+
+
+def test_feeds_with_their_own_column_names_share_a_fact(spark):
+    from daymart.plans.onboarding import combined_facts
+    day, time = dt.date(2024, 1, 6), dt.datetime(2024, 1, 6, 4, 30)
+    # Made-up feeds; one holds a further column and a row of NULLs.
+    visits = spark.createDataFrame([(1.005, " north ", day, 1), (None, None, None, 2)], "visits double, region string, day date, other int")
+    sales = spark.createDataFrame([(time, "food", 2.5)], "sold_at timestamp_ntz, kind string, amount double")
+    calendar = dimensions.dim_date((visits, "day"))
+    named = {"visits": (visits, "day", "region", "visits"), "sales": (sales, "sold_at", "kind", "amount")}
+    rows = {(r["feed"], r["category_key"]): r for r in combined_facts(named, calendar).collect()}
+    assert set(rows) == {("visits", "north"), ("visits", None), ("sales", "food")}
+    assert rows["sales", "food"]["date_key"] == day and rows["sales", "food"]["is_weekend"]
+    assert rows["sales", "food"]["record_key"] == hashlib.md5(b"2024-01-06 04:30:00food").hexdigest()
+    assert rows["visits", "north"]["record_key"] == hashlib.md5(b"2024-01-06 north ").hexdigest()
+    assert rows["visits", None]["date_key"] is None and rows["visits", None]["metric_value"] is None
+    with pytest.raises(KeyError):
+        combined_facts({"visits": (visits, "date", "region", "visits")}, calendar)
 
 
 def test_incremental_refresh_recovers_from_a_failed_apply(spark, sf_tiny, monkeypatch):
