@@ -15,26 +15,15 @@ from pyspark.sql import functions as F
 from .operators import approx, daily, dimensions, facts, mobility, modelling, prices, quality, staging
 from .plans import checks, onboarding, publishing
 from .plans.warehouse import MODELS, Warehouse, counts_frame
-from .session import dataset_root, default_parallelism
+from .session import dataset_root
 from .sources import feeds, sinks
 
 
 # Inputs ---------------------------------------------------------------------
 
-# Least number of tasks per core for the retail scan: two lets a slow task
-# overlap with others.
-TASKS_PER_CORE = 2
-
-
 def raw_retail(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The raw retail feed, spread over at least two tasks per core of the
-    cluster (see :func:`daymart.sources.feeds.spread`); a large input already
-    has far more splits and is read as it is."""
-    return feeds.read_retail(
-        spark,
-        feeds.table_path(input_dir, feeds.RETAIL_TABLE),
-        TASKS_PER_CORE * default_parallelism(spark),
-    )
+    """The raw retail feed with its declared schema."""
+    return feeds.read_retail(spark, feeds.table_path(input_dir, feeds.RETAIL_TABLE))
 
 
 def raw_transport(spark: SparkSession, input_dir: str) -> DataFrame:

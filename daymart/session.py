@@ -33,17 +33,6 @@ def dataset_root(spark: SparkSession, input_dir: str, job: str) -> str:
     return f"{warehouse_root(spark)}/daymart/{tag}-{digest}/{job}"
 
 
-def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
-    """The cluster's default parallelism (total executor cores), or
-    ``spark.default.parallelism``, or ``fallback`` where neither is known
-    (a Spark Connect session has no SparkContext)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        value = spark.conf.get("spark.default.parallelism", None)
-        return int(value) if value else fallback
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, setting one under the
     warehouse root only when the session names none."""

@@ -67,30 +67,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Spread rows over ``min_partitions`` tasks when the source has fewer
-    splits (a file written as one row group is read by one task). A large
-    input already has more splits than cores and is left as it is.
-
-    Round-robin keeps the tasks even whatever the data holds, including many
-    identical rows, which a hash on the columns would send to one task; Spark
-    sorts each input split first, so a retried task sends the same rows to
-    the same partitions."""
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the source layout.
-        return df
-    if splits >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
-def read_retail(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """The raw retail feed; with ``min_partitions``, spread over at least that
-    many tasks (see :func:`spread`)."""
+def read_retail(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
+    """The raw retail feed. With ``tasks`` its rows are dealt evenly to that many
+    tasks, which helps where a file is one large row group that a single task reads."""
     df = read_parquet(spark, path, RETAIL_RAW_SCHEMA)
-    return spread(df, min_partitions) if min_partitions else df
+    return df.repartition(tasks) if tasks else df
 
 
 def read_transport(spark: SparkSession, path: str) -> DataFrame:

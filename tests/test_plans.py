@@ -58,10 +58,7 @@ def test_daily_price_is_a_hash_aggregate(staged):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_spread_only_touches_sources_with_few_splits(spark):
-    one = spark.range(1000).coalesce(1)
-    spread = feeds.spread(one, 4)
-    assert spread.rdd.getNumPartitions() == 4
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    many = spark.range(1000).repartition(10)
-    assert feeds.spread(many, 4) is many
+def test_retail_rows_are_dealt_to_tasks_only_on_request(spark, sf_tiny):
+    path = feeds.table_path(sf_tiny, feeds.RETAIL_TABLE)
+    assert "Exchange" not in physical(feeds.read_retail(spark, path))
+    assert "RoundRobinPartitioning(4)" in physical(feeds.read_retail(spark, path, tasks=4))
