@@ -62,6 +62,14 @@ def unchunked(body: bytes) -> bytes | None:
     return None
 
 
+def payload_of(kind: str | None, block: bytes | None) -> bytes | None:
+    """The payload in the whole block of a response; None for other records and broken framing."""
+    if kind != "response" or block is None:
+        return None
+    head, _, body = block.partition(b"\r\n\r\n")
+    return unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body
+
+
 def record(fields: dict[str, object], block: bytes) -> bytes:
     """A record without the last line feed, which the text writer adds."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
@@ -104,9 +112,11 @@ def write_pages(pages: DataFrame, path: str, least_shared: int = 0, key: str = "
     linked.mapInArrow(write, "value binary").select(F.col("value").cast("string")).write.text(path, lineSep="\n", compression=compression)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
     """The records of the archives at ``path`` as they stand: their fields, and
-    the block, NULL if it is shorter or longer than its record says."""
+    the block, NULL if it is shorter or longer than its record says. With ``payloads`` they have
+    ``payload`` instead, that of responses that aren't cut into segments."""
+    content = "payload" if payloads else "block"
     names = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI", "WARC-Payload-Digest", "WARC-Segment-Origin-ID", "WARC-Segment-Number", "WARC-Segment-Total-Length")
     columns = ("record_type", "record_id", "refers_to", "url", "digest", "origin", "segment", "total")
 
@@ -118,12 +128,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
                 length = int(fields.get("content-length", -1))
                 whole = len(block) >= length >= 0 and not block[length:].strip(b"\r\n")
-                rows.append((*(fields.get(n.lower(), None) for n in names), block[:length] if whole else None))
+                block = block[:length] if whole else None
+                if payloads:
+                    block = payload_of(fields.get("warc-type"), None if "warc-segment-number" in fields else block)
+                rows.append((*(fields.get(n.lower(), None) for n in names), block))
             if rows:
-                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in list(zip(*rows))[:-1]), pa.array([r[-1] for r in rows], pa.binary())], [*columns, "block"])
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in list(zip(*rows))[:-1]), pa.array([r[-1] for r in rows], pa.binary())], [*columns, content])
 
     raw = spark.read.text(path, lineSep=BETWEEN).select(F.col("value").cast("binary"))
-    return raw.mapInArrow(parse, ", ".join(f"{c} string" for c in columns) + ", block binary")
+    return raw.mapInArrow(parse, ", ".join(f"{c} string" for c in columns) + f", {content} binary")
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -145,18 +158,16 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     length = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + F.octet_length(p["block"]))
     fields = ["record_id", "record_type", "refers_to", "url", "digest"]
     joined = joined.select(*fields, F.when(in_order & (length == F.col("total")), F.transform("parts", lambda p: p["block"])).alias("blocks"))
-    single = records.where("segment IS NULL AND record_type IN ('response', 'revisit')").select(*fields, F.array("block").alias("blocks"))
+    # Decoded as they are read, so that no task holds two Python workers.
+    single = read_records(spark, path, payloads=True).where("segment IS NULL AND record_type IN ('response', 'revisit')").select(*fields, "payload")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads = []
-            for kind, blocks in zip(batch.column("record_type").to_pylist(), batch.column("blocks").to_pylist()):
-                whole = kind == "response" and blocks is not None and None not in blocks
-                head, _, body = b"".join(blocks).partition(b"\r\n\r\n") if whole else (b"", b"", None)
-                payloads.append(unchunked(body) if whole and b"transfer-encoding: chunked" in head.lower() else body)
+            pages = zip(batch.column("record_type").to_pylist(), batch.column("blocks").to_pylist())
+            payloads = [payload_of(kind, None if blocks is None or None in blocks else b"".join(blocks)) for kind, blocks in pages]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(payloads, pa.binary())], [*fields, "payload"])
 
-    return single.union(joined).mapInArrow(decode, ", ".join(f"{c} string" for c in fields) + ", payload binary")
+    return single.union(joined.mapInArrow(decode, ", ".join(f"{c} string" for c in fields) + ", payload binary"))
 
 
 def page_of(record_id: Column) -> Column:
