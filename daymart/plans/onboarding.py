@@ -16,14 +16,15 @@ from ..sources import sinks
 FEED_TABLES = ["stage_generic_feed", "dim_category", "fct_daily_metrics"]
 
 
-def onboard_feed(spark: SparkSession, raw_feed: DataFrame, calendar: DataFrame, root: str) -> list[tuple[str, int]]:
+def onboard_feed(spark: SparkSession, raw_feed: DataFrame, calendar: DataFrame, root: str, *columns: str) -> list[tuple[str, int]]:
     """Write the staged feed, its category dimension and its fact table under
     ``root`` (each replacing earlier output) and return their row counts.
     The dimension and fact read the staged table back from where it was
-    written, so the raw feed is scanned once."""
+    written, so the raw feed is scanned once. ``columns`` names the feed's date,
+    category and value column where they differ from the usual ones."""
     root = root.rstrip("/")
     loc = {name: f"{root}/{name}" for name in FEED_TABLES}
-    sinks.write_parquet(staging.stage_generic_feed(raw_feed), loc["stage_generic_feed"])
+    sinks.write_parquet(staging.stage_generic_feed(raw_feed, *columns), loc["stage_generic_feed"])
     staged = sinks.read_table(spark, loc["stage_generic_feed"])
     sinks.write_parquet(dimensions.dim_category(staged), loc["dim_category"])
     sinks.write_parquet(facts.fct_daily_metrics(staged, calendar), loc["fct_daily_metrics"])
