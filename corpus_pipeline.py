@@ -37,7 +37,7 @@ def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def to_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences."""
+    """Tokenize the documents and pack them into sequences: a sequence is the ``ids`` of its rows by ``offset``."""
     return packing.packed(packing.token_pieces(docs, vocabulary(), SEQUENCE), SEQUENCE)
 
 

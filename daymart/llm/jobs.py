@@ -62,7 +62,7 @@ def vocabulary(name: str = "word_bpe_49k.json") -> str:
 def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 4096 tokens."""
     pieces = packing.token_pieces(table(spark, input_dir, "documents"), vocabulary(), SEQUENCE)
-    return packing.packed(pieces, SEQUENCE)
+    return packing.packed(pieces, SEQUENCE).drop("ids")
 
 
 def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ at random, are packed by best-fit decreasing. Dual feasible functions give each
 group a lower bound on its rows: a group that meets the bound is as good as it
 can be on its own. Groups that miss it hand over the pieces of all rows with
 room to spare, those that meet it only the pieces of their emptiest row; what is handed
-over is dealt out anew to fewer groups and packed again."""
+over is dealt out anew to fewer groups and packed again. Only lengths are packed;
+the pieces' token ids join their places at the end."""
 
 from __future__ import annotations
 
@@ -26,6 +27,9 @@ from .tokens import word_ids
 #: Ends every document.
 END_ID = 1
 
+#: Documents whose ids are held at once.
+TOGETHER = 500
+
 
 class Capacities:
     """Open rows by free room, in a segment tree that counts them: finds the
@@ -88,24 +92,25 @@ def least_rows(lengths: np.ndarray, capacity: int) -> int:
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per piece: ``key``, ``piece`` (from 0), ``start`` (the document's
-    ids before it), ``length`` and ``ids_crc32`` (of the ids as little-endian
-    unsigned 32-bit integers). A document is its text's ids and an end id, so a NULL
-    or empty text is one piece of length 1. Only documents longer than
+    ids before it), ``length``, ``ids_crc32`` (of the ids as little-endian
+    unsigned 32-bit integers) and ``ids`` (little-endian unsigned integers of 16
+    bits where the vocabulary fits, else 32). A document is its text's ids and an end
+    id, so a NULL or empty text is one piece of length 1. Only documents longer than
     ``capacity`` are cut."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, end = word_ids(vocabulary), END_ID.to_bytes(4, "little")
-        for batch in batches:
+        id_type = "<u2" if table.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        for batch in (whole.slice(i, TOGETHER) for whole in batches for i in range(0, len(whole), TOGETHER)):
             rows = []
             for k, ids in zip(batch.column(0).to_pylist(), table.of(batch.column(1).to_pylist())):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((k, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))], ["key", "piece", "start", "length", "ids_crc32"])
+                    rows.append((k, piece, at // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<u4").astype(id_type).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["key", "piece", "start", "length", "ids_crc32", "ids"])
 
-    schema = "key long, piece int, start long, length long, ids_crc32 long"
+    schema = "key long, piece int, start long, length long, ids_crc32 long, ids binary"
     return docs.select(F.col(key).cast("long"), F.col(text).cast("binary")).mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
@@ -113,8 +118,9 @@ def packed(pieces: DataFrame, capacity: int, per_group: int = 60_000, rounds: in
     """``pieces`` (with ``length``, 1 to ``capacity``) with ``sequence_id`` and
     ``offset``, which has no gaps within a sequence. A group holds about
     ``per_group`` pieces. An empty table gives an empty result."""
-    loose, settled = numbered(pieces, "pack-pieces").drop("part"), []
-    schema = f"{loose.schema.simpleString()[7:-1]},sequence_id:bigint,offset:bigint"
+    held = numbered(pieces, "pack-pieces").drop("part")
+    loose, settled = held.select("pos", F.col("length").cast("long")), []
+    schema = "pos long, length long, sequence_id long, offset long"
 
     for turn in range(rounds):
         groups = max(1, math.ceil(loose.count() / per_group))
@@ -139,4 +145,4 @@ def packed(pieces: DataFrame, capacity: int, per_group: int = 60_000, rounds: in
     out = settled[0]
     for more in settled[1:]:
         out = out.unionByName(more)
-    return out.drop("pos")
+    return held.join(out.drop("length"), "pos").drop("pos")

@@ -13,8 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from daymart.llm import mixing, near_duplicates, neighbours, packing, quality, shards, token_matrix, toxicity, url_rules, warc
-from daymart.llm.jobs import PREFIX_RULES, vocabulary
+from daymart.llm.common import stored
+from daymart.llm.jobs import PREFIX_RULES, SEQUENCE, vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, extra string"
@@ -199,6 +201,24 @@ def test_packing_and_matrix_give_back_every_token(docs, rows):
     assert len(used) <= packing.least_rows(np.array([r["length"] for r in placed]), 512) + 1
 
 
+def test_sequences_hold_the_tokens_of_repeated_and_cut_documents(spark, docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(vocabulary())
+    mix = stored(mixing.mixed_documents(docs, block=16), "mix")
+    expected = collections.Counter()
+    for r in mix.collect():
+        ids = [*tokenizer.encode(r["text"], add_special_tokens=False).ids, 1]
+        expected.update(tuple(ids[i : i + SEQUENCE]) for i in range(0, len(ids), SEQUENCE))
+    sequences = collections.defaultdict(list)
+    for r in corpus_pipeline.to_sequences(spark, mix, "").collect():
+        sequences[r["sequence_id"]].append((r["offset"], tuple(np.frombuffer(r["ids"], "<u2").tolist())))
+    assert collections.Counter(ids for pieces in sequences.values() for _, ids in pieces) == expected
+    for pieces in sequences.values():
+        ends = np.cumsum([0, *(len(ids) for _, ids in sorted(pieces))])
+        assert [offset for offset, _ in sorted(pieces)] == ends[:-1].tolist() and ends[-1] <= SEQUENCE
+
+
 def test_archives_round_trip(spark):
     # Made-up pages, one quoting an archive and one longer than a segment.
     html = ["<p>a</p>", "<p>a</p>", None, "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc", "é" * 90000, "<b>"]
