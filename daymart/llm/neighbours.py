@@ -7,7 +7,8 @@ it, so that the few edges left point in different directions. Every query is the
 every shard with a beam, and the best of all shards are its answer.
 
 Inner products become distances by one more component that gives all vectors
-of a shard the same length. Equal vectors are one vertex."""
+of a shard the same length. Equal vectors are one vertex, and rows that repeat
+an id and its vector are one row."""
 
 from __future__ import annotations
 
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import stored as written
+
 #: Vectors in a shard, about.
 SHARD = 8192
 
@@ -131,7 +134,7 @@ class Shard:
         _, first, same = np.unique(x.view(np.dtype((np.void, x.itemsize * x.shape[1]))).ravel(), return_index=True, return_inverse=True)
         self.x, order = x[first].astype(np.float64), np.argsort(same, kind="stable")
         start = np.searchsorted(same[order], np.arange(len(first) + 1))
-        # All copies of a vector score alike, so only the smallest ids can be among the nearest (one may be the query's own).
+        # An id has a vector once. All copies of a vector score alike, so only the smallest ids can be among the nearest (one may be the query's own).
         self.ids = [ids[order[a : min(b, a + top + 1)]] for a, b in zip(start, start[1:])]
         self.top, self.graph = top, Graph(self.x)
 
@@ -140,23 +143,34 @@ class Shard:
             some = q[i : i + TOGETHER].astype(np.float64)
             found, _ = self.graph.search(np.hstack([some, np.zeros((len(some), 1))]).astype(np.float32), width)
             for own, vector, near in zip(query_ids[i : i + TOGETHER].tolist(), some, found):
-                near = near[near >= 0]
-                scores = (self.x[near] * vector).sum(axis=1)
-                ranked = sorted((-s, v) for s, at in zip(scores.tolist(), near.tolist()) for v in self.ids[at].tolist() if v != own)
-                yield from ((own, v, -s) for s, v in ranked[: self.top])
+                best = self.ranked(own, vector, near[near >= 0])
+                if len(best) < self.top:  # a few ids with many vectors fill the beam
+                    best = self.ranked(own, vector, np.arange(len(self.x)))
+                yield from ((own, v, s) for v, s in best)
+
+    def ranked(self, own: int, vector: np.ndarray, near: np.ndarray) -> list[tuple[int, float]]:
+        """The best ids other than ``own`` among the vertices ``near``, each with its highest score."""
+        scores, best = (self.x[near] * vector).sum(axis=1), {}
+        for s, v in sorted((-s, v) for s, at in zip(scores.tolist(), near.tolist()) for v in self.ids[at].tolist() if v != own):
+            best.setdefault(v, -s)
+            if len(best) == self.top:
+                break
+        return list(best.items())
 
 
 def nearest(vectors: DataFrame, is_query, top: int = 20, width: int = 128, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """The ``top`` nearest rows of each row for which ``is_query`` holds, not counting the row itself.
+    """The ``top`` nearest ids of each id for which ``is_query`` holds, not counting the id itself.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner
     product in double precision; ties go to the smaller id. A wider beam finds
     more of the true neighbours. Rows without a key, and vectors that are NULL, empty, all zero or hold a NULL or
-    non-finite component, take no part. A key that occurs again is taken as it comes, once per row."""
+    non-finite component, take no part. However often a key occurs, it is one query and takes one
+    rank; with several vectors it is as near as the nearest of them."""
     usable = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(vector, lambda v: v != 0)
     rows = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & usable).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("v"), is_query.alias("q"))
+    rows = written(rows.groupBy("id", "v").agg(F.max("q").alias("q")), "vectors")
     shards = max(1, math.ceil(rows.count() / SHARD))
-    stored = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "v")
+    stored = rows.select(F.pmod(F.xxhash64("id", "v"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "v")
     asked = rows.where("q").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "v")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,5 +196,6 @@ def nearest(vectors: DataFrame, is_query, top: int = 20, width: int = 128, key:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
     found = stored.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(search, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

@@ -139,6 +139,18 @@ def test_neighbours_reach_brute_force(spark):
     assert len(found) == 30 and hits / 300 >= 0.9
 
 
+def test_repeated_ids_are_one_query_and_take_one_rank(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 8)).astype(np.float32)
+    near = [(300, (3 * x[0] + rng.normal(size=8) / 100).tolist()) for _ in range(200)]  # one id with many vectors near the query
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows + rows[:1] * 3 + rows[1:2] * 50 + near, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("vec_id") == 0, top=20).orderBy("rank").collect()
+    scores = x.astype(float) @ x[0].astype(float)
+    assert [r["rank"] for r in found] == list(range(1, 21))
+    assert [r["vec_id"] for r in found] == [300, *[i for i in np.argsort(-scores).tolist() if i][:19]]
+
+
 def test_shards_are_contiguous_and_balanced(docs, rows):
     placed = shards.byte_shards(docs, 5).collect()
     sizes = collections.Counter()
