@@ -1,7 +1,9 @@
 """Mixing sources to target weights.
 
 The words of each source are laid end to end and cut into blocks of a fixed
-length. Each source gets as many slots in the mix as its target needs. Every
+length, shorter ones for small sources. Each source gets as many slots in the mix
+as its target needs; the fractions of a slot are rounded over all sources together,
+so that small ones are met in total and each has its chance. Every
 slot draws its output shard, so a source's counts over the shards are a
 multinomial draw with a fixed total. Slots number a source's blocks through a
 pseudorandom permutation, round after round, so no block is taken again before
@@ -21,6 +23,15 @@ STEPS = (1048583, 1299709, 1500007)
 SLOTS_PER_ROW = 65536
 
 
+#: Blocks that a source is cut into at least, if it has as many words.
+LEAST_BLOCKS = 8
+
+
+def block_length(size, block: int):
+    """Words in a block of a source of ``size`` words."""
+    return F.greatest(F.lit(1), F.least(F.lit(block), F.ceil(size / LEAST_BLOCKS))).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
     """``source``, ``source_size`` and ``target`` from rows of ``source`` and ``size``.
 
@@ -46,10 +57,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
 
 def drawn_slots(targets: DataFrame, block: int, per_shard: int, seed: int) -> DataFrame:
     """The mix: ``shard``, ``source_key`` and ``block``, one row per block taken."""
-    sources = targets.where("source_size > 0").select(
-        "source", F.ceil(F.col("source_size") / block).alias("blocks"),
-        F.round(F.col("target") / F.col("source_size") * F.ceil(F.col("source_size") / block)).cast("long").alias("slots"),
-    )
+    sources = targets.where("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / block_length(F.col("source_size"), block)))
+    share = F.col("target") / F.col("source_size")
+    # Whole slots first; the fractions are added up over sources of rising share, and whoever takes the sum past a half gets a slot.
+    sources = sources.withColumns({"share": share, "whole": F.floor(share * F.col("blocks") + 1e-9)})
+    sources = sources.withColumn("part", F.greatest(F.lit(0.0), F.round(share * F.col("blocks") - F.col("whole"), 9)).cast("decimal(20,9)"))
+    upto = F.sum("part").over(Window.orderBy(F.round("share", 9), F.xxhash64(F.lit(seed), "source"), "source").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sources = sources.withColumn("upto", upto).select("source", "blocks", (F.col("whole") + F.floor(F.col("upto") + F.lit(0.5)) - F.floor(F.col("upto") - F.col("part") + F.lit(0.5))).cast("long").alias("slots"))
     shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / per_shard))
     step = F.when(F.col("blocks") % STEPS[0] != 0, STEPS[0]).when(F.col("blocks") % STEPS[1] != 0, STEPS[1]).otherwise(STEPS[2])
     runs = sources.withColumns({"shards": shards, "step": step}).where("slots > 0").select(
@@ -73,22 +87,23 @@ def mixed(
     counted; at most ``most`` times the size) and ``runs``, the document's
     stretches of words as structs of ``block``, ``length`` and ``uses``. A
     source's taken words differ from its target by less than a block or
-    two. The same input in the same files gives the same mix. Documents
+    two; blocks have ``block`` words, or an eighth of a source that is smaller than eight of them. The same input in the same files gives the same mix. Documents
     without words are returned with nothing taken; NULL is a source like any other."""
     rows = numbered(docs.select(*keep, F.col(source).cast("string").alias("__source"), F.size(words(F.col(text))).cast("long").alias("size")), "mix-sizes")
     targets = stored(source_targets(rows.select(F.col("__source").alias("source"), "size"), weights, most), "mix-targets")
     uses = drawn_slots(targets, block, per_shard, seed).groupBy("source", "block").agg(F.count(F.lit(1)).alias("uses")).toDF("__of", "__block", "uses")
 
     earlier = Window.partitionBy("__source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = rows.groupBy("__source", "part").agg(F.sum("size").alias("n")).select("__source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    bases = stored(bases.select(F.col("__source").alias("base_source"), F.col("part").alias("base_part"), "base"), "mix-bases")
+    cut = block_length(F.sum("n").over(Window.partitionBy("__source")), block)
+    bases = rows.groupBy("__source", "part").agg(F.sum("size").alias("n")).select("__source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"), cut.alias("cut"))
+    bases = stored(bases.select(F.col("__source").alias("base_source"), F.col("part").alias("base_part"), "base", "cut"), "mix-bases")
     within = Window.partitionBy("part", "__source").orderBy("pos")
     placed = rows.withColumn("end", F.sum("size").over(within)).join(
         bases, (F.col("part") == F.col("base_part")) & F.col("__source").eqNullSafe(F.col("base_source"))
     ).withColumns({"end": F.col("base") + F.col("end"), "start": F.col("base") + F.col("end") - F.col("size")})
-    blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block)))
-    pieces = placed.select(*keep, "pos", "__source", "size", "start", "end", F.explode_outer(blocks).alias("at"))
-    pieces = pieces.withColumn("length", F.least("end", (F.col("at") + 1) * block) - F.greatest("start", F.col("at") * block))
+    blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / F.col("cut")), F.floor((F.col("end") - 1) / F.col("cut"))))
+    pieces = placed.select(*keep, "pos", "__source", "size", "start", "end", "cut", F.explode_outer(blocks).alias("at"))
+    pieces = pieces.withColumn("length", F.least("end", (F.col("at") + 1) * F.col("cut")) - F.greatest("start", F.col("at") * F.col("cut")))
     met = pieces.join(uses, (F.col("at") == F.col("__block")) & F.col("__source").eqNullSafe(F.col("__of")), "left").withColumn("uses", F.coalesce("uses", F.lit(0)))
     taken = met.groupBy("pos").agg(
         *(F.first(c).alias(c) for c in (*keep, "__source", "size")),

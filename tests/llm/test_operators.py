@@ -187,6 +187,17 @@ def test_mix_meets_targets_and_caps(docs, rows):
     assert copies.select(F.sum(F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")))).first()[0] == sum(taken.values())
 
 
+def test_small_sources_are_met_in_total(spark):
+    made = spark.createDataFrame([(i, "w " * n, f"s{i:04}") for n, ids in ((150, range(300)), (1, range(300, 600))) for i in ids], "doc_id long, text string, source string")
+    mix = mixing.mixed(made, block=2048, keep=("doc_id",)).collect()
+    assert all(r["taken"] <= 3 * r["size"] for r in mix)
+    for size in (150, 1):
+        for weight in range(3):
+            some = [r for r in mix if r["size"] == size and r["doc_id"] % 3 == weight]
+            assert sum(r["taken"] for r in some) == pytest.approx(sum(r["target"] for r in some), rel=0.05, abs=2)
+    assert all(r["taken"] for r in mix if r["size"] == 150)
+
+
 def test_packing_and_matrix_give_back_every_token(docs, rows):
     from tokenizers import Tokenizer
 
