@@ -40,7 +40,9 @@ class Graph:
 
     def __init__(self, x: np.ndarray, width: int = 64, seed: int = 3):
         norms = np.einsum("ij,ij->i", x, x)
-        self.x = np.hstack([x, np.sqrt(np.maximum(norms.max() - norms, 0))[:, None]]).astype(np.float32)
+        # The added component less its highest value: distances stay, and beside a very long vector float32 still tells the others apart.
+        added = -norms / (np.sqrt(norms.max() - norms) + np.sqrt(norms.max()))
+        self.x = np.hstack([x, added[:, None]]).astype(np.float32)
         n, rng = len(x), np.random.default_rng(seed)
         self.edges = np.full((n, 2 * DEGREE), -1, np.int32)
         self.edges[:, : DEGREE // 2] = rng.integers(0, n, (n, DEGREE // 2))
@@ -61,12 +63,17 @@ class Graph:
         d = (q * q).sum(axis=1)[:, None] + np.einsum("ijk,ijk->ij", y, y) - 2 * np.matmul(y, q[:, :, None])[:, :, 0]
         return np.where(ids < 0, np.inf, np.maximum(d, 0))
 
-    def search(self, q: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest vertices found per query, nearest first, with squared distances."""
+    def products(self, q: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Inner products of each query with its own row of vertices, negative so that the nearest is lowest; infinite for none (-1)."""
+        return np.where(ids < 0, np.inf, -np.matmul(self.x[ids], q[:, :, None])[:, :, 0])
+
+    def search(self, q: np.ndarray, width: int, apart=None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest vertices found per query, nearest first, with how far ``apart`` they are (by default squared distances)."""
+        apart = apart or self.distances
         rows = np.arange(len(q))[:, None]
         ids = np.full((len(q), width), -1, np.int32)
         ids[:, 0] = self.start
-        d = self.distances(q, ids)
+        d = apart(q, ids)
         followed = ids < 0
         seen = np.zeros((len(q), len(self.x) + 1), bool)  # the last column stands for no vertex
         seen[:, [self.start, -1]] = True
@@ -80,7 +87,7 @@ class Graph:
             near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
             seen[rows, near] = True
             near = near[:, (near >= 0).any(axis=0)]
-            ids, d = np.hstack([ids, near]), np.hstack([d, self.distances(q, near)])
+            ids, d = np.hstack([ids, near]), np.hstack([d, apart(q, near)])
             followed = np.hstack([followed, near < 0])
             best = np.argpartition(d, width - 1, axis=1)[:, :width]
             ids, d, followed = ids[rows, best], d[rows, best], followed[rows, best]
@@ -141,7 +148,7 @@ class Shard:
     def answers(self, query_ids: np.ndarray, q: np.ndarray, width: int) -> Iterator[tuple[int, int, float]]:
         for i in range(0, len(q), TOGETHER):
             some = q[i : i + TOGETHER].astype(np.float64)
-            found, _ = self.graph.search(np.hstack([some, np.zeros((len(some), 1))]).astype(np.float32), width)
+            found, _ = self.graph.search(np.hstack([some, np.zeros((len(some), 1))]).astype(np.float32), width, self.graph.products)
             for own, vector, near in zip(query_ids[i : i + TOGETHER].tolist(), some, found):
                 best = self.ranked(own, vector, near[near >= 0])
                 if len(best) < self.top:  # a few ids with many vectors fill the beam

@@ -151,6 +151,16 @@ def test_repeated_ids_are_one_query_and_take_one_rank(spark):
     assert [r["vec_id"] for r in found] == [300, *[i for i in np.argsort(-scores).tolist() if i][:19]]
 
 
+def test_a_very_long_vector_leaves_the_others_in_reach():
+    x = np.random.default_rng(7).normal(size=(3000, 16))
+    x[5] *= 10_000
+    shard, hits = neighbours.Shard(np.arange(3000), x.astype(np.float32), 20), 0
+    for q in range(100, 200):
+        best = [i for i in np.argsort(-(x @ x[q])).tolist() if i != q][:20]
+        hits += len(set(best) & {v for _, v, _ in shard.answers(np.array([q]), x[q : q + 1].astype(np.float32), 128)})
+    assert hits / 2000 >= 0.95
+
+
 def test_shards_are_contiguous_and_balanced(docs, rows):
     placed = shards.byte_shards(docs, 5).collect()
     sizes = collections.Counter()
