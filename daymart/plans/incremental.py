@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal_fns
 from ..operators import daily, dimensions, facts, staging
+from ..sources.commits import OutdatedState
 from .warehouse import MODELS, Warehouse
 
 
@@ -42,7 +43,8 @@ class IncrementalWarehouse(Warehouse):
 
     def apply_retail_batch(self, raw_batch: DataFrame, batch_id: str) -> list[tuple[str, int]]:
         """Apply ``raw_batch`` (raw retail rows) once; a repeated
-        ``batch_id`` changes nothing. Returns the row count of every table."""
+        ``batch_id`` changes nothing. If another job commits meanwhile, the batch is
+        applied again to what that one left. Returns the row count of every table."""
         if batch_id in self.state.batches:
             return [(m, self.row_count(m)) for m in MODELS]
         files = {name: list(paths) for name, paths in self.state.files.items()}
@@ -90,7 +92,11 @@ class IncrementalWarehouse(Warehouse):
         write(merged.orderBy(F.asc_nulls_last("metric_date")), "combined_daily_metrics")
 
         write(merged_summary(self.read("fct_daily_summary"), now("fct_retail_prices"), now("fct_transport_usage"), now("dim_date"), batch_dates), "fct_daily_summary")
-        self.state.commit(files, self.state.batches | {batch_id})
+        try:
+            self.state.commit(files, self.state.batches | {batch_id})
+        except OutdatedState:
+            self.state.refresh()
+            return self.apply_retail_batch(raw_batch, batch_id)
         return [(m, self.row_count(m)) for m in MODELS]
 
 

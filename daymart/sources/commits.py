@@ -7,6 +7,7 @@ while others build, and a job that stops halfway leaves the last commit as it wa
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,13 @@ from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "number long, kind string, name string, value string"
 
+#: Seconds after which a commit that was begun and can't be read counts as left by a stopped job.
+ABANDONED_S = 30
+
+
+class OutdatedState(RuntimeError):
+    """Another job committed first, so what this one built lacks the other's changes."""
+
 
 class TableSet:
     """The tables under ``root`` as the newest commit had them when this object last looked."""
@@ -47,7 +55,8 @@ class TableSet:
         return path
 
     def commit(self, files: dict[str, list[str]], batches: set[str]) -> None:
-        """Make ``files`` (folders by table) and ``batches`` the new state."""
+        """Make ``files`` (folders by table) and ``batches`` the new state. Raises
+        :class:`OutdatedState` if another job has committed since this object last looked."""
         rows = [("file", name, path) for name, paths in files.items() for path in paths] + [("batch", "", b) for b in batches]
         rows.append(("end", "", ""))
         number = self.number + 1
@@ -59,5 +68,10 @@ class TableSet:
             except AnalysisException as taken:
                 if "PATH_ALREADY_EXISTS" not in str(taken):
                     raise
+                until = time.monotonic() + ABANDONED_S
+                while (newest := TableSet(self.spark, self.root).number) < number and time.monotonic() < until:
+                    time.sleep(1)
+                if newest >= number:
+                    raise OutdatedState(f"{self.root} has commit {newest}, this job read {self.number}: refresh and build again") from taken
                 number += 1
         self.number, self.files, self.batches = number, files, batches

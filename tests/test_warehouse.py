@@ -13,7 +13,7 @@ from daymart import jobs
 from daymart.operators import dimensions
 from daymart.plans import checks
 from daymart.plans.incremental import IncrementalWarehouse
-from daymart.sources.commits import TableSet
+from daymart.sources.commits import OutdatedState, TableSet
 from daymart.plans.warehouse import MODELS, Warehouse, descendants
 from daymart.sources import feeds, sinks
 
@@ -209,6 +209,23 @@ def test_incremental_refresh_recovers_from_a_failed_apply(spark, sf_tiny, monkey
         assert_same_frames(inc.read(model), full.read(model))
 
 
+def test_batches_of_two_jobs_at_once_both_count(spark, sf_tiny):
+    raw_r, raw_t = jobs.raw_retail(spark, sf_tiny), jobs.raw_transport(spark, sf_tiny)
+    part = F.pmod(F.xxhash64("product_name", "capture_date"), F.lit(3))
+    one = IncrementalWarehouse(spark, fresh_root())
+    one.build(raw_r.where(part == 0), raw_t)
+    other = IncrementalWarehouse(spark, one.root)
+    one.apply_retail_batch(raw_r.where(part == 1), "b1")
+    with pytest.raises(OutdatedState):
+        TableSet.commit(other.state, other.state.files, set())
+    other.apply_retail_batch(raw_r.where(part == 2), "b2")
+    newest = IncrementalWarehouse(spark, one.root)
+    full = Warehouse(spark, fresh_root())
+    full.build(raw_r, raw_t)
+    assert newest.applied_batches() == {"b1", "b2"}
+    assert_same_frames(newest.read("fct_daily_summary"), full.read("fct_daily_summary"))
+
+
 def test_a_failed_build_leaves_the_last_tables(spark, sf_tiny):
     wh = Warehouse(spark, fresh_root())
     wh.build(jobs.raw_retail(spark, sf_tiny), jobs.raw_transport(spark, sf_tiny))
