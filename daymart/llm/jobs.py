@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import mixing, near_duplicates, neighbours, packing, quality, shards, token_matrix, toxicity, url_rules, warc
+from . import line_dedup, mixing, near_duplicates, neighbours, packing, quality, shards, token_matrix, toxicity, url_rules, warc
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -90,3 +90,10 @@ def archived_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all pages to web archives, read these back and describe every record."""
     path = f"{ensure_checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
     return warc.archived(table(spark, input_dir, "pages"), path)
+
+
+def lines_kept(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What is left of every document without the lines that at least five documents share."""
+    kept = line_dedup.line_keeps(table(spark, input_dir, "documents").select("doc_id", "text"))
+    text = line_dedup.kept_text(F.col("text"), F.col("keep"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"), "keep")
