@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import line_dedup, mixing, near_duplicates, neighbours, packing, quality, shards, token_matrix, toxicity, url_rules, warc
+from . import line_dedup, mixing, near_duplicates, neighbours, packing, quality, ranked_search, shards, token_matrix, toxicity, url_rules, warc
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def lines_kept(spark: SparkSession, input_dir: str) -> DataFrame:
     kept = line_dedup.line_keeps(table(spark, input_dir, "documents").select("doc_id", "text"))
     text = line_dedup.kept_text(F.col("text"), F.col("keep"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"), "keep")
+
+
+def best_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.best_documents(table(spark, input_dir, "documents"), table(spark, input_dir, "benchmark"))
