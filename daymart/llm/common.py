@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +44,15 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     numbers stay, so sums per part and sums within a part agree even if an
     input is split differently when read again."""
     return stored(df.withColumns({"part": F.spark_partition_id(), "pos": F.monotonically_increasing_id()}), name)
+
+
+_held: dict[str, object] = {}
+
+
+def remembered(name: str, make: Callable[[], object]) -> object:
+    """What a Python worker keeps from task to task under ``name``, made if it isn't there. Only
+    one thing is kept, so the memory of operators that run one after another doesn't add up."""
+    if name not in _held:
+        _held.clear()
+        _held[name] = make()
+    return _held[name]

@@ -7,7 +7,6 @@ whole texts."""
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import unicodedata
@@ -17,6 +16,8 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
+from .common import remembered
+
 #: Words remembered by one Python worker (about 200 bytes each).
 REMEMBERED = 1_500_000
 
@@ -85,7 +86,6 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
-@functools.cache
 def word_ids(vocabulary: str) -> WordIds:
-    """One table per vocabulary and Python process."""
-    return WordIds(vocabulary)
+    """The table of a vocabulary, kept by the Python worker until another operator needs the memory."""
+    return remembered(f"ids of {vocabulary}", lambda: WordIds(vocabulary))

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import remembered
+
 #: Weight of each skipped character, and the longest stretch that a subsequence spans.
 DECAY, SPAN = 0.75, 7
 
@@ -37,8 +39,11 @@ LANDMARKS = 160
 #: Words scored at once; each takes about a kilobyte meanwhile.
 TOGETHER = 20_000
 
-#: Word scores remembered by one Python worker.
-REMEMBERED = 1_000_000
+#: Word scores remembered by one Python worker (about 200 bytes each).
+REMEMBERED = 400_000
+
+#: Characters of text whose words are held at once; they take about ten times as many bytes.
+LOT = 4_000_000
 
 #: Single letters set apart by spaces, read as one word.
 SPELLED = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\S)")
@@ -234,7 +239,17 @@ def fitted(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "d
     return trained([{one.setdefault(w, w) for w in words_of(t)} for t in rows[text]], rows["toxic"].to_numpy() == 1)
 
 
-_scores: dict[str, dict[str, float]] = {}
+def lots(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in lots of about :data:`LOT` characters; a longer text is one of its own."""
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text or "") > LOT:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text or "")
+    if some:
+        yield some
 
 
 def scorer(model: Model | None) -> Column:
@@ -244,19 +259,21 @@ def scorer(model: Model | None) -> Column:
         return lambda text: F.lit(0.0)
     name = str(hash((model.weights.tobytes(), model.bias)))
 
+    def highest(texts: list[str | None]) -> list[float]:
+        known = remembered(f"word scores of {name}", dict)
+        held = [words_of(t) for t in texts]
+        new = list(set().union(*held).difference(known))
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = list(set().union(*held))
+        known.update(zip(new, model.word_scores(new).tolist()))
+        return [max(map(known.__getitem__, w), default=-2.0) for w in held]
+
     @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if name not in _scores:
-            _scores.clear()
-        known = _scores.setdefault(name, {})
-        for some in texts:
-            held = [words_of(t) for t in some]
-            new = list(set().union(*held).difference(known))
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set().union(*held))
-            known.update(zip(new, model.word_scores(new).tolist()))
-            yield pd.Series(model.probability(np.array([max(map(known.__getitem__, w), default=-2.0) for w in held])))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found = [x for some in lots(texts) for x in highest(some)]
+            yield pd.Series(model.probability(np.array(found, float)))
 
     return score
 
