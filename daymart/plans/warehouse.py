@@ -10,13 +10,14 @@ it. Models are the pure DataFrame functions of :mod:`daymart.operators`.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import daily, dimensions, facts, staging
 from ..operators.dimensions import STAGED_CTES_SQL
-from ..sources.commits import TableSet
+from ..sources.commits import MONTH, TableSet
 
 # Model name -> (stored table name, sub-folder, parent models). Insertion
 # order is a valid build order: parents always come first.
@@ -33,6 +34,14 @@ MODELS: dict[str, tuple[str, str, list[str]]] = {
     "fct_daily_summary": ("fct_daily_summary", "marts/core", ["fct_retail_prices", "fct_transport_usage", "dim_date"]),
 }
 
+#: Tables stored by month, and the column that has their day. A change rewrites, and a report reads, only the months it needs.
+DAY_COLUMNS = {
+    "stage_retail_prices": "capture_date",
+    "stage_transport_usage": "usage_date",
+    "fct_retail_prices": "date_key",
+    "fct_transport_usage": "date_key",
+}
+
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
@@ -64,6 +73,12 @@ def descendants(model: str) -> list[str]:
     return [m for m in MODELS if m in selected]
 
 
+def month_of(path: str) -> str | None:
+    """The month folder that ``path`` names, if it is one."""
+    last = path.rsplit("/", 1)[-1]
+    return last if last.startswith(f"{MONTH}=") else None
+
+
 class Warehouse:
     """The warehouse tables under one root folder, as last committed (see
     :mod:`daymart.sources.commits`). Building never touches files that others may be reading."""
@@ -81,10 +96,24 @@ class Warehouse:
         """A table with all its folders; incremental refreshes add one per batch."""
         return self.read_files(self.state.files, model)
 
-    def read_files(self, files: dict[str, list[str]], model: str) -> DataFrame:
+    def read_files(self, files: dict[str, list[str]], model: str, months: set[str] | None = None) -> DataFrame:
+        """A table as ``files`` has it, or only the folders of these ``months`` (see :func:`~daymart.sources.commits.month_folder`)."""
         if self.name(model) not in files:
             raise ValueError(f"{model} has not been built under {self.root}")
-        return self.spark.read.parquet(*files[self.name(model)])
+        paths = files[self.name(model)]
+        wanted = [p for p in paths if months is None or month_of(p) is None or month_of(p) in months]
+        return self.spark.read.parquet(*wanted) if wanted else self.spark.read.parquet(paths[0]).limit(0)
+
+    def store(self, files: dict[str, list[str]], model: str, df: DataFrame, add: bool = False, months: set[str] | None = None) -> list[str]:
+        """Write ``df`` to new folders and list them in ``files``: in place of the whole table, of its ``months`` or, with ``add``, beside it."""
+        name = self.name(model)
+        before = files.get(name, [])
+        kept = before if add else [p for p in before if months is not None and month_of(p) not in months]
+        written = self.state.write_months(df, name, DAY_COLUMNS[model]) if model in DAY_COLUMNS else []
+        if not written and (add or not kept):
+            written = [self.state.write(df, name)]  # also of no rows, for the columns' sake
+        files[name] = [*kept, *written]
+        return written
 
     def exists(self, model: str) -> bool:
         return self.name(model) in self.state.files
@@ -92,17 +121,28 @@ class Warehouse:
     def row_count(self, model: str) -> int:
         return self.read(model).count()
 
-    def build(self, raw_retail: DataFrame | None, raw_transport: DataFrame | None, models: Iterable[str] | None = None) -> list[tuple[str, int]]:
-        """Build ``models`` (all by default), parents first, and commit them
-        together. Parents that are not rebuilt are read as last committed. If a model
-        fails (a strict cast in staging, for example), all tables stay as they were."""
+    def build(self, raw_retail: DataFrame | None, raw_transport: DataFrame | None, models: Iterable[str] | None = None, further: dict[str, list[str]] | None = None) -> list[tuple[str, int]]:
+        """Build ``models`` (all by default) and commit them together, with ``further`` folders by table name if
+        given. Tables that don't need each other are built side by side; parents that are not rebuilt are
+        read as last committed. If a model fails (a strict cast in staging, for example), all tables stay as they were."""
         wanted = set(MODELS if models is None else models)
         selected = [m for m in MODELS if m in wanted]
         fns = _build_fns(raw_retail, raw_transport)
-        files = dict(self.state.files)
-        for name in selected:
-            df = fns[name](*[self.read_files(files, p) for p in MODELS[name][2]])
-            files[self.name(name)] = [self.state.write(df, self.name(name))]
+        files = dict(self.state.files) | (further or {})
+        begun: dict[str, Future] = {}
+
+        def make(model: str) -> None:
+            parents = MODELS[model][2]
+            for parent in parents:
+                if parent in begun:
+                    begun[parent].result()
+            self.store(files, model, fns[model](*[self.read_files(files, p) for p in parents]))
+
+        with ThreadPoolExecutor(len(selected) or 1) as pool:
+            for model in selected:  # parents first
+                begun[model] = pool.submit(make, model)
+        for made in begun.values():
+            made.result()
         # Batches applied before a new retail staging table are no longer part of it.
         self.state.commit(files, set() if "stage_retail_prices" in selected else self.state.batches)
         return [(m, self.row_count(m)) for m in selected]

@@ -7,6 +7,7 @@ while others build, and a job that stops halfway leaves the last commit as it wa
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -20,6 +21,15 @@ COMMIT_SCHEMA = "number long, kind string, name string, value string"
 ABANDONED_S = 30
 
 
+#: The column that names a table's month folders. It is part of the path only.
+MONTH = "stored_month"
+
+
+def month_folder(day: dt.date | None) -> str:
+    """Name of the folder with the rows of ``day``'s month; rows without a date have one of their own."""
+    return f"{MONTH}={day:%Y-%m-01}" if day else f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
+
+
 class OutdatedState(RuntimeError):
     """Another job committed first, so what this one built lacks the other's changes."""
 
@@ -48,12 +58,20 @@ class TableSet:
                 self.batches.add(row["value"])
         self.number = newest or 0
 
-    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str:
+    def write(self, df: DataFrame, name: str) -> str:
         """Write ``df`` to a new folder for table ``name``; no table changes yet."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.parquet(path)
         return path
 
+    def write_months(self, df: DataFrame, name: str, day: str) -> list[str]:
+        """Like :meth:`write`, with a folder for each month of the column ``day``; returns these."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.withColumn(MONTH, F.trunc(day, "month")).write.partitionBy(MONTH).parquet(path)
+        # Any reader lists files; this one needs no schema, so it also does so where there are no rows.
+        written = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).inputFiles()
+        return [f"{path}/{month}" for month in sorted({file.split("/")[-2] for file in written})]
+
     def commit(self, files: dict[str, list[str]], batches: set[str]) -> None:
         """Make ``files`` (folders by table) and ``batches`` the new state. Raises
         :class:`OutdatedState` if another job has committed since this object last looked."""
