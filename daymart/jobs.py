@@ -9,11 +9,12 @@ output, and return the table read back from where it was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, daily, dimensions, facts, mobility, modelling, prices, quality, staging
+from .operators import approx, cleaning, daily, dimensions, facts, history, mobility, modelling, prices, quality, reporting, staging
 from .plans import checks, onboarding, publishing
+from .plans.incremental import IncrementalWarehouse
 from .plans.warehouse import MODELS, Warehouse, counts_frame
 from .session import dataset_root
 from .sources import feeds, sinks
@@ -31,6 +32,11 @@ def raw_transport(spark: SparkSession, input_dir: str) -> DataFrame:
     return feeds.read_transport(spark, feeds.table_path(input_dir, feeds.TRANSPORT_TABLE))
 
 
+def raw_releases(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The released transport values with their declared schema."""
+    return feeds.read_releases(spark, feeds.table_path(input_dir, feeds.RELEASES_TABLE))
+
+
 def raw_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     """The raw added daily feed with its declared schema."""
     return feeds.read_generic_feed(spark, feeds.table_path(input_dir, feeds.FEED_TABLE))
@@ -229,6 +235,11 @@ def quarantine_bad_transport_rows(spark: SparkSession, input_dir: str) -> DataFr
     return sinks.read_table(spark, f"{root}/quarantine_transport_use")
 
 
+def cleaned_retail_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The usable retail rows, each once, with one spelling per store and one category and brand flag per product, written as a table."""
+    return _written(spark, cleaning.cleaned_retail_prices(raw_retail(spark, input_dir)), input_dir, "cleaned_retail_prices", "retail_prices_cleaned")
+
+
 # Mobility -------------------------------------------------------------------------
 
 def mobility_by_mode_daily(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -358,6 +369,22 @@ def chained_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
     return prices.chained_price_index(staged_retail(spark, input_dir))
 
 
+def product_attribute_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Versions of each product's category, unit and own-brand flag, with the days over which they held."""
+    return history.product_attribute_history(staged_retail(spark, input_dir))
+
+
+def price_promotions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Temporary price cuts of each product at each store: when, how long and how deep."""
+    return history.price_promotions(daily_prices(spark, input_dir))
+
+
+def period_metrics_from_stored_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Captures, products and median price of every month, year and the whole feed, from one stored summary per day."""
+    days = reporting.day_summaries(staged_retail(spark, input_dir))
+    return reporting.period_metrics(_written(spark, days, input_dir, "period_metrics_from_stored_days", "retail_days"))
+
+
 # Added daily feed -----------------------------------------------------------------
 
 def stage_generic_feed(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -421,6 +448,30 @@ def warehouse_full_build(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts_frame(spark, wh.build(raw_retail(spark, input_dir), raw_transport(spark, input_dir)))
 
 
+def store_year(store: str, year: int) -> Column:
+    """Staged retail rows of a store, however it is spelled, in a year."""
+    name = F.lower(F.btrim("supermarket_name", F.lit(" ")))
+    return (name == store) & (F.year("capture_date") == year)
+
+
+def withdraw_faulty_captures(spark: SparkSession, input_dir: str, store: str = "pennywise", year: int = 2023) -> DataFrame:
+    """Build the warehouse, then take back all that a store delivered in a year; returns the daily summary."""
+    wh = IncrementalWarehouse(spark, dataset_root(spark, input_dir, "withdraw_faulty_captures"))
+    wh.build(raw_retail(spark, input_dir), raw_transport(spark, input_dir))
+    wh.withdraw_retail(store_year(store, year))
+    return wh.read("fct_daily_summary").select(
+        "date_key", "retail_observations", "supermarket_count", "category_count", "avg_price_gbp", "median_price_gbp",
+        "avg_unit_price_gbp", "transport_observations", "data_completeness",
+    )
+
+
+def retail_analysis_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The retail fact joined to its dimensions and the day's mobility, written as one flat table."""
+    wh = built_warehouse(spark, input_dir, "retail_analysis_table")
+    df = reporting.retail_analysis_table(*(wh.read(m) for m in ("fct_retail_prices", "dim_product", "dim_supermarket", "fct_daily_summary")))
+    return _written(spark, df, input_dir, "retail_analysis_table", "retail_analysis")
+
+
 REBUILD_EXAMPLE_MODEL = "stage_transport_usage"
 
 

@@ -9,15 +9,18 @@ it. Models are the pure DataFrame functions of :mod:`daymart.operators`.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import daily, dimensions, facts, staging
 from ..operators.dimensions import STAGED_CTES_SQL
-from ..sources.commits import MONTH, TableSet
+from ..sources.commits import MONTH, NO_MONTH, TableSet, month_folder
 
 # Model name -> (stored table name, sub-folder, parent models). Insertion
 # order is a valid build order: parents always come first.
@@ -115,6 +118,26 @@ class Warehouse:
         files[name] = [*kept, *written]
         return written
 
+    def read_period(self, model: str, first: dt.date, last: dt.date) -> DataFrame:
+        """The rows of a table stored by month from ``first`` to ``last``, from the folders of these months."""
+        months = {month_folder(dt.date(m // 12, m % 12 + 1, 1)) for m in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)}
+        return self.read_files(self.state.files, model, months).where(F.col(DAY_COLUMNS[model]).between(first, last))
+
+    def stored_months(self) -> dict[str, set[str]]:
+        """The month folders of each table that is stored by month."""
+        return {model: {p for p in self.state.files.get(self.name(model), []) if month_of(p)} for model in DAY_COLUMNS}
+
+    def month_report(self, models: list[str], before: dict[str, set[str]]) -> DataFrame:
+        """What is stored for each table and month, and whether that changed since ``before`` (see :meth:`stored_months`)."""
+        now, reports = self.stored_months(), []
+        for model in models:
+            changed = sorted({month_of(p) for p in now[model] ^ before[model]})
+            day = F.col(DAY_COLUMNS[model])
+            months = self.read(model).groupBy(F.trunc(day, "month").alias("month")).agg(F.count(F.lit(1)).alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+            folder = F.concat(F.lit(f"{MONTH}="), F.coalesce(F.col("month").cast("string"), F.lit(NO_MONTH)))
+            reports.append(months.select(F.lit(model).alias("table_name"), "month", "row_count", "first_date", "last_date", folder.isin(changed).alias("touched")))
+        return reduce(DataFrame.unionByName, reports)
+
     def exists(self, model: str) -> bool:
         return self.name(model) in self.state.files
 

@@ -24,10 +24,13 @@ ABANDONED_S = 30
 #: The column that names a table's month folders. It is part of the path only.
 MONTH = "stored_month"
 
+#: Spark's name for the folder of rows without a month.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 def month_folder(day: dt.date | None) -> str:
     """Name of the folder with the rows of ``day``'s month; rows without a date have one of their own."""
-    return f"{MONTH}={day:%Y-%m-01}" if day else f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
+    return f"{MONTH}={day:%Y-%m-01}" if day else f"{MONTH}={NO_MONTH}"
 
 
 class OutdatedState(RuntimeError):

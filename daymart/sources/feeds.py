@@ -39,6 +39,8 @@ TRANSPORT_RAW_SCHEMA = StructType(
     ]
 )
 
+RELEASES_RAW_SCHEMA = StructType([StructField("published_on", DateType()), *TRANSPORT_RAW_SCHEMA.fields])
+
 FEED_RAW_SCHEMA = StructType(
     [
         StructField("date_column", DateType()),
@@ -49,6 +51,7 @@ FEED_RAW_SCHEMA = StructType(
 
 RETAIL_TABLE = "retail_price_captures"
 TRANSPORT_TABLE = "transport_use"
+RELEASES_TABLE = "transport_releases"
 FEED_TABLE = "feed_observations"
 
 
@@ -79,6 +82,11 @@ def read_transport(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, TRANSPORT_RAW_SCHEMA)
 
 
+def read_releases(spark: SparkSession, path: str) -> DataFrame:
+    """Released transport values, each with the day of its release."""
+    return read_parquet(spark, path, RELEASES_RAW_SCHEMA)
+
+
 def read_generic_feed(spark: SparkSession, path: str) -> DataFrame:
     """The raw added daily feed with its declared schema."""
     return read_parquet(spark, path, FEED_RAW_SCHEMA)
