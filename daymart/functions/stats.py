@@ -30,8 +30,10 @@ EXACT_MEAN_TYPE = "decimal(38,18)"
 def exact_mean(col: Column) -> Column:
     """Mean of a double column, summed and divided in decimal arithmetic so
     the result does not depend on row order or partitioning (a double sum
-    can land either side of a label threshold such as 0.9)."""
-    return (F.sum(col.cast(EXACT_MEAN_TYPE)) / F.count(col)).cast("double")
+    can land either side of a label threshold such as 0.9). A NaN or infinite
+    value makes the mean what it is for doubles."""
+    finite = F.when(col - col == 0, col)
+    return F.when(F.count(finite) < F.count(col), F.avg(col)).otherwise((F.sum(finite.cast(EXACT_MEAN_TYPE)) / F.count(col)).cast("double"))
 
 
 def grouped_median(
@@ -48,6 +50,7 @@ def grouped_median(
 
     ``mode``:
       * ``"double"``: the average of the two middle values, as a double.
+      * ``"decimal"``: for a decimal column, the exact average, with one more decimal place.
       * ``"decimal_trunc"``: for a decimal column, the average truncated toward
         zero to the column's scale, keeping the column's decimal type.
 
@@ -93,6 +96,8 @@ def grouped_median(
         total = lo + hi
         trunc = F.when(total >= 0, F.floor(total / 2)).otherwise(F.ceil(total / 2)).cast("decimal(38,0)")
         median = (trunc / F.lit(scale)).cast(DecimalType(dtype.precision, dtype.scale))
+    elif mode == "decimal" and isinstance(dtype, DecimalType):
+        median = ((F.col("_lo") + F.col("_hi")) * F.lit(5)).cast("decimal(38,10)") / F.lit(10)
     elif isinstance(dtype, DecimalType):
         median = ((F.col("_lo") + F.col("_hi")) / F.lit(2)).cast("double")
     else:

@@ -181,9 +181,10 @@ def store_name_variants(raw_retail: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(stg_retail: DataFrame, factor: float = 10.0) -> DataFrame:
+def price_outliers(stg_retail: DataFrame, factor: int = 10) -> DataFrame:
     """Staged rows whose price is above ``factor`` times, or below
-    1/``factor`` of, the product's exact median price over all its rows.
+    1/``factor`` of, the product's exact median price over all its rows. Prices
+    are compared as exact decimals: ten times 0.11 is 1.10 and no outlier.
 
     The median comes from per-(product, price) counts, so a product with a
     huge share of rows costs one row per distinct price. Joining the
@@ -191,18 +192,18 @@ def price_outliers(stg_retail: DataFrame, factor: float = 10.0) -> DataFrame:
     into a broadcast when the median table is small and splits when one
     product is skewed."""
     rows = stg_retail.where(F.col("product_name").isNotNull() & F.col("price_gbp").isNotNull())
-    typical = grouped_median(rows, ["product_name"], "price_gbp", alias="typical_price", mode="double")
-    price = F.col("price_gbp").cast("double")
-    t = F.col("typical_price")
+    typical = grouped_median(rows, ["product_name"], "price_gbp", alias="_typical", mode="decimal")
+    exact, usual = F.col("price_gbp"), F.col("_typical")
+    price, t = exact.cast("double"), usual.cast("double")
     return (
         rows.join(typical, "product_name")
-        .where((price > t * F.lit(factor)) | (price < t / F.lit(factor)))
+        .where((exact > usual * F.lit(factor)) | (exact * F.lit(factor) < usual))
         .select(
             "capture_date",
             "supermarket_name",
             "product_name",
             "price_gbp",
-            "typical_price",
+            t.alias("typical_price"),
             F.when(t != 0, price / t).alias("ratio"),
         )
     )
@@ -254,9 +255,10 @@ PRICE_UPPER_BOUND = 1_000_000
 
 
 def retail_problems(raw_retail: DataFrame) -> Column:
-    """Problem codes of a raw retail row, in a fixed order."""
-    p = F.col("price_gbp")
-    u = F.col("price_unit_gbp")
+    """Problem codes of a raw retail row, in a fixed order. Prices are judged as staging
+    will round them, so 999999.99999 is out of range."""
+    p = F.round("price_gbp", 4)
+    u = F.round("price_unit_gbp", 4)
     out_of_range = (p < 0) | (p >= PRICE_UPPER_BOUND) | (u < 0) | (u >= PRICE_UPPER_BOUND)
     checks = [
         F.col("capture_date").isNull(),
@@ -396,13 +398,13 @@ PRICE_OUTLIERS_SQL = f"""
 with {STAGED_CTES_SQL},
 rows_ as (select * from stg_retail_prices where product_name is not null and price_gbp is not null),
 typical as (
-    select product_name, quantile_cont(cast(price_gbp as double), 0.5) as typical_price
+    select product_name, quantile_disc(price_gbp, 0.5) + quantile_disc(-price_gbp, 0.5) * -1 as twice
     from rows_ group by product_name
 )
-select r.capture_date, r.supermarket_name, r.product_name, r.price_gbp, t.typical_price,
-    case when t.typical_price <> 0 then cast(r.price_gbp as double) / t.typical_price end as ratio
+select r.capture_date, r.supermarket_name, r.product_name, r.price_gbp, cast(t.twice as double) / 2 as typical_price,
+    case when t.twice <> 0 then cast(r.price_gbp as double) / (cast(t.twice as double) / 2) end as ratio
 from rows_ r join typical t using (product_name)
-where cast(r.price_gbp as double) > t.typical_price * 10 or cast(r.price_gbp as double) < t.typical_price / 10
+where 2 * r.price_gbp > t.twice * 10 or 20 * r.price_gbp < t.twice
 """
 
 QUARANTINE_BAD_RETAIL_ROWS_SQL = """

@@ -59,8 +59,9 @@ _EMPTY_MARK = "\u0000"
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back a table written by :func:`write_csv` with its own types: an
-    unquoted empty field is NULL, a quoted one an empty string."""
-    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK)
+    unquoted empty field is NULL, a quoted one an empty string. Quoted texts may
+    hold line breaks, so each file is read by one task."""
+    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK, multiLine="true", lineSep="\n")
     df = spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(path)
     return df.select(
         *[
