@@ -500,6 +500,12 @@ def publish_catalog_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     return publishing.publish_catalog(wh)
 
 
+def warehouse_data_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the warehouse with its column descriptions and list these, with how many values each column lacks."""
+    publishing.publish_catalog(built_warehouse(spark, input_dir, "warehouse_data_dictionary"))
+    return publishing.data_dictionary(spark)
+
+
 EXPORT_EXAMPLE_MODEL = "dim_transport_type"
 
 

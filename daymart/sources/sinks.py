@@ -83,19 +83,31 @@ def row_count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def publish_view(spark: SparkSession, folders: list[str], name: str) -> None:
-    """Register the Parquet ``folders`` of a table as the view ``name``, replacing
+def in_one_scan(folders: list[str]) -> list[str]:
+    """Path patterns for ``folders``, those beside each other in one."""
+    beside: dict[str, list[str]] = {}
+    for folder in folders:
+        parent, name = folder.rsplit("/", 1)
+        beside.setdefault(parent, []).append(name)
+    return [f"{parent}/{names[0] if len(names) == 1 else '{' + ','.join(names) + '}'}" for parent, names in beside.items()]
+
+
+def publish_view(spark: SparkSession, folders: list[str], name: str, descriptions: dict[str, str]) -> None:
+    """Register the Parquet ``folders`` of a table as the view ``name`` with a description of each column, replacing
     an earlier one. The catalog keeps it, so other sessions can query it."""
-    rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {rows}")
+    columns = spark.read.parquet(folders[0]).columns
+    described = ", ".join(f"`{c}` COMMENT '{descriptions[c].replace(chr(39), chr(92) + chr(39))}'" for c in columns)
+    rows = " UNION ALL ".join(f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM parquet.`{paths}`" for paths in in_one_scan(folders))
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` ({described}) AS {rows}")
 
 
-def publish_table(df: DataFrame, name: str) -> None:
-    """Store ``df`` as the table ``name``, replacing an earlier definition. The
+def publish_table(df: DataFrame, name: str, descriptions: dict[str, str]) -> None:
+    """Store ``df`` as the table ``name`` with a description of each column, replacing an earlier definition. The
     rows go to a new folder, so queries on the earlier table can finish, and
     another session can publish the name again."""
     path = f"{warehouse_root(df.sparkSession)}/published/{name}-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    described = df.select(*(F.col(c).alias(c, metadata={"comment": descriptions[c]}) for c in df.columns))
+    described.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
 def preview(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
