@@ -3,7 +3,7 @@
 import pytest
 
 from daymart import jobs
-from daymart.operators import mobility, modelling, prices, quality
+from daymart.operators import cleaning, history, mobility, prices, quality
 
 from .oracle import assert_same_rows, duck_connection
 
@@ -32,6 +32,9 @@ CASES = [
     ("price_spread_across_stores", jobs.price_spread_across_stores, prices.PRICE_SPREAD_ACROSS_STORES_SQL),
     ("own_brand_share_by_store_month", jobs.own_brand_share_by_store_month, prices.OWN_BRAND_SHARE_BY_STORE_MONTH_SQL),
     ("top_price_risers", jobs.top_price_risers, prices.TOP_PRICE_RISERS_SQL),
+    ("cleaned_retail_prices", jobs.cleaned_retail_prices, cleaning.CLEANED_RETAIL_PRICES_SQL),
+    ("product_attribute_history", jobs.product_attribute_history, history.PRODUCT_ATTRIBUTE_HISTORY_SQL),
+    ("price_promotions", jobs.price_promotions, history.PRICE_PROMOTIONS_SQL),
     ("store_price_index", jobs.store_price_index, prices.STORE_PRICE_INDEX_SQL),
 ]
 
