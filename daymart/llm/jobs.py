@@ -45,9 +45,10 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, sources weighing 5, 2 and 1 in turn."""
+    """How many words the mix takes of each document and in which output shards they stand, sources weighing 5, 2 and 1 in turn."""
     mix = mixing.mixed(table(spark, input_dir, "documents"))
-    return mix.select("doc_id", "size", "source_size", "target", "taken")
+    shards = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda run: run["shards"]))))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", shards.alias("shards"))
 
 
 #: Tokens in a training sequence.

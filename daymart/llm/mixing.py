@@ -7,14 +7,15 @@ so that small ones are met in total and each has its chance. Every
 slot draws its output shard, so a source's counts over the shards are a
 multinomial draw with a fixed total. Slots number a source's blocks through a
 pseudorandom permutation, round after round, so no block is taken again before
-all others have been. Slots and blocks meet in a join on the block's index."""
+all others have been. Slots and blocks meet in a join on the block's index, and
+each stretch of a document knows the output shards that its words stand in."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WORD, numbered, stored, words
+from .common import WORD, stored, words
 
 #: Primes that step through a source's blocks; one that doesn't divide their number visits each once.
 STEPS = (1048583, 1299709, 1500007)
@@ -23,6 +24,9 @@ STEPS = (1048583, 1299709, 1500007)
 SLOTS_PER_ROW = 65536
 
 
+#: Documents are laid end to end in the order of a hash, in this many parts that are added up side by side.
+PARTS = 1024
+
 #: Blocks that a source is cut into at least, if it has as many words.
 LEAST_BLOCKS = 8
 
@@ -78,37 +82,43 @@ def drawn_slots(targets: DataFrame, block: int, per_shard: int, seed: int) -> Da
 
 def mixed(
     docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, block: int = 128, per_shard: int = 8192,
-    seed: int = 17, text: str = "text", source: str = "source", keep: tuple[str, ...] = ("doc_id",),
+    seed: int = 17, text: str = "text", source: str = "source", keep: tuple[str, ...] = ("doc_id",), order: Column | None = None,
 ) -> DataFrame:
     """What the mix takes of every document.
 
     Returns the ``keep`` columns with ``size`` (words of the text; none for
     NULL), ``source_size``, ``target``, ``taken`` (words taken, repeats
     counted; at most ``most`` times the size) and ``runs``, the document's
-    stretches of words as structs of ``block``, ``length`` and ``uses``. A
+    stretches of words as structs of ``block``, ``length``, ``uses`` and ``shards`` (one output shard for each use). A
     source's taken words differ from its target by less than a block or
-    two; blocks have ``block`` words, or an eighth of a source that is smaller than eight of them. The same input in the same files gives the same mix. Documents
+    two; blocks have ``block`` words, or an eighth of a source that is smaller than eight of them. Documents are taken in the ``order`` of a hash, of all columns if none is
+    given: the same rows give the same mix, however they are stored. Documents
     without words are returned with nothing taken; NULL is a source like any other."""
-    rows = numbered(docs.select(*keep, F.col(source).cast("string").alias("__source"), F.size(words(F.col(text))).cast("long").alias("size")), "mix-sizes")
+    order = F.xxhash64(F.lit(seed), *docs.columns) if order is None else order
+    sizes = docs.select(*keep, F.col(source).cast("string").alias("__source"), F.size(words(F.col(text))).cast("long").alias("size"), order.alias("order"))
+    rows = stored(sizes.withColumns({"part": F.pmod("order", F.lit(PARTS)), "pos": F.monotonically_increasing_id()}), "mix-sizes")
     targets = stored(source_targets(rows.select(F.col("__source").alias("source"), "size"), weights, most), "mix-targets")
-    uses = drawn_slots(targets, block, per_shard, seed).groupBy("source", "block").agg(F.count(F.lit(1)).alias("uses")).toDF("__of", "__block", "uses")
+    uses = drawn_slots(targets, block, per_shard, seed).groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards")).toDF("__of", "__block", "shards")
 
     earlier = Window.partitionBy("__source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     cut = block_length(F.sum("n").over(Window.partitionBy("__source")), block)
     bases = rows.groupBy("__source", "part").agg(F.sum("size").alias("n")).select("__source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"), cut.alias("cut"))
     bases = stored(bases.select(F.col("__source").alias("base_source"), F.col("part").alias("base_part"), "base", "cut"), "mix-bases")
-    within = Window.partitionBy("part", "__source").orderBy("pos")
+    within = Window.partitionBy("part", "__source").orderBy("order", "pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("end", F.sum("size").over(within)).join(
         bases, (F.col("part") == F.col("base_part")) & F.col("__source").eqNullSafe(F.col("base_source"))
     ).withColumns({"end": F.col("base") + F.col("end"), "start": F.col("base") + F.col("end") - F.col("size")})
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / F.col("cut")), F.floor((F.col("end") - 1) / F.col("cut"))))
     pieces = placed.select(*keep, "pos", "__source", "size", "start", "end", "cut", F.explode_outer(blocks).alias("at"))
     pieces = pieces.withColumn("length", F.least("end", (F.col("at") + 1) * F.col("cut")) - F.greatest("start", F.col("at") * F.col("cut")))
-    met = pieces.join(uses, (F.col("at") == F.col("__block")) & F.col("__source").eqNullSafe(F.col("__of")), "left").withColumn("uses", F.coalesce("uses", F.lit(0)))
+    # There are about as many blocks taken as there are blocks: too many to broadcast. Documents without words, and so without a block, are spread.
+    index = F.coalesce("at", -1 - F.pmod("pos", F.lit(PARTS)))
+    met = pieces.join(uses.hint("merge"), (index == F.col("__block")) & F.col("__source").eqNullSafe(F.col("__of")), "left")
+    met = met.withColumn("shards", F.coalesce("shards", F.array().cast("array<long>"))).withColumn("uses", F.size("shards"))
     taken = met.groupBy("pos").agg(
         *(F.first(c).alias(c) for c in (*keep, "__source", "size")),
         F.coalesce(F.sum(F.col("length") * F.col("uses")), F.lit(0)).alias("taken"),
-        F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), F.struct(F.col("at").alias("block"), "length", "uses")))).alias("runs"),
+        F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), F.struct(F.col("at").alias("block"), "length", "uses", "shards")))).alias("runs"),
     )
     out = taken.join(targets.withColumnRenamed("source", "__of"), F.col("__source").eqNullSafe(F.col("__of")))
     return out.select(*keep, "size", "source_size", "target", "taken", "runs")
@@ -119,11 +129,12 @@ def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame
     once for each time that any of its words is taken, with the words taken
     that often, in order and with the white space that follows them."""
     kept = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-documents")
-    runs = mixed(kept, text=text, keep=("__row",), **options).where("taken > 0").select("__row", "runs")
-    copies = kept.join(runs, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform("runs", lambda r: r["uses"])).cast("int"))))
-    start = lambda i: F.aggregate(F.slice("runs", 1, i), F.lit(0).cast("long"), lambda n, r: n + r["length"])
+    mix = mixed(kept, text=text, keep=("__row",), order=F.xxhash64(*docs.columns), **options)
+    runs = mix.where("taken > 0").select("__row", F.col("runs").alias("__runs"))
+    copies = kept.join(runs, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform("__runs", lambda r: r["uses"])).cast("int"))))
+    start = lambda i: F.aggregate(F.slice("__runs", 1, i), F.lit(0).cast("long"), lambda n, r: n + r["length"])
     spaced = F.regexp_extract_all(F.col(text), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    chosen = F.flatten(F.transform("runs", lambda r, i: F.when(r["uses"] >= F.col("__copy"), F.slice("__spaced", (start(i) + 1).cast("int"), r["length"].cast("int"))).otherwise(F.array().cast("array<string>"))))
-    whole = F.array_min(F.transform("runs", lambda r: r["uses"])) >= F.col("__copy")
+    chosen = F.flatten(F.transform("__runs", lambda r, i: F.when(r["uses"] >= F.col("__copy"), F.slice("__spaced", (start(i) + 1).cast("int"), r["length"].cast("int"))).otherwise(F.array().cast("array<string>"))))
+    whole = F.array_min(F.transform("__runs", lambda r: r["uses"])) >= F.col("__copy")
     copies = copies.withColumn("__spaced", F.when(whole, F.array().cast("array<string>")).otherwise(spaced))
     return copies.withColumn(text, F.when(whole, F.col(text)).otherwise(F.array_join(chosen, ""))).select(*docs.columns)

@@ -74,9 +74,9 @@ def judged(pages: DataFrame, rules: list[tuple], url: str = "url", default: str
     )
     hits = (
         tokens.join(index, "token").where(F.expr("concat(host, path) RLIKE pattern"))
-        .groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.struct("priority", F.col("verdict") == "block", "rule")).alias("hit"))
+        .groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.struct("priority", F.col("verdict") == "block", "rule")).alias("__hit"))
     )
     return (
         pages.join(hits, ["host", "path"], "left")
-        .withColumns({"rule": F.col("hit.rule"), "verdict": F.coalesce("hit.verdict", F.lit(default))}).drop("hit")
+        .withColumns({"rule": F.col("__hit.rule"), "verdict": F.coalesce("__hit.verdict", F.lit(default))}).drop("__hit")
     )
