@@ -234,9 +234,22 @@ def fitted(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "d
     marked = labels.where(F.col(key).isNotNull() & F.col(toxic).isin(0, 1)).select(F.col(key).alias("key"), F.col(toxic).alias("toxic"))
     some = [marked.where(F.col("toxic") == t).orderBy(F.xxhash64("key"), "key").limit(n) for t, n in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
     chosen = F.broadcast(some[0].union(some[1]))  # the sample's bound is the broadcast's
-    rows = docs.select(F.col(key).alias("key"), text).join(chosen, "key").select(text, "toxic").toPandas()
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, "key").repartition(1).sortWithinPartitions("key", "text")
+    found = rows.select("text", "toxic").mapInPandas(train, "weights binary, bias double, slope double, shift double").collect()
+    return Model(np.frombuffer(found[0]["weights"], np.float32), *found[0][1:]) if found else None
+
+
+def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The model of all rows of one task, whose number is bounded; nothing if there is none. This takes
+    some hundred megabytes, which a worker gives back sooner than the driver."""
     one: dict[str, str] = {}  # a word that many documents have is held once
-    return trained([{one.setdefault(w, w) for w in words_of(t)} for t in rows[text]], rows["toxic"].to_numpy() == 1)
+    documents, toxic = [], []
+    for rows in batches:
+        documents += [{one.setdefault(w, w) for w in words_of(t)} for t in rows["text"]]
+        toxic += rows["toxic"].tolist()
+    model = trained(documents, np.array(toxic) == 1) if documents else None
+    if model:
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": model.bias, "slope": model.slope, "shift": model.shift})
 
 
 def lots(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
