@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, cleaning, daily, dimensions, facts, history, mobility, modelling, prices, quality, reporting, staging
+from .operators import approx, cleaning, daily, dimensions, facts, history, mobility, modelling, prices, quality, reporting, staging, timelines
 from .plans import checks, onboarding, publishing
 from .plans.incremental import IncrementalWarehouse
 from .plans.warehouse import MODELS, Warehouse, counts_frame
@@ -379,6 +379,27 @@ def price_promotions(spark: SparkSession, input_dir: str) -> DataFrame:
     return history.price_promotions(daily_prices(spark, input_dir))
 
 
+def weekly_price_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly prices per product and store with short gaps filled, written as a table."""
+    weeks = _written(spark, timelines.weekly_prices(daily_prices(spark, input_dir)), input_dir, "weekly_price_panel", "weekly_prices")
+    return _written(spark, timelines.weekly_price_panel(weeks), input_dir, "weekly_price_panel", "weekly_price_panel")
+
+
+def price_change_decomposition(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly changes in mean shelf price, split into price moves and shifts in what was captured."""
+    return timelines.price_change_decomposition(staged_retail(spark, input_dir))
+
+
+def store_delivery_monitor(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Captures of every store and day against its own recent days, to find late or partial deliveries."""
+    return timelines.store_delivery_monitor(raw_retail(spark, input_dir))
+
+
+def past_mobility_reports(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The daily mobility figures as they stood at each month's end, beside the latest ones."""
+    return timelines.past_mobility_reports(raw_releases(spark, input_dir))
+
+
 def period_metrics_from_stored_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """Captures, products and median price of every month, year and the whole feed, from one stored summary per day."""
     days = reporting.day_summaries(staged_retail(spark, input_dir))

@@ -191,13 +191,10 @@ def price_outliers(stg_retail: DataFrame, factor: int = 10) -> DataFrame:
     per-product medians back is a shuffle join that adaptive execution turns
     into a broadcast when the median table is small and splits when one
     product is skewed."""
-    rows = stg_retail.where(F.col("product_name").isNotNull() & F.col("price_gbp").isNotNull())
-    typical = grouped_median(rows, ["product_name"], "price_gbp", alias="_typical", mode="decimal")
-    exact, usual = F.col("price_gbp"), F.col("_typical")
-    price, t = exact.cast("double"), usual.cast("double")
+    price, t = F.col("price_gbp").cast("double"), F.col("_typical").cast("double")
     return (
-        rows.join(typical, "product_name")
-        .where((exact > usual * F.lit(factor)) | (exact * F.lit(factor) < usual))
+        _with_typical_price(stg_retail, stg_retail)
+        .where(_is_outlier(factor))
         .select(
             "capture_date",
             "supermarket_name",
@@ -209,6 +206,23 @@ def price_outliers(stg_retail: DataFrame, factor: int = 10) -> DataFrame:
     )
 
 
+def without_price_outliers(stg_retail: DataFrame, typical_from: DataFrame, factor: int = 10) -> DataFrame:
+    """The rows with a product and price that :func:`price_outliers` doesn't
+    flag; ``typical_from`` has all the rows that set the products' median prices."""
+    return _with_typical_price(stg_retail, typical_from).where(~_is_outlier(factor)).drop("_typical")
+
+
+def _with_typical_price(stg_retail: DataFrame, typical_from: DataFrame) -> DataFrame:
+    priced = "product_name is not null and price_gbp is not null"
+    typical = grouped_median(typical_from.where(priced), ["product_name"], "price_gbp", alias="_typical", mode="decimal")
+    return stg_retail.where(priced).join(typical, "product_name")
+
+
+def _is_outlier(factor: int) -> Column:
+    exact, usual = F.col("price_gbp"), F.col("_typical")
+    return (exact > usual * F.lit(factor)) | (exact * F.lit(factor) < usual)
+
+
 def late_rows(df: DataFrame, order_cols: list[str], day: Column, block_rows: int = 1_000_000) -> DataFrame:
     """Rows whose ``day`` is earlier than the latest day of any row that
     arrived before them, arrival order being ``order_cols``: what orders the

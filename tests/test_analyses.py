@@ -3,7 +3,7 @@
 import pytest
 
 from daymart import jobs
-from daymart.operators import cleaning, history, mobility, prices, quality
+from daymart.operators import cleaning, history, mobility, prices, quality, timelines
 
 from .oracle import assert_same_rows, duck_connection
 
@@ -36,6 +36,9 @@ CASES = [
     ("product_attribute_history", jobs.product_attribute_history, history.PRODUCT_ATTRIBUTE_HISTORY_SQL),
     ("price_promotions", jobs.price_promotions, history.PRICE_PROMOTIONS_SQL),
     ("store_price_index", jobs.store_price_index, prices.STORE_PRICE_INDEX_SQL),
+    ("weekly_price_panel", jobs.weekly_price_panel, timelines.WEEKLY_PRICE_PANEL_SQL),
+    ("price_change_decomposition", jobs.price_change_decomposition, timelines.PRICE_CHANGE_DECOMPOSITION_SQL),
+    ("store_delivery_monitor", jobs.store_delivery_monitor, timelines.STORE_DELIVERY_MONITOR_SQL),
 ]
 
 
