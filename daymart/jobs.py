@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import approx, cleaning, daily, dimensions, facts, history, mobility, modelling, prices, quality, reporting, staging, timelines
-from .plans import checks, onboarding, publishing
+from .plans import checks, comparison, onboarding, publishing
 from .plans.incremental import IncrementalWarehouse
 from .plans.warehouse import MODELS, Warehouse, counts_frame
 from .session import dataset_root
@@ -527,6 +527,20 @@ def warehouse_data_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
     return publishing.data_dictionary(spark)
 
 
+def builds_to_compare(spark: SparkSession, input_dir: str) -> tuple[Warehouse, Warehouse]:
+    """The places of two builds: of all raw rows, and of those that pass the quarantine rules."""
+    return tuple(warehouse(spark, input_dir, f"compare_warehouse_builds/{rows}") for rows in ("all_rows", "clean_rows"))
+
+
+def compare_warehouse_builds(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the quarantine rules would change in each warehouse table. Both builds have their own place; a published warehouse stays as it is."""
+    whole, clean = builds_to_compare(spark, input_dir)
+    retail, transport = raw_retail(spark, input_dir), raw_transport(spark, input_dir)
+    whole.build(retail, transport)
+    clean.build(quality.split_retail_quarantine(retail)[1], quality.split_transport_quarantine(transport)[1])
+    return comparison.compare_builds(whole, clean)
+
+
 EXPORT_EXAMPLE_MODEL = "dim_transport_type"
 
 
