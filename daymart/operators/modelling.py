@@ -235,6 +235,16 @@ def product_matching_across_stores(raw_retail: DataFrame) -> DataFrame:
 
 # Price anomaly scores --------------------------------------------------------
 
+def _earlier_days(days: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For each day of a group, how many earlier days it has and the mean and deviation of their ``_day``."""
+    earlier = Window.partitionBy(*keys).orderBy("capture_date").rowsBetween(Window.unboundedPreceding, -1)
+    history = F.struct(
+        F.lit(name).alias("basis"), F.count("_day").over(earlier).alias("days"),
+        F.avg("_day").over(earlier).alias("mean"), F.stddev_pop("_day").over(earlier).alias("std"),
+    )
+    return days.select(*keys, "capture_date", history.alias(f"_{name}"))
+
+
 def price_anomaly_scoring(stg_retail: DataFrame, min_history: int = 5, min_log_std: float = 0.02, threshold: float = 4.0) -> DataFrame:
     """Score each capture by how far its log price lies from what is usual:
     score = |log(price) - mean| / max(std, ``min_log_std``) over daily mean log prices.
@@ -242,17 +252,17 @@ def price_anomaly_scoring(stg_retail: DataFrame, min_history: int = 5, min_log_s
     Usual is the product at the store on all earlier days; with fewer than
     ``min_history`` of these, the product at any store on all earlier days; failing that
     too, its category group over the whole feed. ``basis`` names the one used, so every
-    capture with a price, product, store and day has a score. Histories are one row per
-    day and group; adaptive execution splits a skewed product when they are joined back."""
+    capture with a price, product, store and day has a score. Both histories meet as one row per
+    product, store and day, and the captures join them once; adaptive execution splits a skewed product there."""
     rows = priced_rows(stg_retail).withColumns({"_log": log_price(F.col("price_gbp")), "_group": C.category_group(F.col("category_name"))})
     rows = rows.where(F.col("product_name").isNotNull() & F.col("supermarket_name").isNotNull())
-    out = rows
-    for name, keys in (("store", ["product_name", "supermarket_name"]), ("product", ["product_name"])):
-        earlier = Window.partitionBy(*keys).orderBy("capture_date").rowsBetween(Window.unboundedPreceding, -1)
-        days = rows.groupBy(*keys, "capture_date").agg(F.avg("_log").alias("_day"))
-        out = out.join(days.select(*keys, "capture_date", F.struct(
-            F.lit(name).alias("basis"), F.count("_day").over(earlier).alias("days"), F.avg("_day").over(earlier).alias("mean"), F.stddev_pop("_day").over(earlier).alias("std"),
-        ).alias(f"_{name}")), [*keys, "capture_date"])
+    product, pair = ["product_name"], ["product_name", "supermarket_name"]
+    store_days = rows.groupBy(*pair, "capture_date").agg(F.sum("_log").alias("_sum"), F.count("_log").alias("_n"))
+    product_days = store_days.groupBy(*product, "capture_date").agg((F.sum("_sum") / F.sum("_n")).alias("_day"))
+    histories = _earlier_days(store_days.withColumn("_day", F.col("_sum") / F.col("_n")), pair, "store").join(
+        _earlier_days(product_days, product, "product"), [*product, "capture_date"]
+    )
+    out = rows.join(histories, [*pair, "capture_date"])
     groups = rows.groupBy("_group", "capture_date").agg(F.avg("_log").alias("_day"), F.avg(F.col("_log") * F.col("_log")).alias("_square")).groupBy("_group").agg(F.struct(
         F.lit("category").alias("basis"), F.count("_day").alias("days"), F.avg("_day").alias("mean"),
         F.sqrt(F.greatest(F.lit(0.0), F.avg("_square") - F.avg("_day") * F.avg("_day"))).alias("std")).alias("_category"))
