@@ -207,3 +207,26 @@ judged as (
 select *, case when captures = 0 then 'Missing' when expected is null then 'New' when captures < expected / 2 then 'Partial' else 'Complete' end as status
 from judged
 """
+
+PAST_MOBILITY_REPORTS_SQL = """
+with listed as (
+    select * from transport_releases where published_on is not null and date is not null and transport_type is not null
+),
+months as (select distinct last_day(published_on) as as_of from listed),
+known as (
+    select as_of, date, value from months join listed on published_on <= as_of
+    qualify row_number() over (partition by as_of, date, transport_type order by published_on desc, value desc nulls last) = 1
+),
+days as (
+    select as_of, date, count(*) as types, count(value) as n, sum(cast(value as decimal(12, 6))) as total from known group by all
+),
+judged as (
+    select *, cast(total as double) / nullif(n, 0) as mean,
+        case when n = 0 then null when total >= 0.9 * n then 'Near Normal' when total >= 0.7 * n then 'Moderately Reduced'
+            when total >= 0.5 * n then 'Significantly Reduced' else 'Severely Reduced' end as label
+    from days
+)
+select a.as_of, a.date as date_key, a.types as transport_type_count, a.mean as avg_transport_usage, a.label as mobility_indicator,
+    b.mean as latest_usage, b.label as latest_indicator
+from judged a join judged b on a.date = b.date and b.as_of = (select max(as_of) from months)
+"""

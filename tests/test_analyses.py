@@ -39,6 +39,7 @@ CASES = [
     ("weekly_price_panel", jobs.weekly_price_panel, timelines.WEEKLY_PRICE_PANEL_SQL),
     ("price_change_decomposition", jobs.price_change_decomposition, timelines.PRICE_CHANGE_DECOMPOSITION_SQL),
     ("store_delivery_monitor", jobs.store_delivery_monitor, timelines.STORE_DELIVERY_MONITOR_SQL),
+    ("past_mobility_reports", jobs.past_mobility_reports, timelines.PAST_MOBILITY_REPORTS_SQL),
 ]
 
 
