@@ -1,4 +1,4 @@
-"""Web archives (WARC 1.1): writing pages and reading them back.
+"""Web archives: writing pages (as WARC 1.1) and reading them back (1.0 too).
 
 Spark's own text writer and reader carry the files, so archives may lie in any
 store that Spark reaches and large ones are read in splits. A page is an HTTP
@@ -20,8 +20,8 @@ from .common import stored
 
 VERSION = b"WARC/1.1\r\n"
 
-#: What stands between the end of one record and the fields of the next.
-BETWEEN = "\r\n\r\nWARC/1.1\r\n"
+#: What stands between the end of one record and the minor version and fields of the next.
+BETWEEN = "\r\n\r\nWARC/1."
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
@@ -124,8 +124,8 @@ def read_records(spark: SparkSession, path: str, payloads: bool = False) -> Data
         for batch in batches:
             rows = []
             for raw in batch.column(0).to_pylist():
-                head, _, block = raw.removeprefix(VERSION).partition(b"\r\n\r\n")
-                fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
+                head, _, block = raw.partition(b"\r\n\r\n")
+                fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
                 length = int(fields.get("content-length", -1))
                 whole = len(block) >= length >= 0 and not block[length:].strip(b"\r\n")
                 block = block[:length] if whole else None
