@@ -172,37 +172,38 @@ def nearest(vectors: DataFrame, is_query, top: int = 20, width: int = 128, key:
     product in double precision; ties go to the smaller id. A wider beam finds
     more of the true neighbours. Rows without a key, and vectors that are NULL, empty, all zero or hold a NULL or
     non-finite component, take no part. However often a key occurs, it is one query and takes one
-    rank; with several vectors it is as near as the nearest of them."""
+    rank; with several vectors it is as near as the nearest of them. Only vectors of equal length are compared."""
     usable = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(vector, lambda v: v != 0)
     rows = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & usable).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("v"), is_query.alias("q"))
     rows = written(rows.groupBy("id", "v").agg(F.max("q").alias("q")), "vectors")
     shards = max(1, math.ceil(rows.count() / SHARD))
-    stored = rows.select(F.pmod(F.xxhash64("id", "v"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "v")
-    asked = rows.where("q").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "v")
+    stored = rows.select(F.pmod(F.xxhash64("id", "v"), F.lit(shards)).cast("int").alias("shard"), F.size("v").alias("size"), F.lit(False).alias("asks"), "id", "v")
+    asked = rows.where("q").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.size("v").alias("size"), F.lit(True).alias("asks"), "id", "v")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         current, shard = None, None
         for batch in batches:
-            ids, asks, number = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "asks", "shard"))
-            v = batch.column("v").flatten().to_numpy().reshape(len(batch), -1)
-            state = 2 * number.astype(np.int64) + asks
-            cuts = [0, *(np.flatnonzero(np.diff(state)) + 1).tolist(), len(batch)]
+            ids, asks, number, size = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "asks", "shard", "size"))
+            components, starts = batch.column("v").flatten().to_numpy(), np.cumsum([0, *size.tolist()])
+            changes = (np.diff(number) != 0) | (np.diff(size) != 0) | (asks[1:] != asks[:-1])
+            cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
             for a, b in zip(cuts, cuts[1:]):
                 if a == b:
                     continue
-                if number[a] != current:
-                    current, held, shard = number[a], [], None
+                v = components[starts[a] : starts[b]].reshape(b - a, -1)
+                if (number[a], size[a]) != current:
+                    current, held, shard = (number[a], size[a]), [], None
                 if not asks[a]:
-                    held.append((ids[a:b], v[a:b]))
+                    held.append((ids[a:b], v))
                 elif held:
                     if shard is None:
                         shard = Shard(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]), top)
-                    found = list(shard.answers(ids[a:b], v[a:b], width))
+                    found = list(shard.answers(ids[a:b], v, width))
                     if found:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
-    found = stored.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(search, "query_id long, vec_id long, score double")
+    found = stored.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "size", "asks").mapInArrow(search, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
