@@ -46,6 +46,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+#: How many files one task may write at a time. A table stored by month has a file open for each month.
+OPEN_FILES_CONF, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 100
+
+
+def write_folders_unsorted(spark: SparkSession) -> None:
+    """Let tasks that write one folder per value keep a file open for each, up to :data:`OPEN_FILES`. Otherwise
+    Spark first sorts all rows of a task by folder, which spills large tables to disk. A limit
+    that the session already has stands."""
+    if int(spark.conf.get(OPEN_FILES_CONF, "0")) == 0:
+        spark.conf.set(OPEN_FILES_CONF, str(OPEN_FILES))
+
+
 def build_session(app_name: str = "daymart", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with adaptive execution on, for command-line use."""
     builder = SparkSession.builder.appName(app_name)

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from ..operators import daily, staging
 from ..plans.incremental import rows_on_dates, upsert_by_key
+from ..session import write_folders_unsorted
 from ..sources.commits import TableSet
 from ..sources import feeds
 
@@ -101,6 +102,7 @@ def _rollup_batch_handler(
         # overwrite replaces only this batch's partitions, so a replayed batch
         # does not add its rows twice, and later batches read only the
         # partitions of the days they touch.
+        write_folders_unsorted(spark)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
