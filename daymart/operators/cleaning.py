@@ -35,7 +35,7 @@ def cleaned_retail_prices(raw_retail: DataFrame) -> DataFrame:
     categories, brands = (most_frequent(said, "product_name", c) for c in ("category_name", "is_own_brand"))
     products = categories.join(brands, "product_name", "full")
     cleaned = rows.drop("supermarket_name", "category_name", "is_own_brand").join(stores, "_store").join(products, "product_name", "left")
-    return cleaned.select(
+    typed = cleaned.select(
         "capture_date",
         "supermarket_name",
         "product_name",
@@ -44,7 +44,9 @@ def cleaned_retail_prices(raw_retail: DataFrame) -> DataFrame:
         strict_cast(F.col("price_unit_gbp"), DECIMAL_10_4, "price_unit_gbp").alias("price_unit_gbp"),
         "unit",
         "is_own_brand",
-    ).distinct()
+    )
+    # Dealt by all columns: by product alone, one task would get all rows of a very common one.
+    return typed.repartition(*typed.columns).distinct()
 
 
 # Reference SQL (DuckDB dialect); see staging for the conventions.

@@ -5,6 +5,7 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from daymart import jobs
 from daymart.operators import approx, cleaning, dimensions, facts, history, mobility, prices, quality, reporting, staging
@@ -171,3 +172,14 @@ def test_periods_from_stored_days_are_close(spark, sf_small):
     assert (whole["period_start"], whole["captures"], whole["priced"]) == (staged["capture_date"].min(), len(staged), len(known))
     assert abs(whole["products"] / staged["product_name"].nunique() - 1) < 0.05
     assert known[int(len(known) * 0.49)] <= whole["median_price"] <= known[int(len(known) * 0.51)]
+
+
+def test_a_common_product_is_cleaned_by_several_tasks(spark):
+    made_up = [(dt.datetime(2024, 1, 1, 0, i), "Aldi", "Milk", "Dairy", 1.0, 1.0, "l", True) for i in range(50)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        cleaned = cleaning.cleaned_retail_prices(spark.createDataFrame(made_up, feeds.RETAIL_RAW_SCHEMA))
+        assert cleaned.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset(setting)
