@@ -36,16 +36,21 @@ def retail_repeated_rows(raw_retail: DataFrame) -> DataFrame:
 
 def retail_key_collisions(stg_retail: DataFrame) -> DataFrame:
     """Staged keys held by two or more rows, with how many distinct prices and
-    categories hide behind each."""
+    categories hide behind each.
+
+    Most keys have one row. They are dropped before distinct values are counted, which
+    copies every row once per counted column."""
+    key = "retail_price_key"
+    combinations = stg_retail.where(F.col(key).isNotNull()).groupBy(key, "price_gbp", "category_name").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        stg_retail.where(F.col("retail_price_key").isNotNull())
-        .groupBy("retail_price_key")
+        combinations.withColumn("_rows", F.sum("_n").over(Window.partitionBy(key)))
+        .where(F.col("_rows") >= 2)
+        .groupBy(key)
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("_n").alias("rows"),
             F.count_distinct("price_gbp").alias("distinct_prices"),
             F.count_distinct("category_name").alias("distinct_categories"),
         )
-        .where(F.col("rows") >= 2)
     )
 
 

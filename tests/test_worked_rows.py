@@ -183,3 +183,11 @@ def test_a_common_product_is_cleaned_by_several_tasks(spark):
         assert cleaned.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.unset(setting)
+
+
+def test_only_repeated_keys_are_copied_to_count_their_distinct_values(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 2, None), ("b", 1, "x"), (None, 1, "x"), (None, 1, "x")]
+    found = quality.retail_key_collisions(spark.createDataFrame(rows, "retail_price_key string, price_gbp int, category_name string"))
+    assert [tuple(r) for r in found.collect()] == [("a", 3, 2, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan.split("Expand")[1]
