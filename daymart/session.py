@@ -50,6 +50,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 OPEN_FILES_CONF, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 100
 
 
+#: How tables are written. Hashed keys are most of the large ones; Zstandard halves them, Spark's default codec can't.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
+
 def write_folders_unsorted(spark: SparkSession) -> None:
     """Let tasks that write one folder per value keep a file open for each, up to :data:`OPEN_FILES`. Otherwise
     Spark first sorts all rows of a task by folder, which spills large tables to disk. A limit

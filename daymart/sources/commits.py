@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import PARQUET_OPTIONS, write_folders_unsorted
+
 COMMIT_SCHEMA = "number long, kind string, name string, value string"
 
 #: Seconds after which a commit that was begun and can't be read counts as left by a stopped job.
@@ -64,13 +66,14 @@ class TableSet:
     def write(self, df: DataFrame, name: str) -> str:
         """Write ``df`` to a new folder for table ``name``; no table changes yet."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.options(**PARQUET_OPTIONS).parquet(path)
         return path
 
     def write_months(self, df: DataFrame, name: str, day: str) -> list[str]:
         """Like :meth:`write`, with a folder for each month of the column ``day``; returns these."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.withColumn(MONTH, F.trunc(day, "month")).write.partitionBy(MONTH).parquet(path)
+        write_folders_unsorted(self.spark)
+        df.withColumn(MONTH, F.trunc(day, "month")).write.options(**PARQUET_OPTIONS).partitionBy(MONTH).parquet(path)
         # Any reader lists files; this one needs no schema, so it also does so where there are no rows.
         written = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).inputFiles()
         return [f"{path}/{month}" for month in sorted({file.split("/")[-2] for file in written})]

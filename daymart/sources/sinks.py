@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from ..session import warehouse_root
+from ..session import PARQUET_OPTIONS, warehouse_root
 
 CSV_OPTIONS = {
     "header": "true",
@@ -32,7 +32,7 @@ CSV_OPTIONS = {
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to ``path`` as Parquet, replacing earlier output."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**PARQUET_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -107,7 +107,7 @@ def publish_table(df: DataFrame, name: str, descriptions: dict[str, str]) -> Non
     another session can publish the name again."""
     path = f"{warehouse_root(df.sparkSession)}/published/{name}-{uuid.uuid4().hex}"
     described = df.select(*(F.col(c).alias(c, metadata={"comment": descriptions[c]}) for c in df.columns))
-    described.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    described.write.mode("overwrite").format("parquet").options(path=path, **PARQUET_OPTIONS).saveAsTable(name)
 
 
 def preview(spark: SparkSession, path: str, n: int = 10) -> DataFrame:

@@ -1,11 +1,13 @@
 """Whole-warehouse builds, rebuilds, checks, incremental refresh and I/O."""
 
 import datetime as dt
+import glob
 import hashlib
 import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from daymart.plans.warehouse import MODELS, Warehouse, descendants
 from daymart.sources import feeds, sinks
 
 from .oracle import assert_same_frames, duck_connection
+from daymart.session import OPEN_FILES, OPEN_FILES_CONF
+from daymart.sources.commits import TableSet
 
 
 def fresh_root():
@@ -251,3 +255,18 @@ def test_jobs_on_one_input_run_side_by_side(spark, sf_tiny):
     with ThreadPoolExecutor(3) as pool:
         jobs_run = [pool.submit(lambda f=f: f(spark, sf_tiny).count()) for f in (jobs.warehouse_output_checks, jobs.export_table_csv, jobs.preview_table_rows)]
         assert all(j.result() > 0 for j in jobs_run)
+
+
+def test_months_are_written_unsorted_and_with_small_keys(spark, tmp_path):
+    spark.conf.unset(OPEN_FILES_CONF)
+    rows = spark.sql("select date_add(date'2024-01-01', cast(id % 60 as int)) as day, md5(cast(id as string)) as key from range(300)")
+    folders = TableSet(spark, str(tmp_path)).write_months(rows, "made_up", "day")
+    assert spark.conf.get(OPEN_FILES_CONF) == str(OPEN_FILES)
+    assert spark.read.parquet(*folders).count() == 300
+    files = [f for folder in folders for f in glob.glob(f"{folder}/*.parquet")]
+    assert {pq.read_metadata(f).row_group(0).column(1).compression for f in files} == {"ZSTD"}
+    # A limit of the session's own stands.
+    spark.conf.set(OPEN_FILES_CONF, "7")
+    TableSet(spark, str(tmp_path)).write_months(rows, "made_up", "day")
+    assert spark.conf.get(OPEN_FILES_CONF) == "7"
+    spark.conf.unset(OPEN_FILES_CONF)
