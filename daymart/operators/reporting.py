@@ -16,14 +16,21 @@ ANALYSIS_COLUMNS = [
 ]
 
 
+#: From this many products on, their lookup is not sent whole to every task.
+MANY_PRODUCTS = 300_000
+
+
 def retail_analysis_table(fct_retail: DataFrame, dim_product: DataFrame, dim_supermarket: DataFrame, summary: DataFrame) -> DataFrame:
     """Every row of the retail fact with what the dimensions and the daily summary say about its product,
     store and day; NULL where these are unknown.
 
     Products are looked up by all four attributes, NULL equal to NULL. The lookups are left joins of unique rows, so no
-    row is lost or doubled, and Spark splits the fact's rows of a very common product."""
+    row is lost or doubled, and Spark splits the fact's rows of a very common product. Each task then keeps its
+    share of many products in memory, which spares sorting the fact."""
     attributes = ["product_name", "category_name", "unit", "is_own_brand"]
     products = dim_product.select(*(F.col(c).alias(f"_{c}") for c in attributes), "category_group", "is_perishable", "unit_type")
+    if products.count() >= MANY_PRODUCTS:
+        products = products.hint("shuffle_hash")
     # A product always has a name: with "=" there, rows without one needn't be looked up.
     same = [F.col(c) == F.col(f"_{c}") if c == "product_name" else F.col(c).eqNullSafe(F.col(f"_{c}")) for c in attributes]
     stores = dim_supermarket.select("supermarket_name", "store_format", "market_segment", "is_discounter")

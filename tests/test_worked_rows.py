@@ -191,3 +191,14 @@ def test_only_repeated_keys_are_copied_to_count_their_distinct_values(spark):
     assert [tuple(r) for r in found.collect()] == [("a", 3, 2, 1)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan.split("Expand")[1]
+
+
+def test_analysis_table_with_many_products_doesnt_sort_the_fact(spark, monkeypatch):
+    staged = staging.stage_retail_prices(spark.createDataFrame(RETAIL, feeds.RETAIL_RAW_SCHEMA))
+    days = spark.createDataFrame([(D(2020, 1, 20), "made up", 0.5)], "date_key date, covid_period string, avg_transport_usage double")
+    build = lambda: reporting.retail_analysis_table(facts.fct_retail_prices(staged), dimensions.dim_product(staged), dimensions.dim_supermarket(staged), days)
+    expected = sorted(map(repr, build().collect()))
+    monkeypatch.setattr(reporting, "MANY_PRODUCTS", 1)
+    many = build()
+    assert "ShuffledHashJoin" in many._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, many.collect())) == expected
