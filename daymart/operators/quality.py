@@ -26,9 +26,14 @@ RAW_RETAIL_COLUMNS = [
 
 def retail_repeated_rows(raw_retail: DataFrame) -> DataFrame:
     """Distinct raw rows that occur at least twice, with their copy count
-    (NULL equals NULL; text compared exactly)."""
+    (NULL equals NULL; text compared exactly).
+
+    Rows are dealt out before they are counted. Few are repeated, so a count per input
+    file first would hold nearly all of its rows in memory."""
+    exact = [name for name, kind in raw_retail.select(*RAW_RETAIL_COLUMNS).dtypes if kind not in ("double", "float")]
     return (
-        raw_retail.groupBy(*RAW_RETAIL_COLUMNS)
+        raw_retail.repartition(*exact)
+        .groupBy(*RAW_RETAIL_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

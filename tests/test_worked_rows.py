@@ -202,3 +202,13 @@ def test_analysis_table_with_many_products_doesnt_sort_the_fact(spark, monkeypat
     many = build()
     assert "ShuffledHashJoin" in many._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(repr, many.collect())) == expected
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_counted(spark):
+    day = T(2020, 1, 10)
+    rows = [(day, "Aldi", "Milk", None, 0.0, None, "l", True), (day, "Aldi", "Milk", None, -0.0, None, "l", True), (day, "Aldi", "Milk", None, 1.0, None, "l", True)]
+    found = quality.retail_repeated_rows(spark.createDataFrame(rows + 3 * [(None,) * 8], feeds.RETAIL_RAW_SCHEMA))
+    assert sorted((r["product_name"] or "", r["copies"]) for r in found.collect()) == [("", 3), ("Milk", 2)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    prepared = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "HashAggregate" in plan and prepared.count("Exchange") == 1 and prepared.index("Exchange") > prepared.rindex("HashAggregate")
