@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from .common import remembered
 
-#: Words remembered by one Python worker (about 200 bytes each).
-REMEMBERED = 1_500_000
+#: Words remembered by one Python worker (about 400 bytes each, with what it takes to find them).
+REMEMBERED = 300_000
 
 #: What marks the last token of a run of letters in the vocabulary.
 WORD_END = "</w>"
@@ -30,12 +30,14 @@ TOGETHER = 500
 
 class WordIds(dict):
     """Maps a word (UTF-8 bytes without ASCII white space) to its token ids as
-    little-endian unsigned 32-bit integers. Forgets all when full."""
+    little-endian unsigned 32-bit integers. When full, it keeps only words that came
+    up again since it was last full: most words of large corpora occur once."""
 
     def __init__(self, vocabulary: str, remembered: int = REMEMBERED):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remembered = Tokenizer.from_file(vocabulary), remembered
+        self.again: set[bytes] = set()
         # The same vocabulary for lower-case letters and single spaces, which need no further preparation.
         plain = json.loads(Path(vocabulary).read_text(encoding="utf-8")) | {"normalizer": None, "added_tokens": []}
         space = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
@@ -77,10 +79,16 @@ class WordIds(dict):
     def of(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """The ids of whole texts; none for NULL."""
         split = [text.split() if text else [] for text in texts]
-        new = set().union(*split).difference(self)
+        used = set().union(*split)
+        new = used.difference(self)
+        self.again.update(used.difference(new))
         if len(self) + len(new) > self.remembered:
+            # With too many of these to leave room for others, it starts anew.
+            kept = {w: self[w] for w in self.again} if len(self.again) + len(new) <= self.remembered * 3 // 4 else {}
+            self.again.clear()
             self.clear()
-            new = set().union(*split)
+            self.update(kept)
+            new = used.difference(self)
         if new:
             self.learn(list(new))
         return [b"".join(map(self.__getitem__, words)) for words in split]

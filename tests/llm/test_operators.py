@@ -17,6 +17,7 @@ import corpus_pipeline
 from daymart.llm import mixing, near_duplicates, neighbours, packing, quality, shards, token_matrix, toxicity, url_rules, warc
 from daymart.llm.common import stored
 from daymart.llm.jobs import PREFIX_RULES, SEQUENCE, vocabulary
+from daymart.llm.tokens import WordIds
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, extra string"
@@ -234,6 +235,16 @@ def test_packing_and_matrix_give_back_every_token(docs, rows):
     assert len(used) <= packing.least_rows(np.array([r["length"] for r in placed]), 512) + 1
 
 
+def test_a_full_word_table_keeps_words_that_come_up_again():
+    table = WordIds(vocabulary(), remembered=8)
+    texts = ["the cat sat", "the dog sat", "all birds sing", "two fish swim", "the cat and the dog"]
+    for text in texts:
+        ids = np.frombuffer(table.of([text.encode()])[0], "<u4").tolist()
+        assert ids == table.tokenizer.encode(text, add_special_tokens=False).ids and len(table) <= 8
+        if text == texts[3]:
+            assert b"the" in table and b"sat" in table and b"cat" not in table
+
+
 def test_sequences_hold_the_tokens_of_repeated_and_cut_documents(spark, docs):
     from tokenizers import Tokenizer
 
