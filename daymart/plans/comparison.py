@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .warehouse import MODELS, Warehouse
@@ -13,16 +13,22 @@ from .warehouse import MODELS, Warehouse
 TOLERANCE = 0.000001
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row. Hashes pass over NULLs, so which columns are NULL is hashed too."""
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+    return [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_digest{seed}") for seed in (1, 2)]
+
+
 def row_changes(before: DataFrame, after: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row: how many rows two versions of a table have, and how many are ``unchanged``, ``removed`` and ``added``.
 
     Rows match if all columns are equal, NULL to NULL; repeated rows match as often as both versions have them.
     Floating-point values may differ by ``tolerance``: in order of size, values with no larger gap between them form one
-    group. Equal rows are counted before they are shuffled, so it costs little that one occurs very often."""
-    columns = before.columns
+    group. Equal rows are counted before they are shuffled, so it costs little that one occurs very often. Tables without
+    such values are compared by 128-bit digests of their rows, a fraction of the rows' size."""
+    columns, inexact = before.columns, [name for name, kind in before.dtypes if kind in ("double", "float")]
     sides = before.withColumns({"_before": F.lit(1), "_after": F.lit(0)}).unionByName(after.withColumns({"_before": F.lit(0), "_after": F.lit(1)}))
-    rows = sides.groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
-    inexact = [name for name, kind in before.dtypes if kind in ("double", "float")]
+    rows = sides.groupBy(*(columns if inexact else row_digest(columns))).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
     if inexact:
         keys = [c for c in columns if c not in inexact]
         for i, name in enumerate(inexact):

@@ -1,6 +1,7 @@
 """Comparing two builds: made-up rows, and a count of equal rows by hand over whole tables."""
 
 from collections import Counter
+from decimal import Decimal
 
 from daymart import jobs
 from daymart.plans.comparison import compare_builds, row_changes
@@ -31,6 +32,18 @@ def test_rows_match_once_each(spark):
     assert changes(spark, [], []) == (0, 0, 0, 0, 0)
 
 
+def test_rows_without_floating_point_values_match_by_digest(spark):
+    schema = "a string, b string, n decimal(10,4)"
+    before = [("x", None, 1), ("x", None, 1), (None, None, None), ("y", "", 2), ("z", "w", 3)]
+    after = [(None, "x", 1), ("x", None, 1), (None, None, None), ("y", None, 2), ("z", "w", 3)]
+    before, after = (spark.createDataFrame([(a, b, None if n is None else Decimal(n)) for a, b, n in rows], schema) for rows in (before, after))
+    found = row_changes(before, after)
+    assert tuple(found.first()) == (5, 5, 3, 2, 2)
+    # What is shuffled are digests, not the rows' texts.
+    exchanges = [x for x in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in x]
+    assert exchanges and not any("(a#" in x for x in exchanges)
+
+
 def test_what_bad_rows_change_in_the_warehouse(spark, odd_dir):
     found = {r["table_name"]: tuple(r)[1:] for r in jobs.compare_warehouse_builds(spark, odd_dir).collect()}
     whole, clean = jobs.builds_to_compare(spark, odd_dir)
