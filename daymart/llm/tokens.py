@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import unicodedata
 from collections.abc import Iterable
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from .common import remembered
@@ -27,6 +31,9 @@ WORD_END = "</w>"
 #: Words tokenized as one text.
 TOGETHER = 500
 
+#: Texts whose words are looked up together.
+TEXTS = 2_000
+
 
 class WordIds(dict):
     """Maps a word (UTF-8 bytes without ASCII white space) to its token ids as
@@ -45,7 +52,6 @@ class WordIds(dict):
         self.plain = Tokenizer.from_str(json.dumps(plain | {"pre_tokenizer": {"type": "Sequence", "pretokenizers": [space, as_bytes]}}))
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-        self.marks = dict(zip(".,", self.encoded([".", ","])))
 
     def encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -61,37 +67,49 @@ class WordIds(dict):
             yield from zip(some, (raw[a:b] for a, b in zip(at, at[1:])), strict=True)
 
     def learn(self, words: list[bytes]) -> None:
-        """Add words not yet held. A full stop or comma after letters is a token of its own."""
+        """Add words not yet held. Punctuation after letters has tokens of its own."""
         texts = b" ".join(words).decode("utf-8", "replace").replace("Σ", "σ").lower().split(" ")
         stems, runs, others = [], {}, []
         for word, text in zip(words, texts):
-            mark = self.marks.get(text[-1:], b"")
-            stem = text[:-1] if mark else text
+            stem = text.rstrip(string.punctuation)
             if not stem.isalpha():
                 others.append(word)
                 continue
-            stems.append((word, stem, mark))
+            stems.append((word, stem, text[len(stem) :]))
             runs[stem] = self.get(stem.encode())
         runs.update(self.letters([stem for stem, ids in runs.items() if ids is None]))
-        self.update((word, runs[stem] + mark) for word, stem, mark in stems)
+        marks = list({mark for *_, mark in stems})
+        marked = dict(zip(marks, self.encoded(marks)))
+        self.update((word, runs[stem] + marked[mark]) for word, stem, mark in stems)
         self.update(zip(others, self.encoded([w.decode("utf-8", "replace") for w in others])))
 
-    def of(self, texts: Iterable[bytes | None]) -> list[bytes]:
-        """The ids of whole texts; none for NULL."""
-        split = [text.split() if text else [] for text in texts]
-        used = set().union(*split)
-        new = used.difference(self)
-        self.again.update(used.difference(new))
+    def of(self, texts: pa.Array | list[bytes | None]) -> list[bytes]:
+        """The ids of whole texts; none for NULL. A word that occurs often in some texts is looked up once for them."""
+        column = pa.array(texts, pa.binary())
+        return [ids for i in range(0, len(column), TEXTS) for ids in self._of_some(column.slice(i, TEXTS))]
+
+    def _of_some(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        used = split.flatten().dictionary_encode()
+        words = used.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.get, words))
+        new = [w for w, ids in zip(words, found) if ids is None]
+        self.again.update(compress(words, found))
         if len(self) + len(new) > self.remembered:
             # With too many of these to leave room for others, it starts anew.
             kept = {w: self[w] for w in self.again} if len(self.again) + len(new) <= self.remembered * 3 // 4 else {}
             self.again.clear()
             self.clear()
             self.update(kept)
-            new = used.difference(self)
         if new:
-            self.learn(list(new))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self.learn(new)
+            found = [self[w] if ids is None else ids for w, ids in zip(words, found)]
+        ids = pa.array(found, pa.large_binary()).take(used.indices)
+        # Where each word's ids begin, then where each text's do.
+        at = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)
+        ends = at[np.cumsum(pc.fill_null(pc.list_value_length(split), 0))].tolist()
+        raw = ids.buffers()[2].to_pybytes() if len(ids) else b""
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def word_ids(vocabulary: str) -> WordIds:

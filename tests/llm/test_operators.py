@@ -245,6 +245,17 @@ def test_a_full_word_table_keeps_words_that_come_up_again():
             assert b"the" in table and b"sat" in table and b"cat" not in table
 
 
+def test_words_are_tokenized_once_and_apart_from_their_punctuation():
+    table, asked = WordIds(vocabulary()), []
+    encoded = table.encoded
+    table.encoded = lambda texts: asked.extend(texts) or encoded(texts)
+    # Made-up words, with punctuation and white space at either end.
+    texts = [" Frobs!!! frobs!!!", None, "", "\tgrobs... frobs!!! 'tis\n", "l'été?! ΣΑΣ, x9"]
+    for text, ids in zip(texts, table.of([t and t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == table.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert sorted(t for t in asked if t) == sorted(["!!!", "...", ",", "'tis", "l'été?!", "x9"])
+
+
 def test_sequences_hold_the_tokens_of_repeated_and_cut_documents(spark, docs):
     from tokenizers import Tokenizer
 
