@@ -23,8 +23,9 @@ RELEASED = "feeds/transport_values"
 
 
 def rows_on_dates(df: DataFrame, date_col: str, dates: DataFrame, nulls: bool = False) -> DataFrame:
-    """Rows of ``df`` whose ``date_col`` is one of ``dates`` (column ``d``), with ``nulls`` also those without a date if ``dates`` has NULL."""
-    touched = dates.select(F.col("d").alias("_touched")).distinct()
+    """Rows of ``df`` whose ``date_col`` is one of ``dates`` (column ``d``), with ``nulls`` also those without a date if ``dates`` has NULL.
+    The distinct dates, few however large the table, go to every task, so its rows aren't shuffled to find them."""
+    touched = F.broadcast(dates.select(F.col("d").alias("_touched")).distinct())
     same = df[date_col].eqNullSafe(touched["_touched"]) if nulls else df[date_col] == touched["_touched"]
     return df.join(touched, same, "left_semi")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymart.jobs import store_year
-from daymart.plans.incremental import IncrementalWarehouse, latest_values
+from daymart.plans.incremental import IncrementalWarehouse, latest_values, rows_on_dates
 from daymart.plans.warehouse import MODELS, Warehouse
 from daymart.sources import feeds
 
@@ -107,3 +107,12 @@ def test_changes_need_a_warehouse_built_from_releases(spark):
     wh = fresh(spark, IncrementalWarehouse)
     with pytest.raises(ValueError):
         wh.apply_transport_releases(spark.createDataFrame(RELEASES, feeds.RELEASES_RAW_SCHEMA))
+
+
+def test_rows_of_some_days_are_found_without_shuffling_the_table(spark):
+    table = spark.range(40).selectExpr("date_add(DATE'2022-12-01', int(id)) AS day", "id")
+    days = spark.createDataFrame([(dt.date(2022, 12, 3),), (dt.date(2022, 12, 3),), (None,)], "d date")
+    for nulls in (False, True):
+        found = rows_on_dates(table, "day", days, nulls)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [r["id"] for r in found.collect()] == [2]
