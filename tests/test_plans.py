@@ -52,6 +52,12 @@ def test_no_python_or_cartesian_operators(spark, staged, sf_small):
         assert not [op for op in FORBIDDEN if op in plan], plan
 
 
+def test_products_of_a_day_carry_no_other_measures(staged):
+    _, sr, _ = staged
+    with_products = [line for line in physical(daily.retail_daily(sr)).splitlines() if "product_name" in line and ("Aggregate" in line or "Expand" in line)]
+    assert with_products and not [line for line in with_products if "price" in line or "category_name" in line], with_products
+
+
 def test_daily_price_is_a_hash_aggregate(staged):
     raw, _, _ = staged
     plan = physical(prices.product_daily_price(staging.stage_retail_with_capture_time(raw)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymart import jobs
-from daymart.operators import approx, cleaning, dimensions, facts, history, mobility, prices, quality, reporting, staging
+from daymart.operators import approx, cleaning, daily, dimensions, facts, history, mobility, prices, quality, reporting, staging
 from daymart.sources import feeds
 
 T, D = dt.datetime, dt.date
@@ -106,6 +106,15 @@ def test_small_days_have_an_exact_approximate_median(retail):
     assert medians[D(2020, 1, 10)] == (1, 1.0) and medians[D(2020, 1, 20)] == (3, 4.0)
 
 
+def test_distinct_values_of_days_without_date_or_names(spark):
+    # Made-up rows: RETAIL, one more row without a date, and a day whose only rows lack a product.
+    rows = [*RETAIL, (None, "Aldi", "Milk", "Dairy", 1.0, 1.0, "l", True)] + 2 * [(T(2020, 5, 1), "Aldi", None, None, 1.0, 1.0, "l", True)]
+    days = daily.retail_daily(staging.stage_retail_prices(spark.createDataFrame(rows, feeds.RETAIL_RAW_SCHEMA)))
+    same(days.select("retail_date", "retail_price_count", "unique_products", "unique_supermarkets", "unique_categories").collect(), [
+        (D(2020, 1, 10), 1, 1, 1, 1), (D(2020, 1, 20), 3, 2, 2, 2), (D(2020, 3, 23), 6, 3, 3, 2), (D(2020, 5, 1), 2, 0, 1, 0), (None, 2, 2, 1, 2),
+    ])
+
+
 def test_attribute_versions(spark):
     row = lambda day, category, unit="l", own=True, product="Milk": (T(2021, 5, day), "Aldi", product, category, 1.0, 1.0, unit, own)
     rows = [
